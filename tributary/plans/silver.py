@@ -70,7 +70,8 @@ def fact_claims(spark: SparkSession, root: str) -> DataFrame:
 
 def patients_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest state of each live patient, for consumers that need no history."""
-    return scd1(read_feed(spark, root, PATIENTS), PATIENTS)
+    latest = scd1(read_feed(spark, root, PATIENTS), PATIENTS)
+    return latest.select("patient_id", *PATIENTS.payload, "event_ts")
 
 
 def claims_event_log(spark: SparkSession, root: str) -> DataFrame:
