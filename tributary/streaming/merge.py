@@ -46,6 +46,8 @@ class KeyedMerge:
     target rows; :func:`scd1_fold` and :func:`scd2_fold` build the usual two.
     ``buckets`` sets the rewrite granularity: a batch rewrites the buckets its
     keys hash to, so more buckets mean smaller rewrites for small batches.
+    Each bucket is written by one task as one file per batch, so size it to
+    the table: about table size / target file size (1 GB buckets for 100 GB).
     """
 
     spark: SparkSession
@@ -54,7 +56,7 @@ class KeyedMerge:
     seq: str
     payload: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
-    buckets: int = 64
+    buckets: int = 32
     after_write: list = field(default_factory=list)
 
     @property
@@ -78,7 +80,7 @@ class KeyedMerge:
         events = changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
         logged = events.select(*self.keys, self.seq, changes.DELETE, *self.payload,
                                self._bucket().alias(BUCKET), F.lit(int(batch_id)).alias(BATCH))
-        logged = logged.persist()
+        logged = logged.repartition(BUCKET).persist()
         try:
             (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET, BATCH).parquet(self.log_path))
@@ -101,7 +103,7 @@ class KeyedMerge:
         rows = self.fold(log.drop(BATCH)).withColumn(MARKER, F.lit(False))
         markers = self.spark.createDataFrame([(int(b), True) for b in touched],
                                              f"{BUCKET} int, {MARKER} boolean")
-        out = rows.unionByName(markers, allowMissingColumns=True)
+        out = rows.unionByName(markers, allowMissingColumns=True).repartition(BUCKET)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.target_path))
         for hook in self.after_write:

@@ -12,27 +12,27 @@ from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, scd1_fold, scd
 SCD2_COLUMNS = ("__START_AT", "__END_AT")
 
 
-def scd1_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 64) -> KeyedMerge:
+def scd1_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 32) -> KeyedMerge:
     columns = [feed.key, feed.seq, *feed.payload]
     return KeyedMerge(spark, path, [feed.key], feed.seq, feed.payload,
                       scd1_fold([feed.key], feed.seq, feed.payload, columns), buckets)
 
 
-def scd2_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 64) -> KeyedMerge:
+def scd2_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 32) -> KeyedMerge:
     columns = [feed.key, *feed.payload, feed.seq, *SCD2_COLUMNS]
     return KeyedMerge(spark, path, [feed.key], feed.seq, feed.payload,
                       scd2_fold([feed.key], feed.seq, feed.payload, feed.tracked, columns), buckets)
 
 
-def fact_claims_merge(spark: SparkSession, path: str, buckets: int = 64) -> KeyedMerge:
+def fact_claims_merge(spark: SparkSession, path: str, buckets: int = 32) -> KeyedMerge:
     return scd1_merge(spark, path, CLAIMS, buckets)
 
 
-def dim_patients_merge(spark: SparkSession, path: str, buckets: int = 64) -> KeyedMerge:
+def dim_patients_merge(spark: SparkSession, path: str, buckets: int = 32) -> KeyedMerge:
     return scd2_merge(spark, path, PATIENTS, buckets)
 
 
-def dim_providers_merge(spark: SparkSession, path: str, buckets: int = 64) -> KeyedMerge:
+def dim_providers_merge(spark: SparkSession, path: str, buckets: int = 32) -> KeyedMerge:
     return scd2_merge(spark, path, PROVIDERS, buckets)
 
 

@@ -30,13 +30,21 @@ def stage_by_wave(feed_df: DataFrame, path: str) -> DataFrame:
     return feed_df.sparkSession.read.parquet(path)
 
 
-def merge_by_wave(feed_df: DataFrame, merge: KeyedMerge, on_wave=None) -> list[int]:
-    """Merge every wave in ascending order; ``on_wave(wave)`` runs after each merge.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 16_384
 
-    The feed is staged partitioned by wave first, so a wave's merge prunes to
-    its own partition instead of rescanning the whole feed.
+
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash buckets for a table of ``rows`` rows: about a million rows (one file) per bucket."""
+    return int(min(MAX_BUCKETS, max(4, -(-rows // rows_per_bucket))))
+
+
+def merge_by_wave(staged: DataFrame, merge: KeyedMerge, on_wave=None) -> list[int]:
+    """Merge every wave of a staged feed in ascending order; ``on_wave(wave)`` runs after each.
+
+    Each wave's merge prunes to its own partition of the staged feed instead
+    of rescanning the whole feed.
     """
-    staged = stage_by_wave(feed_df, f"{merge.path}/staged_feed")
     waves = delivered_waves(staged)
     for wave in waves:
         merge.apply(staged.filter(F.col("wave") == wave), wave)
@@ -45,32 +53,41 @@ def merge_by_wave(feed_df: DataFrame, merge: KeyedMerge, on_wave=None) -> list[i
     return waves
 
 
-def _merge_feed(spark: SparkSession, root: str, feed: Feed, merge: KeyedMerge) -> DataFrame:
-    merge_by_wave(feed_with_wave(spark, root, feed), merge)
-    return merge.read()
+def _staged(spark: SparkSession, root: str, feed: Feed, work: str) -> tuple[DataFrame, int]:
+    staged = stage_by_wave(feed_with_wave(spark, root, feed), f"{work}/staged_feed")
+    return staged, staged.count()
 
 
-def merge_wave_into_fact_claims(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def merge_wave_into_fact_claims(spark: SparkSession, root: str, buckets: int | None = None,
+                                ) -> DataFrame:
     """Latest claim state built wave by wave; the final table equals fact_claims over all rows."""
-    merge = fact_claims_merge(spark, scratch_dir(spark, "fact_claims"), buckets)
-    return _merge_feed(spark, root, CLAIMS, merge)
+    work = scratch_dir(spark, "fact_claims")
+    staged, rows = _staged(spark, root, CLAIMS, work)
+    merge = fact_claims_merge(spark, f"{work}/merge", buckets or buckets_for(rows))
+    merge_by_wave(staged, merge)
+    return merge.read()
 
 
-def merge_wave_into_dim_patients(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def merge_wave_into_dim_patients(spark: SparkSession, root: str, buckets: int | None = None,
+                                 ) -> DataFrame:
     """Patient history built wave by wave; the final table equals dim_patients over all rows."""
-    merge = dim_patients_merge(spark, scratch_dir(spark, "dim_patients"), buckets)
-    return _merge_feed(spark, root, PATIENTS, merge)
+    work = scratch_dir(spark, "dim_patients")
+    staged, rows = _staged(spark, root, PATIENTS, work)
+    merge = dim_patients_merge(spark, f"{work}/merge", buckets or buckets_for(rows))
+    merge_by_wave(staged, merge)
+    return merge.read()
 
 
-def kpis_after_each_wave(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def kpis_after_each_wave(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Status KPIs as they stand after each wave is applied.
 
     fact_claims is merged wave by wave; per-bucket KPI partials are refreshed
-    for the buckets each wave rewrote, and the KPIs of every wave are appended
-    to a stored result table.
+    for the buckets each wave rewrote, and the KPIs of every wave are stored
+    in a result table partitioned by wave (a rerun of a wave replaces its rows).
     """
     work = scratch_dir(spark, "kpis_after_each_wave")
-    merge = fact_claims_merge(spark, f"{work}/fact_claims", buckets)
+    staged, rows = _staged(spark, root, CLAIMS, work)
+    merge = fact_claims_merge(spark, f"{work}/fact_claims", buckets or buckets_for(rows))
     partials = StatusKpiPartials(spark, f"{work}/kpi_partials")
     merge.after_write.append(partials)
     results = f"{work}/kpis_by_wave"
@@ -80,6 +97,6 @@ def kpis_after_each_wave(spark: SparkSession, root: str, buckets: int = 64) -> D
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("wave").parquet(results))
 
-    merge_by_wave(feed_with_wave(spark, root, CLAIMS), merge, record)
+    merge_by_wave(staged, merge, record)
     return spark.read.parquet(results).select(
         "wave", "claim_status", "claim_count", "total_billed", "total_paid", "avg_billed")
