@@ -143,7 +143,11 @@ def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked:
                                                    [F.col(f"_lag_{c}") for c in tracked])
     ev = ev.withColumn("_local_boundary", ~F.col("_seg_first") & local_boundary)
 
-    image = F.struct(F.col(DELETE).alias("d"), *[F.col(c).alias(c) for c in tracked])
+    # The summary carries whole event images (not only the tracked columns) so
+    # both uses of the segment scan need the same columns: the planner then
+    # reuses one shuffle for the scan and its summary instead of running twice.
+    carried = [c for c in events.columns if c not in (*keys, seq, DELETE)]
+    image = F.struct(F.col(DELETE).alias("d"), *[F.col(c).alias(c) for c in carried])
     summary = ev.groupBy(*keys, "_seg").agg(
         F.min(seq).alias("_first_seq"),
         F.min_by(image, F.col(seq)).alias("_first_ev"),
@@ -168,7 +172,13 @@ def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked:
         F.lead("_first_boundary").over(across).alias("_next_seg_boundary"),
     )
 
-    joined = ev.join(summary, [*keys, "_seg"], "inner")
+    # Null-safe keys keep the optimizer from inferring a not-null filter on one
+    # side only, which would make the two segment scans differ and stop reuse.
+    summary = summary.select(*[F.col(c).alias(f"_s_{c}") for c in (*keys, "_seg")],
+                             *[c for c in summary.columns if c not in (*keys, "_seg")])
+    on = reduce(lambda a, b: a & b,
+                [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in (*keys, "_seg")])
+    joined = ev.join(summary, on, "inner").drop(*[f"_s_{c}" for c in (*keys, "_seg")])
     first = F.col("_seg_first")
     joined = joined.select(
         *[c for c in ev.columns if not c.startswith("_lag_") and c not in (
