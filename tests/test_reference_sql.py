@@ -57,10 +57,16 @@ QUERIES = {
     "change_batch_summary": quality.change_batch_summary,
     "late_arrivals_by_wave": quality.late_arrivals_by_wave,
     "redelivered_events_by_wave": quality.redelivered_events_by_wave,
+    "days_to_payment_by_provider": analysis.days_to_payment_by_provider,
+    "plan_tenure_by_plan": analysis.plan_tenure_by_plan,
+    "report_status": reports.report_status,
+    "report_providers": reports.report_providers,
+    "report_patients": reports.report_patients,
+    "insurance_history_detail": reports.insurance_history_detail,
 }
 
 ORDERED = {"report_insurance_history", "report_monthly_trend", "kpi_billed_by_month",
-           "kpi_paid_by_month"}
+           "kpi_paid_by_month", "insurance_history_detail"}
 
 
 def test_every_statement_has_a_query():

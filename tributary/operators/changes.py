@@ -57,11 +57,6 @@ def invalid_events(df: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
     return df.filter(~validity(keys, seq))
 
 
-def flag_deletes(df: DataFrame, op: str = "op") -> DataFrame:
-    """Add the boolean delete flag and drop the raw ``op``."""
-    return df.withColumn(DELETE, is_delete(F.col(op))).drop(op)
-
-
 def prepare_events(df: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[str],
                    op: str = "op") -> DataFrame:
     """Valid events as ``keys, seq, is_delete, payload``; feed-only columns dropped."""

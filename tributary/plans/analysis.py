@@ -239,3 +239,44 @@ def deleted_entities(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(part)
     return out
 
+
+
+# Lifecycle -----------------------------------------------------------------------
+
+SECONDS_PER_DAY = 86_400.0
+
+
+def _days_between(start, end):
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(SECONDS_PER_DAY * 1_000_000)
+
+
+def days_to_payment_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """How long live claims took from their first event to their first 'paid' status, per provider.
+
+    Built from the claim status history (segmented, so a claim with a long
+    history is no hot spot); each claim is reduced to two instants before it
+    meets fact_claims, one row per claim on both sides.  Claims never paid
+    count in ``claims`` but not in the day figures.
+    """
+    hist = silver.claim_status_history(spark, root)
+    per_claim = hist.groupBy("claim_id").agg(
+        F.min("valid_from").alias("_opened"),
+        F.min(F.when(F.col("claim_status") == "paid", F.col("valid_from"))).alias("_paid"))
+    fact = silver.fact_claims(spark, root).select("claim_id", "provider_id")
+    days = _days_between(F.col("_opened"), F.col("_paid"))
+    return (fact.join(per_claim, "claim_id", "left").groupBy("provider_id")
+            .agg(F.count(F.lit(1)).alias("claims"),
+                 F.count("_paid").alias("paid_claims"),
+                 F.avg(days).alias("avg_days_to_payment"),
+                 F.max(days).alias("max_days_to_payment")))
+
+
+def plan_tenure_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per insurance plan: current members, ended plan spells and their mean length in days."""
+    hist = silver.plan_change_history(spark, root)
+    closed = F.col("valid_to").isNotNull()
+    return hist.groupBy("insurance_plan").agg(
+        F.count(F.when(~closed, 1)).alias("current_members"),
+        F.count(F.when(closed, 1)).alias("ended_spells"),
+        F.avg(F.when(closed, _days_between(F.col("valid_from"), F.col("valid_to"))))
+         .alias("avg_ended_spell_days"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,11 +72,3 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tributary/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

@@ -121,10 +121,6 @@ class KeyedMerge:
                 .withColumn(BUCKET, F.col(BUCKET).cast("int"))
                 .filter(~F.col(MARKER)).drop(MARKER))
 
-    def read_log(self) -> DataFrame:
-        """The retained event log (all batches)."""
-        return self.spark.read.parquet(self.log_path)
-
 
 def scd1_fold(keys: Sequence[str], seq: str, payload: Sequence[str],
               columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
