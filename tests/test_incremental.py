@@ -10,7 +10,7 @@ import pytest
 from tests.test_changes import _aware, _order, _random_events
 from tributary.operators import changes
 from tributary.session import scratch_dir
-from tributary.streaming.merge import KeyedMerge, scd1_fold, scd2_fold
+from tributary.streaming.merge import KeyedMerge, LatestStateMerge, scd1_fold, scd2_fold
 
 DDL = "k string, op string, s timestamp, t string, u string"
 
@@ -21,7 +21,7 @@ def _rows(events):
 
 def _batch_result(spark, events, kind):
     prep = changes.prepare_events(spark.createDataFrame(_rows(events), DDL), ["k"], "s", ["t", "u"])
-    if kind == "scd1":
+    if kind in ("scd1", "state"):
         df = changes.latest_state(prep, ["k"], "s", ["t", "u"]).select("k", "s", "t", "u")
     else:
         df = changes.history(prep, ["k"], "s", ["t", "u"], ["t"]).select(
@@ -31,6 +31,8 @@ def _batch_result(spark, events, kind):
 
 def _merge(spark, kind, buckets=4):
     path = scratch_dir(spark, f"test_merge_{kind}")
+    if kind == "state":
+        return LatestStateMerge(spark, path, ["k"], "s", ["t", "u"], fold=None, buckets=buckets)
     if kind == "scd1":
         fold = scd1_fold(["k"], "s", ["t", "u"], ["k", "s", "t", "u"])
     else:
@@ -42,7 +44,7 @@ def _read(merge):
     return _order(tuple(_aware(v) for v in r) for r in merge.read().collect())
 
 
-@pytest.mark.parametrize("kind", ["scd1", "scd2"])
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
 def test_batches_in_any_order_equal_one_batch(spark, kind):
     events = _random_events(11, keys=60)
     rng = random.Random(3)
@@ -59,7 +61,7 @@ def test_batches_in_any_order_equal_one_batch(spark, kind):
             assert _read(merge) == _batch_result(spark, seen, kind)
 
 
-@pytest.mark.parametrize("kind", ["scd1", "scd2"])
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
 def test_retried_batch_changes_nothing(spark, kind):
     events = _random_events(12, keys=40)
     merge = _merge(spark, kind)
@@ -71,18 +73,20 @@ def test_retried_batch_changes_nothing(spark, kind):
     assert _read(merge) == before == _batch_result(spark, events, kind)
 
 
-def test_bucket_emptied_by_deletes_is_rewritten(spark):
+@pytest.mark.parametrize("kind", ["scd1", "state"])
+def test_bucket_emptied_by_deletes_is_rewritten(spark, kind):
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    merge = _merge(spark, "scd1", buckets=1)
+    merge = _merge(spark, kind, buckets=1)
     merge.apply(spark.createDataFrame([("K1", "c", base, "A", "x")], DDL), 0)
     assert len(_read(merge)) == 1
     merge.apply(spark.createDataFrame([("K1", "d", base + dt.timedelta(days=1), "A", "x")], DDL), 1)
     assert _read(merge) == []
 
 
-def test_late_update_never_overrides_newer_or_revives_deleted(spark):
+@pytest.mark.parametrize("kind", ["scd1", "state"])
+def test_late_update_never_overrides_newer_or_revives_deleted(spark, kind):
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    merge = _merge(spark, "scd1", buckets=2)
+    merge = _merge(spark, kind, buckets=2)
     merge.apply(spark.createDataFrame(
         [("K1", "c", base + dt.timedelta(days=5), "new", "x"),
          ("K2", "d", base + dt.timedelta(days=5), "gone", "x")], DDL), 0)
@@ -90,3 +94,13 @@ def test_late_update_never_overrides_newer_or_revives_deleted(spark):
         [("K1", "u", base + dt.timedelta(days=1), "old", "x"),
          ("K2", "u", base + dt.timedelta(days=1), "old", "x")], DDL), 1)
     assert [(r[0], r[2]) for r in _read(merge)] == [("K1", "new")]
+
+
+def test_state_merge_rebuild_from_log_equals_incremental(spark):
+    events = _random_events(13, keys=50)
+    merge = _merge(spark, "state", buckets=3)
+    for i in range(3):
+        merge.apply(spark.createDataFrame(_rows(events[i::3]), DDL), i)
+    incremental = _read(merge)
+    merge.rebuild([0, 1, 2])
+    assert _read(merge) == incremental == _batch_result(spark, events, "state")

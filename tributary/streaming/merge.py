@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +117,105 @@ class KeyedMerge:
 
     def read_buckets(self, touched: Sequence[int]) -> DataFrame:
         """Target rows of some buckets, listing only those buckets' folders."""
+        return self._target_buckets(touched).filter(~F.col(MARKER)).drop(MARKER)
+
+    def _target_buckets(self, touched: Sequence[int]) -> DataFrame:
         paths = [f"{self.target_path}/{BUCKET}={int(b)}" for b in touched]
         return (self.spark.read.option("basePath", self.target_path).parquet(*paths)
-                .withColumn(BUCKET, F.col(BUCKET).cast("int"))
-                .filter(~F.col(MARKER)).drop(MARKER))
+                .withColumn(BUCKET, F.col(BUCKET).cast("int")))
+
+    def stored_buckets(self) -> set[int]:
+        """Buckets that have a folder in the target (one listing of the target folder)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.target_path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return set()
+        prefix = f"{BUCKET}="
+        return {int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+
+
+@dataclass
+class LatestStateMerge(KeyedMerge):
+    """A type-1 merge that folds each batch into the stored state instead of replaying the log.
+
+    The latest state of a key is the greatest ``(seq, is_delete, payload...)``
+    over its events, and a maximum can be taken in any grouping: the state
+    after a batch is the maximum over the state before it and the batch's own
+    events.  So the target keeps every key's winning event, deletes included
+    as tombstones (hidden on read, they stop a late older event from bringing
+    a key back), and a batch reads only the target rows of the buckets it
+    touches plus its own events: the work per batch follows the table's keys,
+    not the length of its history.
+
+    The batch is still appended to the event log first.  A touched bucket
+    with no target folder (new, or lost by a run killed while replacing it) is
+    folded from its whole log, so the target stays a function of the log and
+    a retried or repeated batch changes nothing.
+    """
+
+    columns: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if not self.columns:
+            self.columns = [*self.keys, self.seq, *self.payload]
+
+    def _state(self, events: DataFrame) -> DataFrame:
+        return changes.latest_state(events, [*self.keys, BUCKET], self.seq, self.payload,
+                                    keep_deletes=True)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
+        events = changes.prepare_events(batch, self.keys, self.seq, self.payload)
+        events = changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
+        event_cols = [*self.keys, self.seq, changes.DELETE, *self.payload]
+        logged = events.select(*event_cols, self._bucket().alias(BUCKET),
+                               F.lit(int(batch_id)).alias(BATCH))
+        logged = logged.repartition(BUCKET).persist()
+        try:
+            (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET, BATCH).parquet(self.log_path))
+            touched = sorted(r[0] for r in logged.select(BUCKET).distinct().collect())
+            if not touched:
+                return touched
+            stored = self.stored_buckets()
+            present = [b for b in touched if b in stored]
+            missing = [b for b in touched if b not in stored]
+            inputs = [logged.select(*event_cols, BUCKET)]
+            if present:
+                inputs.append(self._target_buckets(present).select(*event_cols, BUCKET))
+            if missing:
+                inputs.append(self._log_buckets(missing).select(*event_cols, BUCKET))
+            # One shuffle: grouping by (keys, bucket) is already satisfied by bucket hashing,
+            # and the written partitions hold one bucket each.
+            merged = reduce(DataFrame.unionByName, inputs).repartition(BUCKET)
+            (self._state(merged)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.target_path))
+        finally:
+            logged.unpersist()
+        for hook in self.after_write:
+            hook(self, list(touched))
+        return touched
+
+    def rebuild(self, touched: Sequence[int]) -> None:
+        """Fold the given buckets from their whole log and overwrite them in the target."""
+        (self._state(self._log_buckets(touched).drop(BATCH).repartition(BUCKET))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.target_path))
+        for hook in self.after_write:
+            hook(self, list(touched))
+
+    def read(self) -> DataFrame:
+        """Live keys of the current target (tombstones hidden), in ``columns`` order."""
+        return (self.spark.read.parquet(self.target_path)
+                .filter(~F.col(changes.DELETE)).select(*self.columns))
+
+    def read_buckets(self, touched: Sequence[int]) -> DataFrame:
+        """Live target rows of some buckets, bucket column kept."""
+        return (self._target_buckets(touched).filter(~F.col(changes.DELETE))
+                .select(*self.columns, BUCKET))
 
 
 def scd1_fold(keys: Sequence[str], seq: str, payload: Sequence[str],

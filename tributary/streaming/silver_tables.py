@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tributary.functions.scalars import money
 from tributary.model import CLAIMS, PATIENTS, PROVIDERS, Feed
-from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, scd1_fold, scd2_fold
+from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, LatestStateMerge, scd2_fold
 
 SCD2_COLUMNS = ("__START_AT", "__END_AT")
 
 
 def scd1_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 32) -> KeyedMerge:
-    columns = [feed.key, feed.seq, *feed.payload]
-    return KeyedMerge(spark, path, [feed.key], feed.seq, feed.payload,
-                      scd1_fold([feed.key], feed.seq, feed.payload, columns), buckets)
+    """Latest state folded batch by batch into the stored state (see LatestStateMerge)."""
+    return LatestStateMerge(spark, path, [feed.key], feed.seq, feed.payload, fold=None,
+                            buckets=buckets, columns=[feed.key, feed.seq, *feed.payload])
 
 
 def scd2_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 32) -> KeyedMerge:
