@@ -12,8 +12,9 @@ batches collapsed).  So a merge keeps two stored tables under its folder:
     wrote before.
 ``target``
     the silver table, partitioned by ``_bucket``.  After a batch, only the
-    buckets it touched are recomputed from the log and overwritten; the rest of
-    the table is not read or written.
+    buckets it touched are rewritten, and in them only the keys the batch
+    holds are folded again from their log; the other rows of those buckets are
+    carried over, and the rest of the table is not read or written.
 
 The target is a pure function of the log, so a batch that fails anywhere and
 is retried, or is applied twice, leaves the same table; nothing ever reads the
@@ -89,7 +90,7 @@ class KeyedMerge:
         finally:
             logged.unpersist()
         if touched:
-            self.rebuild(touched)
+            self.rebuild(touched, batch_id)
         return touched
 
     def _log_buckets(self, touched: Sequence[int]) -> DataFrame:
@@ -98,10 +99,34 @@ class KeyedMerge:
         return (self.spark.read.option("basePath", self.log_path).parquet(*paths)
                 .withColumn(BUCKET, F.col(BUCKET).cast("int")))
 
-    def rebuild(self, touched: Sequence[int]) -> None:
-        """Recompute the given buckets of the target from the log and overwrite them."""
-        log = self._log_buckets(touched)
-        rows = self.fold(log.drop(BATCH)).withColumn(MARKER, F.lit(False))
+    def _batch_keys(self, touched: Sequence[int], batch_id: int) -> DataFrame:
+        """Distinct (keys, bucket) of one logged batch, read from that batch's folders only."""
+        paths = [f"{self.log_path}/{BUCKET}={int(b)}/{BATCH}={int(batch_id)}" for b in touched]
+        return (self.spark.read.option("basePath", self.log_path).parquet(*paths)
+                .select(*self.keys, F.col(BUCKET).cast("int").alias(BUCKET)).distinct())
+
+    def rebuild(self, touched: Sequence[int], batch_id: int | None = None) -> None:
+        """Recompute the given buckets of the target from the log and overwrite them.
+
+        With ``batch_id``, only the keys that batch holds are folded again: they
+        are folded from their whole log, the bucket's other rows are carried
+        over from the target as they are.  A touched bucket without a target
+        folder (new, or lost by a run killed while replacing it) is folded
+        whole.  Either way the result equals a full fold of the log.
+        """
+        stored = self.stored_buckets() if batch_id is not None else set()
+        present = [b for b in touched if b in stored]
+        missing = [b for b in touched if b not in stored]
+        parts = []
+        if missing:
+            parts.append(self.fold(self._log_buckets(missing).drop(BATCH)))
+        if present:
+            cols = [*self.keys, BUCKET]
+            changed = self._batch_keys(present, batch_id)
+            refold = self._log_buckets(present).drop(BATCH).join(changed, cols, "left_semi")
+            kept = self.read_buckets(present).join(changed, cols, "left_anti")
+            parts.append(self.fold(refold).unionByName(kept))
+        rows = reduce(DataFrame.unionByName, parts).withColumn(MARKER, F.lit(False))
         markers = self.spark.createDataFrame([(int(b), True) for b in touched],
                                              f"{BUCKET} int, {MARKER} boolean")
         out = rows.unionByName(markers, allowMissingColumns=True).repartition(BUCKET)
@@ -199,7 +224,7 @@ class LatestStateMerge(KeyedMerge):
             hook(self, list(touched))
         return touched
 
-    def rebuild(self, touched: Sequence[int]) -> None:
+    def rebuild(self, touched: Sequence[int], batch_id: int | None = None) -> None:
         """Fold the given buckets from their whole log and overwrite them in the target."""
         (self._state(self._log_buckets(touched).drop(BATCH).repartition(BUCKET))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
