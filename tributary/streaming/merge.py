@@ -175,10 +175,13 @@ class LatestStateMerge(KeyedMerge):
     touches plus its own events: the work per batch follows the table's keys,
     not the length of its history.
 
-    The batch is still appended to the event log first.  A touched bucket
-    with no target folder (new, or lost by a run killed while replacing it) is
-    folded from its whole log, so the target stays a function of the log and
-    a retried or repeated batch changes nothing.
+    The log keeps each batch's own winner per key (for the same reason, the
+    maximum of the batch maxima is the overall maximum), so a key repeated or
+    changed many times in a batch is one logged row, collapsed by the map-side
+    partial aggregation before any shuffle.  A touched bucket with no target
+    folder (new, or lost by a run killed while replacing it) is folded from its
+    whole log, so the target stays a function of the log and a retried or
+    repeated batch changes nothing.
     """
 
     columns: Sequence[str] = ()
@@ -192,11 +195,10 @@ class LatestStateMerge(KeyedMerge):
                                     keep_deletes=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
-        events = changes.prepare_events(batch, self.keys, self.seq, self.payload)
-        events = changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
+        events = (changes.prepare_events(batch, self.keys, self.seq, self.payload)
+                  .withColumn(BUCKET, self._bucket()))
         event_cols = [*self.keys, self.seq, changes.DELETE, *self.payload]
-        logged = events.select(*event_cols, self._bucket().alias(BUCKET),
-                               F.lit(int(batch_id)).alias(BATCH))
+        logged = self._state(events).select(*event_cols, BUCKET, F.lit(int(batch_id)).alias(BATCH))
         logged = logged.repartition(BUCKET).persist()
         try:
             (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
