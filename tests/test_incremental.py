@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_changes import _aware, _order, _random_events
 from tributary.operators import changes
@@ -104,3 +105,15 @@ def test_state_merge_rebuild_from_log_equals_incremental(spark):
     incremental = _read(merge)
     merge.rebuild([0, 1, 2])
     assert _read(merge) == incremental == _batch_result(spark, events, "state")
+
+
+@pytest.mark.parametrize("kind", ["state", "scd2"])
+def test_hot_bucket_log_split_over_files(spark, kind):
+    events = _random_events(14, keys=30)
+    merge = _merge(spark, kind, buckets=2)
+    merge.rows_per_file = 3
+    for i in range(2):
+        merge.apply(spark.createDataFrame(_rows(events[i::2]), DDL), i)
+    files = spark.read.parquet(merge.log_path).select(F.input_file_name()).distinct().count()
+    assert files > 4
+    assert _read(merge) == _batch_result(spark, events, kind)

@@ -48,8 +48,10 @@ class KeyedMerge:
     target rows; :func:`scd1_fold` and :func:`scd2_fold` build the usual two.
     ``buckets`` sets the rewrite granularity: a batch rewrites the buckets its
     keys hash to, so more buckets mean smaller rewrites for small batches.
-    Each bucket is written by one task as one file per batch, so size it to
+    Each target bucket is written by one task as one file, so size it to
     the table: about table size / target file size (1 GB buckets for 100 GB).
+    A batch's log rows of a bucket are one file, or several past
+    ``rows_per_file`` rows, so a hot key does not put a whole batch in one task.
     """
 
     spark: SparkSession
@@ -60,6 +62,7 @@ class KeyedMerge:
     fold: Callable[[DataFrame], DataFrame]
     buckets: int = 32
     after_write: list = field(default_factory=list)
+    rows_per_file: int = 1_000_000
 
     @property
     def log_path(self) -> str:
@@ -82,17 +85,39 @@ class KeyedMerge:
         events = changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
         logged = events.select(*self.keys, self.seq, changes.DELETE, *self.payload,
                                self._bucket().alias(BUCKET), F.lit(int(batch_id)).alias(BATCH))
-        logged = logged.repartition(BUCKET).persist()
+        logged = logged.persist()
         try:
-            (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET, BATCH).parquet(self.log_path))
-            touched = sorted(r[0] for r in logged.select(BUCKET).distinct().collect())
+            touched = self._write_log(logged)
         finally:
             logged.unpersist()
         if touched:
             self.rebuild(touched, batch_id)
         return touched
 
+    def _write_log(self, logged: DataFrame) -> list[int]:
+        """Write one batch's log rows into its (bucket, batch) folders; returns the buckets.
+
+        A bucket's rows are written as one file, or as several when the batch
+        brings it more than ``rows_per_file`` rows (a hot key, a first load):
+        its rows are then spread by a hash of (keys, seq) over that many tasks.
+        The split factors come from one small per-bucket count; that table has
+        at most ``buckets`` rows, so it is broadcast.
+        """
+        sizes = {r[0]: r[1] for r in logged.groupBy(BUCKET).count().collect()}
+        split = [(b, -(-n // self.rows_per_file)) for b, n in sizes.items() if n > self.rows_per_file]
+        part = F.lit(0)
+        if split:
+            factors = self.spark.createDataFrame(split, f"{BUCKET} int, _files long")
+            logged = logged.join(F.broadcast(factors), BUCKET, "left")
+            spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys], F.col(self.seq)), F.col("_files"))
+            part = F.coalesce(spread, F.lit(0))
+        # One task per (bucket, part), as many as files; a set count keeps them from being merged.
+        tasks = max(1, len(sizes) + sum(k - 1 for _, k in split))
+        (logged.repartition(tasks, BUCKET, part).drop("_files")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, BATCH).parquet(self.log_path))
+        return sorted(sizes)
+
     def _log_buckets(self, touched: Sequence[int]) -> DataFrame:
         """Log rows of some buckets, listing only those buckets' folders."""
         paths = [f"{self.log_path}/{BUCKET}={int(b)}" for b in touched]
@@ -199,11 +224,9 @@ class LatestStateMerge(KeyedMerge):
                   .withColumn(BUCKET, self._bucket()))
         event_cols = [*self.keys, self.seq, changes.DELETE, *self.payload]
         logged = self._state(events).select(*event_cols, BUCKET, F.lit(int(batch_id)).alias(BATCH))
-        logged = logged.repartition(BUCKET).persist()
+        logged = logged.persist()
         try:
-            (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET, BATCH).parquet(self.log_path))
-            touched = sorted(r[0] for r in logged.select(BUCKET).distinct().collect())
+            touched = self._write_log(logged)
             if not touched:
                 return touched
             stored = self.stored_buckets()
