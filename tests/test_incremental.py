@@ -117,3 +117,14 @@ def test_hot_bucket_log_split_over_files(spark, kind):
     files = spark.read.parquet(merge.log_path).select(F.input_file_name()).distinct().count()
     assert files > 4
     assert _read(merge) == _batch_result(spark, events, kind)
+
+
+@pytest.mark.parametrize("kind", ["state", "scd2"])
+def test_bucket_without_target_folder_is_folded_from_its_log(spark, kind):
+    events = _random_events(15, keys=40)
+    merge = _merge(spark, kind, buckets=3)
+    merge.apply(spark.createDataFrame(_rows(events[::2]), DDL), 0)
+    # as if a run had been killed while replacing the buckets: none of them is found
+    merge.stored_buckets = lambda: set()
+    merge.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
+    assert _read(merge) == _batch_result(spark, events, kind)
