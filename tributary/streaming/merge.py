@@ -88,10 +88,11 @@ class KeyedMerge:
         logged = logged.persist()
         try:
             touched = self._write_log(logged)
+            if touched:
+                changed = logged.select(*self.keys, BUCKET).distinct()
+                self.rebuild(touched, batch_id, changed)
         finally:
             logged.unpersist()
-        if touched:
-            self.rebuild(touched, batch_id)
         return touched
 
     def _write_log(self, logged: DataFrame) -> list[int]:
@@ -130,14 +131,17 @@ class KeyedMerge:
         return (self.spark.read.option("basePath", self.log_path).parquet(*paths)
                 .select(*self.keys, F.col(BUCKET).cast("int").alias(BUCKET)).distinct())
 
-    def rebuild(self, touched: Sequence[int], batch_id: int | None = None) -> None:
+    def rebuild(self, touched: Sequence[int], batch_id: int | None = None,
+                changed: DataFrame | None = None) -> None:
         """Recompute the given buckets of the target from the log and overwrite them.
 
         With ``batch_id``, only the keys that batch holds are folded again: they
         are folded from their whole log, the bucket's other rows are carried
-        over from the target as they are.  A touched bucket without a target
-        folder (new, or lost by a run killed while replacing it) is folded
-        whole.  Either way the result equals a full fold of the log.
+        over from the target as they are.  ``changed`` (distinct keys and
+        bucket of the batch) saves reading them back from the batch's log
+        folders.  A touched bucket without a target folder (new, or lost by a
+        run killed while replacing it) is folded whole.  Either way the result
+        equals a full fold of the log.
         """
         stored = self.stored_buckets() if batch_id is not None else set()
         present = [b for b in touched if b in stored]
@@ -147,7 +151,8 @@ class KeyedMerge:
             parts.append(self.fold(self._log_buckets(missing).drop(BATCH)))
         if present:
             cols = [*self.keys, BUCKET]
-            changed = self._batch_keys(present, batch_id)
+            if changed is None:
+                changed = self._batch_keys(present, batch_id)
             refold = self._log_buckets(present).drop(BATCH).join(changed, cols, "left_semi")
             kept = self.read_buckets(present).join(changed, cols, "left_anti")
             parts.append(self.fold(refold).unionByName(kept))
@@ -249,7 +254,8 @@ class LatestStateMerge(KeyedMerge):
             hook(self, list(touched))
         return touched
 
-    def rebuild(self, touched: Sequence[int], batch_id: int | None = None) -> None:
+    def rebuild(self, touched: Sequence[int], batch_id: int | None = None,
+                changed: DataFrame | None = None) -> None:
         """Fold the given buckets from their whole log and overwrite them in the target."""
         (self._state(self._log_buckets(touched).drop(BATCH).repartition(BUCKET))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
