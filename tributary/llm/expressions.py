@@ -27,8 +27,8 @@ def totals_before(numbers: Column, block: int = 64) -> Column:
     Whole blocks are summed first, so that long arrays don't cost the square of their length.
     """
     def within(all_numbers: Column) -> Column:
-        blocks = F.sequence(F.lit(0), F.size(all_numbers).cast("int") / block)
-        sums = F.transform(blocks.cast("array<int>"), lambda b: total(F.slice(all_numbers, b * block + 1, block)))
+        blocks = F.sequence(F.lit(0), F.floor(F.size(all_numbers) / block).cast("int"))
+        sums = F.transform(blocks, lambda b: total(F.slice(all_numbers, b * block + 1, block)))
         firsts = let(sums, lambda s: F.transform(s, lambda _, b: total(F.slice(s, 1, b))))
         return let(firsts, lambda f: F.transform(all_numbers, lambda _, i: F.get(f, F.floor(i / block).cast("int"))
                    + total(F.slice(all_numbers, F.floor(i / block).cast("int") * block + 1, i % block))))
