@@ -49,3 +49,17 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[[], Ca
                     names=[id_col, *(name for name, _, _ in fields)])
 
     return narrow.mapInArrow(run, schema)
+
+
+def filter_texts(docs: DataFrame, text_col: str, work: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text ``work()`` finds true."""
+    column = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = work()
+        for batch in batches:
+            texts = batch.column(column).to_pylist()
+            for part in pieces(texts):
+                yield batch.slice(part.start, part.stop - part.start).filter(pa.array(each(texts[part]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

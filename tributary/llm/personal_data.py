@@ -168,6 +168,14 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(let(spans, parts))
 
 
+def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with personal data replaced in their texts; null texts stay null."""
+    proposed = proposals(F.coalesce(text_col, F.lit("")))
+    model = fit(docs.select(proposed.alias("proposed")))
+    text = F.col(text_col)
+    return docs.withColumn(text_col, F.when(text.isNotNull(), let(model.accepted(proposed), lambda spans: redacted(text, spans))))
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")

@@ -120,6 +120,17 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int, id_col: str =
     return prints.join(of_print, F.col("fingerprint") == F.col("_print")).select(id_col, "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int, distance: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group, that with the smallest id; rows with the same id count once.
+
+    Documents without an id can't be named as copies, and stay.
+    """
+    found = near_duplicates(docs, shingle, distance, id_col, text_col)
+    more = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
+    kept = docs.where(F.col(id_col).isNotNull()).join(more, F.col(id_col) == F.col("_id"), "left_anti")
+    return kept.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: shingles of four words, at most 4 bits apart."""
     found = near_duplicates(read_table(spark, root, "documents"), shingle=4, distance=4)
