@@ -14,7 +14,7 @@ class ChunkTable:
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]],
-                 limit: int = 60_000_000) -> None:
+                 limit: int = 170_000_000) -> None:
         self.split, self.encode, self.limit = split, encode, limit
         self.table: dict[str, bytes] = {}
         self.held = 0
