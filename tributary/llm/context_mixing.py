@@ -12,7 +12,7 @@ Spelling starts anew with each word, so that a word costs the same wherever it
 stands and each distinct word is scored once.
 
 Beside the model stands a plain baseline, the add-one unigram score.  Its
-counts don't fit into any one task.  The commonest words, a table of fixed
+counts don't fit into any one task.  The common words, a table of bounded
 size, are sent to all; the others, which are too rare to be hot keys, are
 joined with their counts.
 
@@ -46,8 +46,10 @@ SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 #: Slots summed at a time when the tables of all tasks are added up.
 PART = 1 << 14
-#: Words whose counts every task gets, and words that one task counts bits for.
-COMMON_WORDS, WORDS_PER_TASK = 100_000, 500_000
+#: A word is common if it is more than this part of all tokens, so there are at most so many common words.
+COMMON_WORDS = 400_000
+#: Words that one task counts bits for.
+WORDS_PER_TASK = 500_000
 #: Added to both counts of a slot, so that nothing is impossible.
 UNSEEN = 0.4
 STEPS, REACH = 24, 12.0
@@ -264,7 +266,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     folder = scratch_dir(spark, "context-mixing")
     counts = stored(word_counts(training, text_col), f"{folder}/counts")
     n, v = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).collect()  # bounded, as is the sample below
+    common = counts.where(F.col("times") * COMMON_WORDS > n).collect()  # bounded, as is the sample below
+    common.sort(key=lambda r: (-r.times, r.word))
     rare = counts.where(F.pmod(F.xxhash64("word"), F.lit(max(v, 1))) < 20_000).collect()
     sample = sorted({*common[:20_000], *rare}, key=lambda r: hash_of(r.word))
     model = MixingModel.learn(bit_table(counts), [bytes(r.word) for r in sample], np.array([r.times for r in sample], float))
