@@ -62,6 +62,6 @@ def assert_same(actual: list[tuple], expected: list[tuple], ordered: bool = Fals
         assert len(a) == len(e), f"row {i}: {a} vs {e}"
         for x, y in zip(a, e):
             if isinstance(x, tuple) and isinstance(y, tuple) and x[:1] == y[:1] == ("num",):
-                assert math.isclose(x[1], y[1], rel_tol=rel, abs_tol=0.011), f"row {i}: {a} vs {e}"
+                assert math.isclose(x[1], y[1], rel_tol=rel, abs_tol=1e-6), f"row {i}: {a} vs {e}"
             else:
                 assert x == y, f"row {i}: {a} vs {e}"

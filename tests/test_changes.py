@@ -168,34 +168,35 @@ def test_transitions_follow_versions(spark):
     assert moves == _order(expected)
 
 
-# The sample feed below is made up for the test (invented people, plans and codes).
+# The sample feed below is made up for the test: people, plans, codes and amounts are invented.
 def _ts(text):
     return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+ILSE, TOMO, WANDA = ("PA", "Ilse", "Brandt", "F"), ("PB", "Tomo", "Ito", "M"), ("PC", "Wanda", "Okafor", "F")
 PATIENT_WAVES = {
-    1: [("c", "2024-01-10 08:00", "P001", "Ava", "Nguyen", "F", "94105", "PPO Gold", "active"),
-        ("c", "2024-01-10 08:01", "P002", "Marcus", "Lee", "M", "10001", "HMO Basic", "active"),
-        ("c", "2024-01-11 09:00", "P003", "Sofia", "Patel", "F", "60601", "Medicare Advantage", "active"),
-        ("u", "2024-03-15 12:00", "P001", "Ava", "Nguyen", "F", "94107", "PPO Gold", "active"),
-        ("u", "2024-06-01 10:00", "P002", "Marcus", "Lee", "M", "10001", "PPO Silver", "active")],
-    2: [("u", "2024-09-01 08:00", "P001", "Ava", "Nguyen-Smith", "F", "94107", "EPO Plus", "active"),
-        ("c", "2024-09-02 08:00", "P004", "Noah", "Garcia", "M", "75201", "Medicaid", "active"),
-        ("d", "2024-09-03 08:00", "P003", "Sofia", "Patel", "F", "60601", "Medicare Advantage", "inactive")],
+    1: [("c", "2023-02-03 07:15", *ILSE, "20095", "Blue Basic", "active"),
+        ("c", "2023-02-03 07:20", *TOMO, "55401", "Green Plus", "active"),
+        ("u", "2023-04-09 10:00", *ILSE, "20095", "Red Care", "active"),
+        ("d", "2023-06-30 18:00", *TOMO, "55401", "Green Plus", "inactive")],
+    2: [("c", "2023-07-15 06:00", *WANDA, "33130", "Green Plus", "active"),
+        ("u", "2023-08-20 09:30", *ILSE, "20097", "Red Care", "active"),
+        ("c", "2023-09-02 12:00", *TOMO, "55401", "Blue Basic", "active")],
 }
 PROVIDER_WAVES = {
-    1: [("c", "2024-01-05 08:00", "DR100", "1999999999", "Dr. Elena Ruiz", "Family Medicine", "Bay Clinic", "active"),
-        ("c", "2024-01-05 08:01", "DR200", "1888888888", "Dr. Jamal Okonkwo", "Cardiology", "Metro Heart", "active"),
-        ("u", "2024-04-20 11:00", "DR100", "1999999999", "Dr. Elena Ruiz", "Family Medicine", "Bay Clinic - Mission", "active")],
-    2: [("u", "2024-09-01 09:00", "DR200", "1888888888", "Dr. Jamal Okonkwo", "Interventional Cardiology", "Metro Heart", "active")],
+    1: [("c", "2023-01-02 08:00", "D1", "1000000011", "Dr. Lund", "Dermatology", "North Pier", "active"),
+        ("c", "2023-01-02 08:05", "D2", "1000000022", "Dr. Abara", "Neurology", "Hill House", "active")],
+    2: [("u", "2023-08-01 09:00", "D1", "1000000011", "Dr. Lund", "Dermatology", "South Pier", "active"),
+        ("u", "2023-08-03 09:00", "D2", "1000000029", "Dr. Abara", "Neurology", "Hill House", "active")],
 }
 CLAIM_WAVES = {
-    1: [("c", "2024-02-01 14:00", "CLM1001", "P001", "DR100", "2024-01-28", "J06.9", "99213", 185.0, 140.0, "paid"),
-        ("c", "2024-02-10 15:00", "CLM1002", "P002", "DR200", "2024-02-05", "I10", "93000", 420.0, 0.0, "denied"),
-        ("c", "2024-03-01 16:00", "CLM1003", "P003", "DR100", "2024-02-20", "E11.9", "99214", 265.0, 210.0, "paid"),
-        ("u", "2024-03-05 09:00", "CLM1002", "P002", "DR200", "2024-02-05", "I10", "93000", 420.0, 315.0, "paid")],
-    2: [("c", "2024-09-10 14:00", "CLM2001", "P001", "DR100", "2024-09-05", "M54.5", "97110", 310.0, 250.0, "paid"),
-        ("u", "2024-09-12 10:00", "CLM1003", "P003", "DR100", "2024-02-20", "E11.9", "99214", 265.0, 210.0, "adjusted")],
+    1: [("c", "2023-03-04 11:00", "K1", "PA", "D1", "2023-03-01", "L20.1", "11102", 90.5, 0.0, "submitted"),
+        ("u", "2023-03-20 11:00", "K1", "PA", "D1", "2023-03-01", "L20.1", "11102", 90.5, 0.0, "denied"),
+        ("c", "2023-05-06 12:00", "K2", "PB", "D2", "2023-05-05", "G43", "95816", 610.0, 480.0, "paid"),
+        ("c", "2023-05-07 12:00", "K3", "PB", "D1", "2023-05-06", "L70", "17340", 75.25, 60.0, "paid"),
+        ("d", "2023-06-01 12:00", "K3", "PB", "D1", "2023-05-06", "L70", "17340", 75.25, 60.0, "void")],
+    2: [("u", "2023-07-30 12:00", "K1", "PA", "D1", "2023-03-01", "L20.1", "11102", 90.5, 70.5, "paid"),
+        ("c", "2023-09-09 12:00", "K4", "PC", "D2", "2023-09-08", "G44", "95819", 200.0, 0.0, "submitted")],
 }
 
 
@@ -222,7 +223,7 @@ CLAIM_DDL = ("op string, event_ts timestamp, claim_id string, patient_id string,
 
 
 @pytest.mark.parametrize("through,dims,current,providers,facts",
-                         [(1, 5, 3, 3, 3), (2, 7, 3, 4, 4), (3, 7, 3, 4, 4)])
+                         [(1, 3, 1, 2, 2), (2, 6, 3, 3, 3), (3, 6, 3, 3, 3)])
 def test_sample_counts(spark, through, dims, current, providers, facts):
     patients = silver.dim_patients_from(_sample(spark, PATIENT_WAVES, PATIENT_DDL, through))
     assert patients.count() == dims
@@ -237,22 +238,21 @@ def test_sample_history_and_gold(spark):
     changes_ = _order(_row((r.patient_id, r.insurance_plan, r.zip_code, r.valid_from, r.valid_to,
                             r.is_current)) for r in gold.patient_insurance_changes_from(patients).collect())
     assert changes_ == _order([
-        ("P001", "EPO Plus", "94107", _ts("2024-09-01 08:00"), None, True),
-        ("P001", "PPO Gold", "94105", _ts("2024-01-10 08:00"), _ts("2024-03-15 12:00"), False),
-        ("P001", "PPO Gold", "94107", _ts("2024-03-15 12:00"), _ts("2024-09-01 08:00"), False),
-        ("P002", "HMO Basic", "10001", _ts("2024-01-10 08:01"), _ts("2024-06-01 10:00"), False),
-        ("P002", "PPO Silver", "10001", _ts("2024-06-01 10:00"), None, True),
-        ("P003", "Medicare Advantage", "60601", _ts("2024-01-11 09:00"), _ts("2024-09-03 08:00"), False),
-        ("P004", "Medicaid", "75201", _ts("2024-09-02 08:00"), None, True),
+        ("PA", "Blue Basic", "20095", _ts("2023-02-03 07:15"), _ts("2023-04-09 10:00"), False),
+        ("PA", "Red Care", "20095", _ts("2023-04-09 10:00"), _ts("2023-08-20 09:30"), False),
+        ("PA", "Red Care", "20097", _ts("2023-08-20 09:30"), None, True),
+        ("PB", "Green Plus", "55401", _ts("2023-02-03 07:20"), _ts("2023-06-30 18:00"), False),
+        ("PB", "Blue Basic", "55401", _ts("2023-09-02 12:00"), None, True),
+        ("PC", "Green Plus", "33130", _ts("2023-07-15 06:00"), None, True),
     ])
     providers = silver.dim_providers_from(_sample(spark, PROVIDER_WAVES, PROVIDER_DDL, 2))
     facts = silver.fact_claims_from(_sample(spark, CLAIM_WAVES, CLAIM_DDL, 2))
     kpis = _order(tuple(r) for r in gold.claim_kpis_from(facts).collect())
-    assert kpis == [("adjusted", 1, 265.0, 210.0, 265.0), ("paid", 3, 915.0, 705.0, 305.0)]
+    assert kpis == [("paid", 2, 700.5, 550.5, 350.25), ("submitted", 1, 200.0, 0.0, 200.0)]
     by_provider = _order(tuple(r) for r in gold.claims_by_provider_from(facts, providers).collect())
     assert by_provider == [
-        ("DR100", "Dr. Elena Ruiz", "Family Medicine", "Bay Clinic - Mission", 3, 760.0, 600.0),
-        ("DR200", "Dr. Jamal Okonkwo", "Interventional Cardiology", "Metro Heart", 1, 420.0, 315.0),
+        ("D1", "Dr. Lund", "Dermatology", "South Pier", 1, 90.5, 70.5),
+        ("D2", "Dr. Abara", "Neurology", "Hill House", 2, 810.0, 480.0),
     ]
 
 

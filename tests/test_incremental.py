@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,13 @@ def test_bucket_without_target_folder_is_folded_from_its_log(spark, kind):
     merge.stored_buckets = lambda: set()
     merge.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
     assert _read(merge) == _batch_result(spark, events, kind)
+
+
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
+def test_reopening_with_another_bucket_count_changes_nothing(spark, kind):
+    events = _random_events(17, keys=40)
+    merge = _merge(spark, kind)
+    merge.apply(spark.createDataFrame(_rows(events[::2]), DDL), 0)
+    again = replace(merge, buckets=9)
+    again.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
+    assert again.buckets == 4 and _read(again) == _batch_result(spark, events, kind)

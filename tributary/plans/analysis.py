@@ -48,7 +48,7 @@ def measure_totals_from(fact: DataFrame, patients_current: DataFrame) -> DataFra
 
 
 def measure_totals(spark: SparkSession, root: str) -> DataFrame:
-    return measure_totals_from(silver.fact_claims(spark, root), gold.gold_patients_current(spark, root))
+    return measure_totals_from(silver.fact_claims(spark, root), silver.current_patients(spark, root))
 
 
 def measures_by_provider_month(spark: SparkSession, root: str) -> DataFrame:
@@ -82,19 +82,19 @@ def claims_by_specialty_from(fact: DataFrame, dim_providers: DataFrame) -> DataF
 
 
 def claims_by_specialty(spark: SparkSession, root: str) -> DataFrame:
-    return claims_by_specialty_from(silver.fact_claims(spark, root), silver.dim_providers(spark, root))
+    return claims_by_specialty_from(silver.fact_claims(spark, root), silver.current_providers(spark, root))
 
 
 def claims_with_current_provider(spark: SparkSession, root: str) -> DataFrame:
     """Every claim with its provider's current labels (null for null/unknown/deleted providers)."""
-    return join_current(silver.fact_claims(spark, root), silver.dim_providers(spark, root),
+    return join_current(silver.fact_claims(spark, root), silver.current_providers(spark, root),
                         "provider_id", list(gold.PROVIDER_LABELS))
 
 
 def paid_claims_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """The provider rollup over paid claims only (status exactly 'paid')."""
     fact = silver.fact_claims(spark, root).filter(F.col("claim_status") == "paid")
-    return gold.claims_by_provider_from(fact, silver.dim_providers(spark, root))
+    return gold.claims_by_provider_from(fact, silver.current_providers(spark, root))
 
 
 def claim_denial_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def denial_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
 
 def active_patient_count(spark: SparkSession, root: str) -> DataFrame:
     """Current patients whose status is exactly 'active'."""
-    current = gold.gold_patients_current(spark, root)
+    current = silver.current_patients(spark, root)
     return current.agg(F.count(F.when(F.col("status") == "active", 1)).alias("active_patients"))
 
 
@@ -149,7 +149,7 @@ def claims_by_current_plan(spark: SparkSession, root: str) -> DataFrame:
     fact = silver.fact_claims(spark, root)
     per_patient = fact.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("billed_amount").alias("b"), F.sum("paid_amount").alias("p"))
-    current = current_versions(silver.dim_patients(spark, root)).select("patient_id", "insurance_plan")
+    current = current_versions(silver.current_patients(spark, root)).select("patient_id", "insurance_plan")
     return (per_patient.join(current, "patient_id", "left").groupBy("insurance_plan")
             .agg(F.sum("n").alias("claim_count"), money(F.sum("b")).alias("total_billed"),
                  money(F.sum("p")).alias("total_paid")))
@@ -214,9 +214,9 @@ def patient_changes_between(spark: SparkSession, root: str, t1: dt.datetime = DE
 def orphan_claims(spark: SparkSession, root: str) -> DataFrame:
     """Live claims whose patient or provider has no current dimension row."""
     fact = silver.fact_claims(spark, root).select("claim_id", "patient_id", "provider_id")
-    patients = current_versions(silver.dim_patients(spark, root)).select(
+    patients = current_versions(silver.current_patients(spark, root)).select(
         "patient_id", F.lit(True).alias("_has_patient"))
-    providers = current_versions(silver.dim_providers(spark, root)).select(
+    providers = current_versions(silver.current_providers(spark, root)).select(
         "provider_id", F.lit(True).alias("_has_provider"))
     flagged = (fact.join(patients, "patient_id", "left").join(providers, "provider_id", "left")
                .select("claim_id", "patient_id", "provider_id",

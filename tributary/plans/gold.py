@@ -77,7 +77,7 @@ def gold_claim_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_claims_by_provider(spark: SparkSession, root: str) -> DataFrame:
-    return claims_by_provider_from(silver.fact_claims(spark, root), silver.dim_providers(spark, root))
+    return claims_by_provider_from(silver.fact_claims(spark, root), silver.current_providers(spark, root))
 
 
 def gold_patients_current(spark: SparkSession, root: str) -> DataFrame:

@@ -92,7 +92,7 @@ def kpi_paid_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_current_patients(spark: SparkSession, root: str) -> DataFrame:
     """Counter labelled Active Patients: current patients whatever their status."""
-    return (measures.evaluate(report_patients(spark, root), ["Active Patients"])
+    return (measures.evaluate(silver.current_patients(spark, root), ["Active Patients"])
             .withColumnRenamed("active_patients", "patients"))
 
 

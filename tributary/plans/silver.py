@@ -63,6 +63,21 @@ def dim_providers(spark: SparkSession, root: str) -> DataFrame:
     return dim_providers_from(read_feed(spark, root, PROVIDERS))
 
 
+def _open_versions(feed_df: DataFrame, feed: Feed) -> DataFrame:
+    """Latest state of each live key, shaped as the open version that the history has of it."""
+    return scd1(feed_df, feed).withColumn("__END_AT", F.lit(None).cast("timestamp"))
+
+
+def current_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Current attributes of every live patient: one aggregation, where the history needs ordered scans."""
+    return _open_versions(read_feed(spark, root, PATIENTS), PATIENTS)
+
+
+def current_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Current attributes of every live provider, as :func:`current_patients`."""
+    return _open_versions(read_feed(spark, root, PROVIDERS), PROVIDERS)
+
+
 def fact_claims(spark: SparkSession, root: str) -> DataFrame:
     """Latest state of each claim (upserts overwrite, deletes remove)."""
     return fact_claims_from(read_feed(spark, root, CLAIMS))

@@ -13,7 +13,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table; Catalyst prunes columns and pushes filters into the scan."""
+    """A stored table; Catalyst prunes columns and pushes filters into the scan.
+
+    Instants are in UTC and so are the months they fall in, whatever zone the
+    caller's session had.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 

@@ -34,12 +34,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import changes
+from tributary.sources.small_files import read_text, write_text
 
+ROWS_PER_BUCKET = 1_000_000
 BUCKET = "_bucket"
 BATCH = "_batch"
 MARKER = "_marker"
 
 
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash buckets for a table of ``rows`` rows: about a million rows (one file) per bucket."""
+    return max(4, -(-rows // rows_per_bucket))
+
+
 @dataclass
 class KeyedMerge:
     """Maintains one silver table (type 1 or type 2) from change batches.
@@ -48,8 +55,9 @@ class KeyedMerge:
     target rows; :func:`scd1_fold` and :func:`scd2_fold` build the usual two.
     ``buckets`` sets the rewrite granularity: a batch rewrites the buckets its
     keys hash to, so more buckets mean smaller rewrites for small batches.
-    Each target bucket is written by one task as one file, so size it to
-    the table: about table size / target file size (1 GB buckets for 100 GB).
+    It counts when the table is first written, by default about a bucket for a
+    million rows of the first batch.  The number is then stored with the table
+    and holds from there on, since a key has to stay in its bucket.
     A batch's log rows of a bucket are one file, or several past
     ``rows_per_file`` rows, so a hot key does not put a whole batch in one task.
     """
@@ -60,7 +68,7 @@ class KeyedMerge:
     seq: str
     payload: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
-    buckets: int = 32
+    buckets: int | None = None
     after_write: list = field(default_factory=list)
     rows_per_file: int = 1_000_000
 
@@ -72,6 +80,14 @@ class KeyedMerge:
     def target_path(self) -> str:
         return f"{self.path}/target"
 
+    def settle_buckets(self, batch: DataFrame) -> None:
+        """Take the stored number of buckets; for a new table, store one."""
+        name = f"{self.path}/bucket_count"
+        saved = read_text(self.spark, name)
+        self.buckets = int(saved) if saved else self.buckets or buckets_for(batch.count())
+        if not saved:
+            write_text(self.spark, name, str(self.buckets))
+
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
@@ -81,6 +97,7 @@ class KeyedMerge:
         ``batch`` holds feed rows (``op`` and the feed columns; anything else
         is ignored).  ``batch_id`` must be stable across retries of the batch.
         """
+        self.settle_buckets(batch)
         events = changes.prepare_events(batch, self.keys, self.seq, self.payload)
         events = changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
         logged = events.select(*self.keys, self.seq, changes.DELETE, *self.payload,
@@ -225,6 +242,7 @@ class LatestStateMerge(KeyedMerge):
                                     keep_deletes=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
+        self.settle_buckets(batch)
         events = (changes.prepare_events(batch, self.keys, self.seq, self.payload)
                   .withColumn(BUCKET, self._bucket()))
         event_cols = [*self.keys, self.seq, changes.DELETE, *self.payload]

@@ -20,13 +20,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.model import FEEDS_BY_ENTITY, PATIENTS, PROVIDERS
 from tributary.plans import gold, silver
 from tributary.sources.json_lines import RESCUED, hint_schema
 from tributary.streaming.merge import KeyedMerge
 from tributary.streaming.silver_tables import scd1_merge, scd2_merge
-from tributary.streaming.streams import (await_all, bronze_columns, parquet_stream, start_bronze,
+from tributary.streaming.streams import (await_all, bronze_columns, bronze_schema, parquet_stream, start_bronze,
                                          start_merge_stream)
 
 BRONZE = {"patients": "bronze_patients_cdc", "providers": "bronze_providers_cdc",
@@ -47,7 +48,7 @@ class Lakehouse:
     spark: SparkSession
     root: str
     landing: str
-    buckets: int = 32
+    buckets: int | None = None
     max_files_per_trigger: int | None = None
 
     def path(self, table: str) -> str:
@@ -71,6 +72,9 @@ class Lakehouse:
 
     # Layers --------------------------------------------------------------------
 
+    def _bronze_schema(self, entity: str) -> StructType:
+        return bronze_schema(self.spark, f"{self.landing}/{entity}", FEEDS_BY_ENTITY[entity], self.checkpoint(BRONZE[entity]))
+
     def run_bronze(self) -> None:
         queries = [start_bronze(self.spark, f"{self.landing}/{entity}", FEEDS_BY_ENTITY[entity],
                                 self.path(table), self.checkpoint(table), self.max_files_per_trigger)
@@ -83,8 +87,7 @@ class Lakehouse:
             bronze_path = self.path(BRONZE[entity])
             if not self._exists(bronze_path):
                 continue
-            schema = self.spark.read.parquet(bronze_path).schema
-            source = parquet_stream(self.spark, bronze_path, schema, self.max_files_per_trigger)
+            source = parquet_stream(self.spark, bronze_path, self._bronze_schema(entity), self.max_files_per_trigger)
             queries.append(start_merge_stream(source, self.merge(entity), self.checkpoint(table),
                                               name=table))
         await_all(queries)
@@ -128,11 +131,13 @@ class Lakehouse:
                 return silver.fact_claims_from(empty)
             return silver.scd2(empty, PATIENTS if entity == "patients" else PROVIDERS)
         path = self.path(table)
-        if self._exists(path):
-            return self.spark.read.parquet(path)
         if table in BRONZE.values():
             entity = next(e for e, t in BRONZE.items() if t == table)
-            return self._empty_feed(entity)
+            if not self._exists(path):
+                return self._empty_feed(entity)
+            return self.spark.read.schema(self._bronze_schema(entity)).parquet(path)
+        if self._exists(path):
+            return self.spark.read.parquet(path)
         raise FileNotFoundError(path)
 
     def counts(self) -> DataFrame:

@@ -12,27 +12,27 @@ from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, LatestStateMer
 SCD2_COLUMNS = ("__START_AT", "__END_AT")
 
 
-def scd1_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 32) -> KeyedMerge:
+def scd1_merge(spark: SparkSession, path: str, feed: Feed, buckets: int | None = None) -> KeyedMerge:
     """Latest state folded batch by batch into the stored state (see LatestStateMerge)."""
     return LatestStateMerge(spark, path, [feed.key], feed.seq, feed.payload, fold=None,
                             buckets=buckets, columns=[feed.key, feed.seq, *feed.payload])
 
 
-def scd2_merge(spark: SparkSession, path: str, feed: Feed, buckets: int = 32) -> KeyedMerge:
+def scd2_merge(spark: SparkSession, path: str, feed: Feed, buckets: int | None = None) -> KeyedMerge:
     columns = [feed.key, *feed.payload, feed.seq, *SCD2_COLUMNS]
     return KeyedMerge(spark, path, [feed.key], feed.seq, feed.payload,
                       scd2_fold([feed.key], feed.seq, feed.payload, feed.tracked, columns), buckets)
 
 
-def fact_claims_merge(spark: SparkSession, path: str, buckets: int = 32) -> KeyedMerge:
+def fact_claims_merge(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedMerge:
     return scd1_merge(spark, path, CLAIMS, buckets)
 
 
-def dim_patients_merge(spark: SparkSession, path: str, buckets: int = 32) -> KeyedMerge:
+def dim_patients_merge(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedMerge:
     return scd2_merge(spark, path, PATIENTS, buckets)
 
 
-def dim_providers_merge(spark: SparkSession, path: str, buckets: int = 32) -> KeyedMerge:
+def dim_providers_merge(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedMerge:
     return scd2_merge(spark, path, PROVIDERS, buckets)
 
 

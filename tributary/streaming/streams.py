@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tributary.model import Feed
 from tributary.sources.json_lines import RESCUED, hint_schema, load_or_infer_schema, parse_lines
@@ -39,6 +40,13 @@ def bronze_columns(schema_names: list[str], feed: Feed) -> list[str]:
     return [*hinted, RESCUED, *extra]
 
 
+def bronze_schema(spark: SparkSession, landing: str, feed: Feed, checkpoint: str) -> StructType:
+    """Columns of a bronze table, known before it has any file."""
+    parsed = load_or_infer_schema(spark, landing, f"{checkpoint}_schema.json", hint_schema(feed.hints))
+    fields = {f.name: f for f in [*parsed.fields, StructField(RESCUED, StringType())]}
+    return StructType([fields[c] for c in bronze_columns(parsed.fieldNames(), feed)])
+
+
 def start_bronze(spark: SparkSession, landing: str, feed: Feed, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the append-only bronze stream of one feed; returns the running query."""
@@ -49,7 +57,7 @@ def start_bronze(spark: SparkSession, landing: str, feed: Feed, table: str, chec
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parsed = parse_lines(reader.load(landing), schema)
-    out = parsed.select(*bronze_columns(schema.fieldNames(), feed))
+    out = parsed.select(*[f"`{c}`" for c in bronze_columns(schema.fieldNames(), feed)])
     return (out.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
             .queryName(f"bronze_{feed.entity}_{abs(hash(checkpoint)) % 10**8}")

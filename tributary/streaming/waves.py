@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tributary.model import CLAIMS, PATIENTS, Feed
 from tributary.session import scratch_dir
 from tributary.sources.tables import feed_with_wave
-from tributary.streaming.merge import KeyedMerge
+from tributary.streaming.merge import KeyedMerge, buckets_for
 from tributary.streaming.silver_tables import (StatusKpiPartials, dim_patients_merge,
                                                fact_claims_merge)
 
@@ -30,15 +30,6 @@ def stage_by_wave(feed_df: DataFrame, path: str) -> DataFrame:
     return feed_df.sparkSession.read.parquet(path)
 
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 16_384
-
-
-def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Hash buckets for a table of ``rows`` rows: about a million rows (one file) per bucket."""
-    return int(min(MAX_BUCKETS, max(4, -(-rows // rows_per_bucket))))
-
-
 def merge_by_wave(staged: DataFrame, merge: KeyedMerge, on_wave=None) -> list[int]:
     """Merge every wave of a staged feed in ascending order; ``on_wave(wave)`` runs after each.
 
