@@ -6,8 +6,8 @@ passages, long enough for any item to lie whole in one, and each passage is a
 query for all items that reach the threshold.
 
 Most passages end early, as in block-max WAND: the largest weight of each of
-their words, and then the largest within a block of items, bound what any item
-can score.  What passes is scored in full, and counts as a leak only if the
+their words within a group of items, and then within a smaller block, bound
+what any item there can score.  What passes is scored in full, and counts as a leak only if the
 passage also holds both parts of the item, question and answer.
 
 Texts without words match nothing.  Items without words or id, and null texts,
@@ -36,6 +36,10 @@ SHINGLE = 5
 #: Least share of an item's own score, and of each part's shingles, that a leak has.
 THRESHOLD, OVERLAP = 0.6, 0.8
 BLOCK = 16
+#: Groups of items whose largest weights bound all passages of a text at once.
+GROUPS = 16
+#: Part of the threshold that the most usual words may reach together, and are taken to.
+GRANTED = 0.5
 #: Items to an index; further items are searched by further indexes.
 INDEX_ITEMS = 20_000
 ODD_SIGNS = string.punctuation + "«»“”„’…–—¿¡"
@@ -106,12 +110,14 @@ class Search:
         self.block = np.array([b for _, b in ordered], int)
         self.block_most = np.array([block[k] for k in ordered])
         self.block_first = np.searchsorted([t for t, _ in ordered], np.arange(len(self.terms) + 1))
-        most = np.array([self.weight[i:j].max() for i, j in zip(self.first, self.first[1:])])
-        # light words may all be in a passage; their sum is granted to each, and only the others are counted
-        light = np.argsort(most)[:np.searchsorted(np.cumsum(np.sort(most)), THRESHOLD / 2)]
-        self.granted = float(most[light].sum())
-        most[light] = 0
-        self.most = np.append(most, 0.0)  # the last for words of no item
+        self.most = np.zeros((len(self.terms) + 1, GROUPS))  # the last row for words of no item
+        np.maximum.at(self.most, (term, self.item * GROUPS // max(n, 1)), self.weight)
+        self.once = self.most.copy()
+        # the words of most items may all be in a passage; their sum is granted to each, and only the others are counted
+        usual = np.argsort([-seen[w] for w in self.terms], kind="stable")
+        light = usual[:np.searchsorted(np.cumsum(self.most[usual], axis=0).max(1), GRANTED * THRESHOLD)]
+        self.granted = self.most[light].sum(0)
+        self.most[light] = 0
         self.known: dict[str, int] = {}
 
     def _numbers(self, tokens: list[str]) -> np.ndarray:
@@ -123,16 +129,17 @@ class Search:
 
     @staticmethod
     def _summed(terms: np.ndarray, first: np.ndarray, key: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
-        rows = np.concatenate([np.arange(first[t], first[t + 1]) for t in terms])
+        lengths = first[terms + 1] - first[terms]
+        rows = np.repeat(first[terms] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         return np.bincount(key[rows], weight[rows], size)
 
     def _passages(self, terms: np.ndarray) -> Iterator[slice]:
         """Passages that may hold an item: two item lengths long, at every item length."""
         step = self.longest
-        sums = np.concatenate(([0.0], np.cumsum(self.most[terms])))
+        sums = np.concatenate((np.zeros((1, GROUPS)), np.cumsum(self.most[terms], axis=0)))
         starts = np.arange(0, max(len(terms) - step, 1), step)
         ends = np.minimum(starts + 2 * step, len(terms))
-        for i in np.flatnonzero(sums[ends] - sums[starts] + self.granted >= THRESHOLD - 1e-9):
+        for i in np.flatnonzero((sums[ends] - sums[starts] + self.granted).max(1) >= THRESHOLD - 1e-9):
             yield slice(starts[i], ends[i])
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float, float]]:
@@ -145,7 +152,7 @@ class Search:
         for passage in self._passages(numbers):
             terms = np.unique(numbers[passage])
             terms = terms[terms < len(self.terms)]
-            if self.most[terms].sum() + self.granted < THRESHOLD - 1e-9:
+            if self.once[terms].sum(0).max() < THRESHOLD - 1e-9:  # each word counted once
                 continue
             blocks = self._summed(terms, self.block_first, self.block, self.block_most, len(self.ids) // BLOCK + 1)
             if blocks.max() < THRESHOLD - 1e-9:
