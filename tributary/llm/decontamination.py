@@ -38,6 +38,8 @@ THRESHOLD, OVERLAP = 0.6, 0.8
 BLOCK = 16
 #: Groups of items whose largest weights bound all passages of a text at once.
 GROUPS = 16
+#: Smaller groups, to bound single passages.
+FINE_GROUPS = 128
 #: Part of the threshold that the most usual words may reach together, and are taken to.
 GRANTED = 0.5
 #: Items to an index; further items are searched by further indexes.
@@ -112,7 +114,8 @@ class Search:
         self.block_first = np.searchsorted([t for t, _ in ordered], np.arange(len(self.terms) + 1))
         self.most = np.zeros((len(self.terms) + 1, GROUPS))  # the last row for words of no item
         np.maximum.at(self.most, (term, self.item * GROUPS // max(n, 1)), self.weight)
-        self.once = self.most.copy()
+        self.once = np.zeros((len(self.terms) + 1, FINE_GROUPS))
+        np.maximum.at(self.once, (term, self.item * FINE_GROUPS // max(n, 1)), self.weight)
         # the words of most items may all be in a passage; their sum is granted to each, and only the others are counted
         usual = np.argsort([-seen[w] for w in self.terms], kind="stable")
         light = usual[:np.searchsorted(np.cumsum(self.most[usual], axis=0).max(1), GRANTED * THRESHOLD)]
