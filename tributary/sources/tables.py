@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a table of their own and return the stored table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """A typed change feed with ``event_ts`` as a UTC instant."""
     df = read_table(spark, root, feed.table)
