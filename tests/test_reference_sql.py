@@ -59,6 +59,9 @@ QUERIES = {
     "redelivered_events_by_wave": quality.redelivered_events_by_wave,
     "days_to_payment_by_provider": analysis.days_to_payment_by_provider,
     "plan_tenure_by_plan": analysis.plan_tenure_by_plan,
+    "claims_by_segment_hot_keys": analysis.claims_by_segment_hot_keys,
+    "cost_per_member_month_by_plan": analysis.cost_per_member_month_by_plan,
+    "provider_as_of_snapshot_series": analysis.provider_as_of_snapshot_series,
     "report_status": reports.report_status,
     "report_providers": reports.report_providers,
     "report_patients": reports.report_patients,

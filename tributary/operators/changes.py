@@ -25,6 +25,7 @@ segments of a key are stitched together through a small per-segment summary.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -100,11 +101,24 @@ def _differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, [~lc.eqNullSafe(rc) for lc, rc in zip(left, right)])
 
 
-def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked: Sequence[str],
-                     segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+def events_by_segment(events: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[str],
+                      segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+    """One event per key and sequence, laid out by key and time segment ``_seg``.
+
+    This is the only shuffle of whole events in a history: repeats are removed,
+    and segments scanned and summarised, where their events lie.  The filter
+    (always true for valid events) states that segments are never null; without it
+    the join of segments and summaries would plan the shuffle a second time.
+    """
+    segment = F.floor(F.unix_micros(F.col(seq)) / F.lit(segment_seconds * 1_000_000)).cast("long")
+    placed = events.withColumn("_seg", segment).filter(F.col("_seg").isNotNull()).repartition(*keys, "_seg")
+    return one_event_per_sequence(placed, [*keys, "_seg"], seq, payload)
+
+
+def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked: Sequence[str]) -> DataFrame:
     """Annotate one-per-sequence events with their place in the key's history.
 
-    Input: the output of :func:`one_event_per_sequence`.  Added columns:
+    Input: the output of :func:`events_by_segment`.  Added columns:
 
     ``_boundary``
         the event is a delete, or a non-delete that starts a version.
@@ -115,17 +129,15 @@ def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked:
     ``_prev_delete`` and ``_prev_<col>`` for each tracked column
         the previous event of the key (null when first).
 
-    The ordered scan is split by (key, segment of ``segment_seconds``).  A
-    summary row per segment (first and last event, latest boundary) is scanned
+    The ordered scan is split by (key, segment).  A summary row per segment
+    (tracked columns of its first and last event, latest boundary) is scanned
     per key to carry state across segments; it has one row per segment, so a
     key holding a large share of all events is spread over many tasks.
     """
     keys = list(keys)
     tracked = list(tracked)
-    seg = F.floor(F.unix_micros(F.col(seq)) / F.lit(segment_seconds * 1_000_000)).cast("long")
-    ev = events.withColumn("_seg", seg)
     in_segment = Window.partitionBy(*keys, "_seg").orderBy(seq)
-    ev = ev.select(
+    ev = events.select(
         "*",
         F.lag(seq).over(in_segment).isNull().alias("_seg_first"),
         F.lag(DELETE).over(in_segment).alias("_lag_delete"),
@@ -138,11 +150,7 @@ def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked:
                                                    [F.col(f"_lag_{c}") for c in tracked])
     ev = ev.withColumn("_local_boundary", ~F.col("_seg_first") & local_boundary)
 
-    # The summary carries whole event images (not only the tracked columns) so
-    # both uses of the segment scan need the same columns: the planner then
-    # reuses one shuffle for the scan and its summary instead of running twice.
-    carried = [c for c in events.columns if c not in (*keys, seq, DELETE)]
-    image = F.struct(F.col(DELETE).alias("d"), *[F.col(c).alias(c) for c in carried])
+    image = F.struct(F.col(DELETE).alias("d"), *tracked)
     summary = ev.groupBy(*keys, "_seg").agg(
         F.min(seq).alias("_first_seq"),
         F.min_by(image, F.col(seq)).alias("_first_ev"),
@@ -167,13 +175,7 @@ def annotate_history(events: DataFrame, keys: Sequence[str], seq: str, tracked:
         F.lead("_first_boundary").over(across).alias("_next_seg_boundary"),
     )
 
-    # Null-safe keys keep the optimizer from inferring a not-null filter on one
-    # side only, which would make the two segment scans differ and stop reuse.
-    summary = summary.select(*[F.col(c).alias(f"_s_{c}") for c in (*keys, "_seg")],
-                             *[c for c in summary.columns if c not in (*keys, "_seg")])
-    on = reduce(lambda a, b: a & b,
-                [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in (*keys, "_seg")])
-    joined = ev.join(summary, on, "inner").drop(*[f"_s_{c}" for c in (*keys, "_seg")])
+    joined = ev.join(summary, [*keys, "_seg"], "inner")
     first = F.col("_seg_first")
     joined = joined.select(
         *[c for c in ev.columns if not c.startswith("_lag_") and c not in (
@@ -207,8 +209,7 @@ def history(events: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[
     event, its start and its end (the next start or delete; null while open).
     Deletes close the open version and give no row.
     """
-    deduped = one_event_per_sequence(events, keys, seq, payload)
-    annotated = annotate_history(deduped, keys, seq, tracked, segment_seconds)
+    annotated = annotate_history(events_by_segment(events, keys, seq, payload, segment_seconds), keys, seq, tracked)
     closing = F.col("_next_seq").isNull() | F.col("_next_boundary")
     return (annotated.filter(~F.col(DELETE) & closing)
             .select(*keys, *payload, seq,
@@ -225,8 +226,7 @@ def transitions(events: DataFrame, keys: Sequence[str], seq: str, payload: Seque
     which the change happened, then ``from_<col>`` and ``to_<col>`` for every
     tracked column.
     """
-    deduped = one_event_per_sequence(events, keys, seq, payload)
-    annotated = annotate_history(deduped, keys, seq, tracked, segment_seconds)
+    annotated = annotate_history(events_by_segment(events, keys, seq, payload, segment_seconds), keys, seq, tracked)
     change = (F.col("_boundary") & ~F.col(DELETE)
               & F.col("_prev_delete").isNotNull() & ~F.col("_prev_delete"))
     return annotated.filter(change).select(
@@ -240,6 +240,20 @@ def current_versions(scd2: DataFrame, end_col: str = "__END_AT") -> DataFrame:
     return scd2.filter(F.col(end_col).isNull())
 
 
+def versions_at_month_ends(scd2: DataFrame, first_month: dt.date, last_month: dt.date, month_col: str = "month",
+                           start_col: str = "__START_AT", end_col: str = "__END_AT") -> DataFrame:
+    """Each version once for every month that closes while it is in force.
+
+    A month closes at the first instant of the next one.  ``month_col`` is the
+    month's first day; months run from ``first_month`` to ``last_month``, both
+    included.  Versions are expanded in place, without a calendar to join.
+    """
+    first = F.greatest(F.trunc(start_col, "month"), F.lit(first_month))
+    last = F.least(F.add_months(F.trunc(end_col, "month"), -1), F.lit(last_month))  # skips a null end
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    return scd2.withColumn(month_col, F.explode(months))
+
+
 def versions_valid_at(scd2: DataFrame, instant: Column, start_col: str = "__START_AT",
                       end_col: str = "__END_AT") -> DataFrame:
     """Versions valid at an instant: ``start <= instant < end`` (end null = open)."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import measures
@@ -26,6 +26,9 @@ DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=UTC)
 DEFAULT_CHANGES_FROM = dt.datetime(2024, 1, 1, tzinfo=UTC)
 DEFAULT_CHANGES_TO = dt.datetime(2024, 7, 1, tzinfo=UTC)
 
+#: Months that calendar-driven reports cover unless told otherwise, both included.
+FIRST_MONTH, LAST_MONTH = dt.date(2023, 1, 1), dt.date(2024, 12, 1)
+
 PATIENT_ATTRIBUTES = ("first_name", "last_name", "gender", "zip_code", "insurance_plan", "status")
 PROVIDER_ATTRIBUTES = ("npi", "full_name", "specialty", "facility", "status")
 
@@ -114,6 +117,31 @@ def denial_rate_by_provider(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("denial_rate", safe_ratio(F.col("denied_claims"), F.col("claims")))
 
 
+def claims_by_segment_hot_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Claims per provider and service month, with the shares and ranks that show which are hot.
+
+    Providers are ranked through the distinct volumes they have: n claims give at
+    most about the square root of 2n different volumes, so the one ordered scan
+    over all of them stays small however many providers there are.
+    """
+    months = silver.fact_claims(spark, root).groupBy("provider_id", month_start("service_date").alias("service_month")).agg(
+        F.count(F.lit(1)).alias("claim_count"))
+    provider = Window.partitionBy("provider_id")
+    months = months.select(
+        "*", F.sum("claim_count").over(provider).alias("provider_claims"),
+        (F.row_number().over(provider.orderBy("service_month")) == 1).cast("long").alias("_providers"))
+    volumes = months.groupBy("provider_claims").agg(F.sum("_providers").alias("_providers"))
+    hotter = Window.orderBy(F.desc("provider_claims")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = volumes.select(
+        "provider_claims", (F.coalesce(F.sum("_providers").over(hotter), F.lit(0)) + 1).cast("int").alias("provider_rank"),
+        F.sum(F.col("provider_claims") * F.col("_providers")).over(everything).alias("_all"))
+    return months.join(ranked, "provider_claims").select(
+        "provider_id", "service_month", "claim_count", "provider_claims",
+        (F.col("claim_count") / F.col("provider_claims")).alias("month_share"),
+        (F.col("provider_claims") / F.col("_all")).alias("provider_share"), "provider_rank")
+
+
 def active_patient_count(spark: SparkSession, root: str) -> DataFrame:
     """Current patients whose status is exactly 'active'."""
     current = silver.current_patients(spark, root)
@@ -174,6 +202,29 @@ def claims_provider_as_of_service(spark: SparkSession, root: str) -> DataFrame:
                          start_of_day("service_date"), list(gold.PROVIDER_LABELS))
 
 
+def cost_per_member_month_by_plan(spark: SparkSession, root: str, first_month: dt.date = FIRST_MONTH,
+                                  last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Paid cost per member for each insurance plan and month.
+
+    Members hold the plan when the month closes; a claim counts in its service
+    month, under the plan its patient then holds.  Claims are totalled per
+    patient and month before they meet the history.
+    """
+    history = silver.dim_patients(spark, root)
+    members = (changes.versions_at_month_ends(history, first_month, last_month, "service_month")
+               .groupBy("service_month", "insurance_plan").agg(F.count(F.lit(1)).alias("members"))
+               .withColumns({"claim_count": F.lit(0).cast("long"), "total_paid": F.lit(0.0)}))
+    per_patient = silver.fact_claims(spark, root).groupBy("patient_id", F.trunc("service_date", "month").alias("service_month")).agg(
+        F.count(F.lit(1)).alias("claim_count"), F.sum("paid_amount").alias("total_paid"))
+    month_closes = F.unix_micros(start_of_day(F.add_months("service_month", 1)))
+    claims = (join_valid_at(per_patient, history, "patient_id", F.timestamp_micros(month_closes - 1), ["insurance_plan"])
+              .select("service_month", "insurance_plan", F.lit(0).cast("long").alias("members"), "claim_count", "total_paid"))
+    totals = members.unionByName(claims).groupBy("service_month", "insurance_plan").agg(
+        F.sum("members").alias("members"), F.sum("claim_count").alias("claim_count"),
+        F.coalesce(F.sum("total_paid"), F.lit(0.0)).alias("total_paid"))
+    return totals.withColumn("paid_per_member", safe_ratio(F.col("total_paid"), F.col("members")))
+
+
 # Point in time --------------------------------------------------------------
 
 def patients_as_of_from(dim_patients: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -191,6 +242,13 @@ def providers_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     return versions_valid_at(dim, _instant(as_of)).select("provider_id", *PROVIDER_ATTRIBUTES)
 
 
+def provider_as_of_snapshot_series(spark: SparkSession, root: str, first_month: dt.date = FIRST_MONTH,
+                                   last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """All providers as they stood at the end of every month."""
+    series = changes.versions_at_month_ends(silver.dim_providers(spark, root), first_month, last_month)
+    return series.select(F.last_day("month").alias("month_end"), "provider_id", *PROVIDER_ATTRIBUTES)
+
+
 def patient_changes_between_from(dim_patients: DataFrame, t1: dt.datetime,
                                  t2: dt.datetime) -> DataFrame:
     """Patients added, removed or changed between two instants (two snapshots, one outer join)."""
