@@ -109,7 +109,10 @@ def test_refresh_with_one_entity_landed_then_another(spark, tmp_path):
     assert counts["dim_patients"] == counts["bronze_patients_cdc"] == 1 and counts["fact_claims"] == 0 and len(counts) == 10
     assert "src.id" in lake.read("bronze_patients_cdc").columns
     (tmp_path / "landing" / "claims").mkdir(exist_ok=True)
-    (tmp_path / "landing" / "claims" / "a.json").write_text('{"op": "c", "event_ts": "2023-05-06T10:00:00Z", "claim_id": "K9"}\n')
+    (tmp_path / "landing" / "claims" / "a.json").write_text('{"op": "c", "event_ts": "2023-05-06T10:00:00Z", "claim_id": "K9"}\n{"op": "u"}\n')
+    assert lake.read("quarantined_events").count() == 0
     lake.run()
+    refused = [(r.entity, r.op, r.entity_key, r.reason) for r in lake.read("quarantined_events").collect()]
+    assert refused == [("claims", "u", None, "missing_both")]
     counts = {r.table_name: r.row_count for r in lake.counts().collect()}
     assert counts["dim_patients"] == counts["fact_claims"] == 1

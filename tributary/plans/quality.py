@@ -9,7 +9,7 @@ or the files that carry an event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.model import FEEDS, Feed
@@ -29,19 +29,20 @@ def _event_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("_file_id", "wave", "landed_at")]
 
 
-def quarantine_from(feed_df: DataFrame, feed: Feed) -> DataFrame:
-    """Events silver never applies, with why: missing key, sequence or both."""
+def refused_events(feed_df: DataFrame, feed: Feed, *more: Column) -> DataFrame:
+    """Events silver never applies, with why: missing key, sequence or both; ``more`` columns follow the entity."""
     key, seq = F.col(feed.key), F.col(feed.seq)
     reason = (F.when(key.isNull() & seq.isNull(), "missing_both")
               .when(key.isNull(), "missing_key").otherwise("missing_sequence"))
     return invalid_events(feed_df, [feed.key], feed.seq).select(
-        F.lit(feed.entity).alias("entity"), F.col("_file_id").alias("file_id"), "op",
+        F.lit(feed.entity).alias("entity"), *more, "op",
         seq.alias("event_ts"), key.alias("entity_key"), reason.alias("reason"))
 
 
 def invalid_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every copy of every event with a null key or sequence, across the three feeds."""
-    return _union([quarantine_from(read_feed(spark, root, f), f) for f in FEEDS])
+    file_id = F.col("_file_id").alias("file_id")
+    return _union([refused_events(read_feed(spark, root, f), f, file_id) for f in FEEDS])
 
 
 def quality_counts_from(feed_df: DataFrame, feed: Feed) -> DataFrame:

@@ -4,7 +4,8 @@ One run takes whatever has landed since the last run:
 
 1. three bronze streams (one per entity) append the new files' lines;
 2. three silver streams read the new bronze rows and merge them into
-   ``dim_patients``, ``dim_providers`` (type 2) and ``fact_claims`` (type 1);
+   ``dim_patients``, ``dim_providers`` (type 2) and ``fact_claims`` (type 1),
+   and store events without key or sequence in ``quarantined_events``;
 3. the four gold tables are recomputed from silver and overwritten.
 
 Every stream runs with ``availableNow`` and a checkpoint under the lakehouse
@@ -16,6 +17,7 @@ with a single concurrent run is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,9 @@ from pyspark.sql.types import StructType
 
 from tributary.model import FEEDS_BY_ENTITY, PATIENTS, PROVIDERS
 from tributary.plans import gold, silver
+from tributary.plans.quality import refused_events
 from tributary.sources.json_lines import RESCUED, hint_schema
-from tributary.streaming.merge import KeyedMerge
+from tributary.streaming.merge import BATCH, KeyedMerge
 from tributary.streaming.silver_tables import scd1_merge, scd2_merge
 from tributary.streaming.streams import (await_all, bronze_columns, bronze_schema, parquet_stream, start_bronze,
                                          start_merge_stream)
@@ -35,6 +38,9 @@ BRONZE = {"patients": "bronze_patients_cdc", "providers": "bronze_providers_cdc"
 SILVER = {"patients": "dim_patients", "providers": "dim_providers", "claims": "fact_claims"}
 GOLD = ("gold_claim_kpis", "gold_claims_by_provider", "gold_patients_current",
         "gold_patient_insurance_changes")
+#: Events that silver refuses, stored batch by batch in a folder for each entity.
+QUARANTINE = "quarantined_events"
+REFUSED_COLUMNS = "op string, event_ts timestamp, entity_key string, reason string, entity string"
 TABLES = (*BRONZE.values(), *SILVER.values(), *GOLD)
 
 
@@ -81,6 +87,14 @@ class Lakehouse:
                    for entity, table in BRONZE.items()]
         await_all(queries)
 
+    def _keep_refused(self, entity: str) -> Callable[[DataFrame, int], None]:
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            refused = refused_events(batch, FEEDS_BY_ENTITY[entity]).drop("entity")
+            (refused.withColumn(BATCH, F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(f"{self.path(QUARANTINE)}/entity={entity}"))
+        return keep
+
     def run_silver(self) -> None:
         queries = []
         for entity, table in SILVER.items():
@@ -89,7 +103,7 @@ class Lakehouse:
                 continue
             source = parquet_stream(self.spark, bronze_path, self._bronze_schema(entity), self.max_files_per_trigger)
             queries.append(start_merge_stream(source, self.merge(entity), self.checkpoint(table),
-                                              name=table))
+                                              name=table, keep_refused=self._keep_refused(entity)))
         await_all(queries)
 
     def run_gold(self) -> None:
@@ -131,6 +145,10 @@ class Lakehouse:
                 return silver.fact_claims_from(empty)
             return silver.scd2(empty, PATIENTS if entity == "patients" else PROVIDERS)
         path = self.path(table)
+        if table == QUARANTINE:
+            if not self._exists(path):
+                return self.spark.createDataFrame([], REFUSED_COLUMNS)
+            return self.spark.read.schema(f"{REFUSED_COLUMNS}, {BATCH} long").parquet(path).drop(BATCH)
         if table in BRONZE.values():
             entity = next(e for e, t in BRONZE.items() if t == table)
             if not self._exists(path):

@@ -16,6 +16,8 @@ resume from the checkpoint next time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -64,10 +66,16 @@ def start_bronze(spark: SparkSession, landing: str, feed: Feed, table: str, chec
             .trigger(availableNow=True).start(table))
 
 
-def start_merge_stream(source: DataFrame, merge: KeyedMerge, checkpoint: str,
-                       name: str = "silver") -> StreamingQuery:
-    """Start a stream that merges every micro-batch of ``source`` into ``merge``'s table."""
+def start_merge_stream(source: DataFrame, merge: KeyedMerge, checkpoint: str, name: str = "silver",
+                       keep_refused: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start a stream that merges every micro-batch of ``source`` into ``merge``'s table.
+
+    ``keep_refused`` gets each batch and its id first, to store the events that
+    the merge leaves out; like the merge, it must allow for repeated batches.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if keep_refused:
+            keep_refused(batch, batch_id)
         merge.apply(batch, batch_id)
 
     return (source.writeStream.foreachBatch(each_batch)
