@@ -42,7 +42,7 @@ from tributary.sources.tables import read_table
 #: The end of a text, as a token; no word is empty.
 END = b""
 PREDICTORS = 5
-SLOT_BITS = 18
+SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 #: Slots summed at a time when the tables of all tasks are added up.
 PART = 1 << 14
