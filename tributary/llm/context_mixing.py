@@ -193,14 +193,14 @@ class MixingModel:
     def bits(self, words: list[bytes]) -> np.ndarray:
         """What each word costs, in bits."""
         flat, starts, contexts = spelled(words)
-        cost = np.zeros(len(flat))
+        unlikely = np.ones(len(flat))  # one over the probability of each byte
         for bit, slots in bit_slots(flat, contexts):
             votes = [self.votes[p][s] for p, s in enumerate(slots)]
             gate = sum((v != 0).astype(np.int64) for v in votes)
             mixed = sum(self.weights[:, p][gate] * v for p, v in enumerate(votes))
             mixed += self.correction[gate, self._step(mixed)]
-            cost += np.logaddexp(0, np.where(bit, -mixed, mixed))
-        return np.add.reduceat(cost, starts) / math.log(2)
+            unlikely *= 1 + np.exp(np.where(bit, -mixed, mixed))
+        return np.add.reduceat(np.log2(unlikely), starts)
 
 
 @dataclass
