@@ -13,6 +13,7 @@ from tests.test_changes import _aware, _order, _random_events
 from tributary.operators import changes
 from tributary.session import scratch_dir
 from tributary.streaming.merge import KeyedMerge, LatestStateMerge, scd1_fold, scd2_fold
+from tributary.streaming.row_changes import RowChanges
 
 DDL = "k string, op string, s timestamp, t string, u string"
 
@@ -139,3 +140,43 @@ def test_reopening_with_another_bucket_count_changes_nothing(spark, kind):
     again = replace(merge, buckets=9)
     again.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
     assert again.buckets == 4 and _read(again) == _batch_result(spark, events, kind)
+
+
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
+def test_compacting_between_batches_changes_nothing(spark, kind):
+    events = _random_events(23, keys=40)
+    random.Random(5).shuffle(events)
+    merge = _merge(spark, kind)
+    for i in range(4):
+        merge.apply(spark.createDataFrame(_rows(events[i::4] + events[:10]), DDL), i)
+        if i in (1, 2):
+            merge.compact()
+    assert _read(merge) == _batch_result(spark, events, kind)
+    merge.compact()
+    once = sorted(map(repr, merge.read_log().collect()))
+    merge.compact()
+    assert sorted(map(repr, merge.read_log().collect())) == once
+    assert merge.spark.read.parquet(merge.log_path).select("_batch").distinct().count() == 1
+
+
+def test_replayed_row_changes_give_the_table_after_every_batch(spark):
+    events = _random_events(31, keys=40)
+    random.Random(7).shuffle(events)
+    merge = _merge(spark, "state")
+    feed = RowChanges(merge, f"{merge.path}/changes")
+    tables = []
+    for i in range(4):
+        batch = spark.createDataFrame(_rows(events[i::4] + events[:10]), DDL)
+        feed.extend(batch, i)
+        merge.apply(batch, i)
+        feed.extend(batch, i)  # again, as after a stop: what is stored stays
+        tables.append({tuple(r) for r in merge.read().collect()})
+    found = feed.read().select("batch", "change", "k", "s", "t", "u").collect()
+    table = set()
+    for i in range(4):
+        rows = [(r[1], tuple(r)[2:]) for r in found if r.batch == i]
+        gone = {row for change, row in rows if change in ("delete", "update_before")}
+        assert gone <= table
+        table = table - gone | {row for change, row in rows if change in ("insert", "update_after")}
+        assert table == tables[i]
+        assert len(rows) == len(set(rows))

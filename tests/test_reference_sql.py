@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck, duck_rows, spark_rows
-from tributary.plans import analysis, gold, quality, reports, silver
+from tributary.plans import analysis, extracts, gold, quality, reports, silver
 from tributary.plans.sql import BLOCKS, names, reference_sql
+from tributary.streaming import waves
 
 QUERIES = {
     "fact_claims": silver.fact_claims,
@@ -62,6 +63,8 @@ QUERIES = {
     "claims_by_segment_hot_keys": analysis.claims_by_segment_hot_keys,
     "cost_per_member_month_by_plan": analysis.cost_per_member_month_by_plan,
     "provider_as_of_snapshot_series": analysis.provider_as_of_snapshot_series,
+    "patient_history_from_snapshots": extracts.patient_history_from_snapshots,
+    "event_log_compaction": waves.event_log_compaction,
     "report_status": reports.report_status,
     "report_providers": reports.report_providers,
     "report_patients": reports.report_patients,

@@ -21,6 +21,11 @@ is retried, or is applied twice, leaves the same table; nothing ever reads the
 folder it is overwriting.  Every touched bucket also receives one marker row
 (hidden on read) so a bucket whose keys were all deleted is still replaced.
 
+The log grows by a folder for each batch and bucket.  ``compact`` rewrites it as
+a new generation, ``log-1``, ``log-2`` and so on, with one event per key and
+sequence.  The last complete generation counts; earlier ones are no longer read
+and can be removed.
+
 One writer at a time is assumed, as for any job that owns its tables.
 """
 
@@ -39,6 +44,8 @@ from tributary.sources.small_files import read_text, write_text
 ROWS_PER_BUCKET = 1_000_000
 BUCKET = "_bucket"
 BATCH = "_batch"
+#: The batch that compacted events are under.
+COMPACTED = -1
 MARKER = "_marker"
 
 
@@ -72,9 +79,18 @@ class KeyedMerge:
     after_write: list = field(default_factory=list)
     rows_per_file: int = 1_000_000
 
+    def _generation(self, number: int) -> str:
+        return f"{self.path}/log-{number}" if number else f"{self.path}/log"
+
+    def _last_generation(self) -> int:
+        number = 0
+        while read_text(self.spark, f"{self._generation(number + 1)}/_complete") is not None:
+            number += 1
+        return number
+
     @property
     def log_path(self) -> str:
-        return f"{self.path}/log"
+        return self._generation(self._last_generation())
 
     @property
     def target_path(self) -> str:
@@ -112,7 +128,37 @@ class KeyedMerge:
             logged.unpersist()
         return touched
 
-    def _write_log(self, logged: DataFrame) -> list[int]:
+    def log_batches(self, events: DataFrame, batch_col: str) -> None:
+        """Retain many batches in one write, each in its own folders, without merging them."""
+        self.settle_buckets(events)
+        events = changes.prepare_events(events, self.keys, self.seq, [*self.payload, batch_col])
+        events = changes.one_event_per_sequence(events, [*self.keys, batch_col], self.seq, self.payload)
+        logged = events.withColumn(BUCKET, self._bucket()).withColumnRenamed(batch_col, BATCH).persist()
+        try:
+            self._write_log(logged)
+        finally:
+            logged.unpersist()
+
+    def read_log(self) -> DataFrame:
+        """The retained events, deletes included; an event that several batches held may repeat."""
+        return self.spark.read.parquet(self.log_path).select(*self.keys, self.seq, changes.DELETE, *self.payload)
+
+    def compact(self) -> None:
+        """Rewrite the whole log as one generation; the target stays as it is.
+
+        A run killed before the generation is complete leaves the old one in force.
+        """
+        number = self._last_generation()
+        self.settle_buckets(self.read_log())
+        events = changes.one_event_per_sequence(self.read_log(), self.keys, self.seq, self.payload)
+        logged = events.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(COMPACTED)).persist()
+        try:
+            self._write_log(logged, self._generation(number + 1))
+        finally:
+            logged.unpersist()
+        write_text(self.spark, f"{self._generation(number + 1)}/_complete", "")
+
+    def _write_log(self, logged: DataFrame, path: str | None = None) -> list[int]:
         """Write one batch's log rows into its (bucket, batch) folders; returns the buckets.
 
         A bucket's rows are written as one file, or as several when the batch
@@ -133,7 +179,7 @@ class KeyedMerge:
         tasks = max(1, len(sizes) + sum(k - 1 for _, k in split))
         (logged.repartition(tasks, BUCKET, part).drop("_files")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, BATCH).parquet(self.log_path))
+         .partitionBy(BUCKET, BATCH).parquet(path or self.log_path))
         return sorted(sizes)
 
     def _log_buckets(self, touched: Sequence[int]) -> DataFrame:
@@ -286,6 +332,10 @@ class LatestStateMerge(KeyedMerge):
         return (self.spark.read.parquet(self.target_path)
                 .filter(~F.col(changes.DELETE)).select(*self.columns))
 
+    def read_state(self) -> DataFrame:
+        """The winning event of every key, tombstones included."""
+        return self.spark.read.parquet(self.target_path).drop(BUCKET)
+
     def read_buckets(self, touched: Sequence[int]) -> DataFrame:
         """Live target rows of some buckets, bucket column kept."""
         return (self._target_buckets(touched).filter(~F.col(changes.DELETE))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.scalars import money
 from tributary.model import CLAIMS, PATIENTS, PROVIDERS, Feed
-from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, LatestStateMerge, scd2_fold
+from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, LatestStateMerge, scd1_fold, scd2_fold
 
 SCD2_COLUMNS = ("__START_AT", "__END_AT")
 
@@ -24,6 +24,12 @@ def scd2_merge(spark: SparkSession, path: str, feed: Feed, buckets: int | None =
                       scd2_fold([feed.key], feed.seq, feed.payload, feed.tracked, columns), buckets)
 
 
+def event_log(spark: SparkSession, path: str, feed: Feed) -> KeyedMerge:
+    """A latest-state merge that retains every event, not only each batch's winners."""
+    columns = [feed.key, feed.seq, *feed.payload]
+    return KeyedMerge(spark, path, [feed.key], feed.seq, feed.payload, scd1_fold([feed.key], feed.seq, feed.payload, columns))
+
+
 def fact_claims_merge(spark: SparkSession, path: str, buckets: int | None = None) -> KeyedMerge:
     return scd1_merge(spark, path, CLAIMS, buckets)
 

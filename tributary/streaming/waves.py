@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.model import CLAIMS, PATIENTS, Feed
+from tributary.model import CLAIMS, FEEDS, PATIENTS, Feed
 from tributary.session import scratch_dir
 from tributary.sources.tables import feed_with_wave
+from tributary.operators.changes import DELETE
 from tributary.streaming.merge import KeyedMerge, buckets_for
-from tributary.streaming.silver_tables import (StatusKpiPartials, dim_patients_merge,
+from tributary.streaming.row_changes import RowChanges
+from tributary.streaming.silver_tables import (StatusKpiPartials, dim_patients_merge, event_log,
                                                fact_claims_merge)
 
 
@@ -91,3 +93,34 @@ def kpis_after_each_wave(spark: SparkSession, root: str, buckets: int | None = N
     merge_by_wave(staged, merge, record)
     return spark.read.parquet(results).select(
         "wave", "claim_status", "claim_count", "total_billed", "total_paid", "avg_billed")
+
+
+def fact_claims_change_feed(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Row changes that each wave makes to fact_claims: inserts, deletes, and updates as a row before and one after.
+
+    Only a wave's net effect counts; resent and outdated events leave no trace.
+    """
+    work = scratch_dir(spark, "fact_claims_change_feed")
+    staged, rows = _staged(spark, root, CLAIMS, work)
+    merge = fact_claims_merge(spark, f"{work}/fact_claims", buckets or buckets_for(rows))
+    feed = RowChanges(merge, f"{work}/changes")
+    for wave in delivered_waves(staged):
+        batch = staged.filter(F.col("wave") == wave)
+        feed.extend(batch, wave)
+        merge.apply(batch, wave)
+    return feed.read().select(F.col("batch").alias("wave"), "change", *merge.columns)
+
+
+def event_log_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The retained events of all three feeds, after logs that grew wave by wave were compacted."""
+    work = scratch_dir(spark, "event_log_compaction")
+    parts = []
+    for feed in FEEDS:
+        log = event_log(spark, f"{work}/{feed.entity}", feed)
+        log.log_batches(feed_with_wave(spark, root, feed), "wave")
+        log.compact()
+        status = "claim_status" if feed is CLAIMS else "status"
+        parts.append(log.read_log().select(
+            F.lit(feed.entity).alias("entity"), F.col(feed.key).alias("entity_key"), F.col(feed.seq).alias("event_ts"),
+            F.col(DELETE).alias("is_delete"), F.when(~F.col(DELETE), F.col(status)).alias("status")))
+    return parts[0].union(parts[1]).union(parts[2])
