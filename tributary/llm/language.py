@@ -109,7 +109,8 @@ class LanguageModel:
 class Scorer:
     """Scores texts, each distinct word once as long as the table of words holds it."""
 
-    LIMIT = 700_000
+    #: Words held from one batch to the next; then the table starts anew, which costs time but changes no score.
+    LIMIT = 250_000
 
     def __init__(self, model: LanguageModel) -> None:
         self.model, self.ids = model, {p: i for i, p in enumerate(model.pieces)}
