@@ -19,9 +19,9 @@ def plain_tokens(text: str | None) -> list[str]:
     return [*re.findall(r"[^\x20\x09-\x0D]+", low), "</>"]
 
 
-@pytest.mark.parametrize("common", [100_000, 3])
-def test_baseline_and_held_out_gain(spark, sf_small, monkeypatch, common):
-    monkeypatch.setattr(cm, "COMMON_WORDS", common)  # with few, most words go through the join
+@pytest.mark.parametrize("share_bytes", [8_000_000, 20_000])
+def test_baseline_and_held_out_gain(spark, sf_small, monkeypatch, share_bytes):
+    monkeypatch.setattr(cm, "SHARE_BYTES", share_bytes)  # with few, the table of contexts is cut into many shares
     texts = [*ODD_TEXTS, *(r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect())]
     docs = documents(spark, texts).selectExpr("*", "1 AS word", "2 AS row")
     held_out = {r.doc_id for r in docs.where(remainder("doc_id", 7) == 2).select("doc_id").collect()}
@@ -38,22 +38,48 @@ def test_baseline_and_held_out_gain(spark, sf_small, monkeypatch, common):
     assert len(new) > 15 and np.median([r.bits_per_byte for r in new]) < 3
 
 
+def opened(words: list[bytes], times: list[int]) -> tuple:
+    """A chunk with a text for each word, and the votes for it by its own counts."""
+    lengths = np.array([len(w) + 1 for w in words])
+    chunk = cm.Chunk(b"".join(w + b" " for w in words), lengths, np.array(times))
+    found = [cm.distinct(c) for c in chunk.contexts()]
+    return chunk, [cm.votes_of(k, np.bincount(at, chunk.byte_times, len(k))) for k, at in found], [at for _, at in found]
+
+
+def costs(mixer: cm.Mixer, seen: dict[bytes, int], words: list[bytes]) -> list[float]:
+    chunk, tables, places = opened([*seen, *words], [*seen.values(), *[0] * len(words)])
+    return mixer.bits(chunk, tables, places)[chunk.word_of][len(seen):].tolist()
+
+
 def test_a_word_costs_the_same_beside_any_other():
-    seen = np.zeros((cm.PREDICTORS, cm.SLOTS, 2))
-    cm.count_bits([b"ab", b"abc", b""], np.array([5, 2, 9]), seen)
-    model = cm.MixingModel.learn(seen, [b"ab", b"abc", b""] * 200, np.ones(600))
-    alone = [model.bits([w])[0] for w in (b"ab", b"zz", b"", b"ab\xff")]
-    assert np.allclose(model.bits([b"ab", b"zz", b"", b"ab\xff"]), alone)
+    seen = {b"ab": 5, b"abc": 2, b"": 9}
+    mixer = cm.Mixer.new()
+    mixer.learn(*opened(list(seen), list(seen.values())))
+    words = [b"ab", b"zz", b"", b"ab\xff"]
+    alone = [costs(mixer, seen, [w])[0] for w in words]
+    assert np.allclose(costs(mixer, seen, words), alone)
     assert max(alone[0], alone[2]) < alone[1]
 
 
 def test_probabilities_of_different_words_stay_below_one():
-    seen = np.zeros((cm.PREDICTORS, cm.SLOTS, 2))
-    cm.count_bits([b"a", b"b", b"\x80"], np.array([3, 1, 1]), seen)
-    model = cm.MixingModel.learn(seen, [b"a", b"b"], np.ones(2))
+    seen = {b"a": 3, b"b": 1, b"\x80": 1}
+    mixer = cm.Mixer.new()
+    mixer.learn(*opened(list(seen), list(seen.values())))
     one_letter = [bytes([i]) for i in range(256) if i != 32]
-    longer = sum(2.0 ** -b for b in model.bits([a + b for a in one_letter for b in one_letter]))
-    assert 0 < sum(2.0 ** -b for b in model.bits([b"", *one_letter])) + longer < 1
+    longer = sum(2.0 ** -b for b in costs(mixer, seen, [a + b for a in one_letter for b in one_letter]))
+    assert 0 < sum(2.0 ** -b for b in costs(mixer, seen, [b"", *one_letter])) + longer < 1
+
+
+def test_many_contexts_keep_their_own_counts():
+    words = [b"%x" % (i * 2654435761 % (1 << 32)) for i in range(300_000)]
+    chunk, tables, places = opened(words, [1] * len(words))
+    assert len(tables[cm.WORD]) > 1 << 20
+    seen = Counter(w[:6] for w in words)
+    for w in [w for w in words if len(w) > 6][:50]:
+        at = chunk.word_starts[chunk.word_of[words.index(w)]] + 5
+        last = tables[cm.WORD][places[cm.WORD][at]][7]  # for the last bit of the sixth letter
+        want = math.log((seen[w[:6]] + cm.UNSEEN) / (seen[w[:5] + bytes([w[5] ^ 1])] + cm.UNSEEN))
+        assert abs(last * cm.VOTE_STEP - want) < 0.06
 
 
 def test_no_rows_and_nothing_to_learn_from(spark):

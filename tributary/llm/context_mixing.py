@@ -1,20 +1,24 @@
 """Scoring texts with a language model that mixes the votes of several bit predictors.
 
 A text is its words, A-Z in lower case, and an end.  Each word is spelled bit
-by bit.  Five predictors vote on every bit, each from what it has seen after
+by bit.  Several predictors vote on every bit, each from what it has seen after
 one context: the last byte, the last two, three or four, or the whole word so
-far.  Contexts are hashed into tables of fixed size, filled from all words of
-the training texts.  A logistic mixer weighs the votes, with a set of weights
-for each number of contexts that were ever seen, learnt online; a last stage
-corrects the mixed probability by how often such bits turned out to be set.
+far.  A logistic mixer weighs the votes, with a set of weights for each number
+of contexts that say anything, learnt online; a last stage corrects the mixed
+probability by how often such bits turned out to be set.
 
-Spelling starts anew with each word, so that a word costs the same wherever it
-stands and each distinct word is scored once.
+Spelling starts anew with each word, so that each distinct word is spelled
+once a chunk.
 
-Beside the model stands a plain baseline, the add-one unigram score.  Its
-counts don't fit into any one task.  The common words, a table of bounded
-size, are sent to all; the others, which are too rare to be hot keys, are
-joined with their counts.
+The counts of contexts grow with the training texts and fit into no one task.
+Texts are packed into chunks.  Each chunk sends its distinct contexts, with how
+often training texts have them, to the shares of a table that is cut by the
+contexts' hashes; each share adds up what all chunks sent and answers every
+chunk with the votes it needs.  The number of shares follows the size of the
+texts.  Contexts are told apart by 56 bits of hash.
+
+Beside the model stands a plain baseline, the add-one unigram score.  A word's
+count is that of a space after the whole word.
 
 Null texts count as empty: an end alone.  Without training texts every bit is
 a coin toss.  Rows with repeated or missing ids are scored each for itself.
@@ -23,237 +27,333 @@ a coin toss.  Rows with repeated or missing ids are scored each for itself.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.batches import map_texts
-from tributary.llm.components import stored
+from tributary.llm.batches import pieces
 from tributary.llm.language import remainder
 from tributary.session import scratch_dir
 from tributary.sources.tables import read_table
 
-#: The end of a text, as a token; no word is empty.
-END = b""
+#: Predictors by the last one to four bytes come first, then the one by the word so far.
+ORDERS = 4
+WORD = ORDERS
 PREDICTORS = 5
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
-#: Slots summed at a time when the tables of all tasks are added up.
-PART = 1 << 14
-#: A word is common if it is more than this part of all tokens, so there are at most so many common words.
-COMMON_WORDS = 400_000
-#: Words that one task counts bits for.
-WORDS_PER_TASK = 500_000
-#: Added to both counts of a slot, so that nothing is impossible.
+#: Bytes of text for each share of a predictor's table.
+SHARE_BYTES = 8_000_000
+#: Added to both counts of a context, so that nothing is impossible.
 UNSEEN = 0.4
+#: Votes are sent in steps of this size.
+VOTE_STEP = np.float32(0.1)
 STEPS, REACH = 24, 12.0
+#: Bytes that are mixed at once.
+BLOCK = 1 << 14
+SPACE = 32
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), END]
-
-
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """All bytes of the words, each word closed by a space; where words start; and the hash of each context of each byte."""
-    flat = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(lengths) - lengths
-    first = np.repeat(starts, lengths)
-    place = np.arange(len(flat)) - first
-    contexts, recent = [], np.zeros(len(flat), np.uint64)
-    for order in range(1, PREDICTORS):
-        back = np.zeros(len(flat), np.uint64)
-        back[order:] = flat[:-order]
-        recent = recent | np.where(place >= order, back + np.uint64(1), np.uint64(0)) << np.uint64(9 * order)
-        contexts.append(recent * np.uint64(MULTIPLIER))
-    # the word so far is a sum of bytes times powers; dividing by the first power makes it the same at any place
-    powers = np.full(len(flat) + 1, MULTIPLIER, np.uint64)
-    powers[0] = 1
-    inverses = np.full(len(flat) + 1, INVERSE, np.uint64)
-    inverses[0] = 1
-    powers, inverses = np.multiply.accumulate(powers), np.multiply.accumulate(inverses)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * powers[:-1], dtype=np.uint64)))
-    contexts.append((sums[:-1] - sums[first]) * inverses[first] * np.uint64(MULTIPLIER) + place.astype(np.uint64))
-    return flat, starts, contexts
-
-
-def bit_slots(flat: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each of a byte's bits, highest first: the bit, and per predictor the slot of its context with the bits before."""
-    for k in range(8):
-        before = (flat >> (8 - k) if k else np.zeros_like(flat)).astype(np.uint64) | np.uint64(1 << k)
-        mixed = before * np.uint64(0xD6E8FEB86659FD93)
-        yield (flat >> (7 - k) & 1), [((c ^ mixed) * np.uint64(MULTIPLIER) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts]
-
-
-def count_bits(words: list[bytes], times: np.ndarray, table: np.ndarray) -> None:
-    """Add words that occur so many times to a table of bits seen, by predictor, slot and bit."""
-    flat, starts, contexts = spelled(words)
-    weight = np.repeat(times.astype(float), np.diff(np.append(starts, len(flat))))
-    for bit, slots in bit_slots(flat, contexts):
-        for predictor, slot in enumerate(slots):
-            table[predictor] += np.bincount(slot * 2 + bit, weight, 2 * SLOTS).reshape(SLOTS, 2)
-
-
-def bit_table(counts: DataFrame) -> np.ndarray:
-    """Bits seen in all counted words.
-
-    Each task fills a table for its share of the words; tables are cut into
-    parts and each part is summed by itself.  The result has the same size for any corpus.
+def spelled(text: str | None) -> bytes:
+    """The words of a text and its end, which is an empty word, each closed by a space."""
+    words = (text or "").encode().lower().split()
+    return b" ".join([*words, b"", b""]) if words else b" "
+
+
+@lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse."""
+    both = np.full((2, size), [[MULTIPLIER], [INVERSE]], np.uint64)
+    both[:, 0] = 1
+    return tuple(np.multiply.accumulate(both, axis=1))
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ranked[new], places
+
+
+class Chunk:
+    """Texts spelled one after another: their tokens, and the bytes of every distinct word."""
+
+    def __init__(self, texts: bytes, lengths: np.ndarray, trained: np.ndarray) -> None:
+        """Takes the spelled texts, the length of each, and how often each counts for training."""
+        self.lengths = lengths
+        flat = self.flat = np.frombuffer(texts, np.uint8)
+        size = 1 << len(flat).bit_length()
+        self._inverses = powers(size)[1]
+        self._sums = np.zeros(len(flat) + 1, np.uint64)
+        np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * powers(size)[0][:len(flat)], out=self._sums[1:])
+        ends = np.flatnonzero(flat == SPACE) + 1
+        starts = np.concatenate((np.zeros(1, np.int64), ends[:-1]))
+        #: The number of tokens of each text.
+        self.tokens = np.diff(np.searchsorted(starts, np.cumsum(lengths)), prepend=0)
+        keys, self.word_of = distinct(self._hash(starts, ends))
+        some = np.empty(len(keys), np.int64)  # a token for each word
+        some[self.word_of] = np.arange(len(starts))
+        self.times = np.bincount(self.word_of, np.repeat(trained, self.tokens), len(keys))
+        sizes = (ends - starts)[some]
+        self.word_starts = np.cumsum(sizes) - sizes
+        self.first = np.repeat(starts[some], sizes)
+        self.at = np.arange(len(self.first)) - np.repeat(self.word_starts, sizes) + self.first
+        self.bytes = flat[self.at]
+        self.byte_times = np.repeat(self.times, sizes)
+
+    def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A sum of bytes times powers; dividing by the first power makes it the same at any place."""
+        return (self._sums[end] - self._sums[start]) * self._inverses[start]
+
+    def contexts(self) -> Iterator[np.ndarray]:
+        """Per predictor, for each byte of the words: the hash of its context, then the byte itself in the last 8 bits."""
+        recent = np.zeros(len(self.at), np.uint64)
+        for predictor in range(PREDICTORS):
+            if predictor < ORDERS:
+                back = self.at - predictor - 1
+                byte = np.where(back >= self.first, self.flat[np.maximum(back, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
+                recent = recent | byte << np.uint64(9 * predictor)
+                context = recent
+            else:
+                context = self._hash(self.first, self.at)
+            mixed = (context ^ context >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            yield mixed & ~np.uint64(255) | self.bytes
+
+
+def votes_of(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For distinct keys in order and how often each was seen: votes for the bits of its byte, as they were, highest first.
+
+    The second half of each row has the votes without one sight of the key itself.
     """
-    tasks = max(1, math.ceil(counts.count() / WORDS_PER_TASK))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((PREDICTORS, SLOTS, 2))
-        some = False
-        for batch in batches:
-            words, times = batch.column("word").to_pylist(), batch.column("times").to_numpy()
-            for i in range(0, len(words), 50_000):
-                some = True
-                count_bits(words[i:i + 50_000], times[i:i + 50_000], table)
-        if some:
-            parts = table.astype(np.float32).reshape(-1, 2 * PART)
-            for i, part in enumerate(parts):
-                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "seen": [part.tobytes()]})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, total = None, None
-        row = lambda: pa.RecordBatch.from_pydict({"part": pa.array([at], pa.int32()), "seen": [total.astype(np.float32).tobytes()]})
-        for batch in batches:
-            for part, seen in zip(batch.column("part").to_pylist(), batch.column("seen").to_pylist(), strict=True):
-                if part != at:
-                    if at is not None:
-                        yield row()
-                    at, total = part, np.zeros(2 * PART)
-                total += np.frombuffer(seen, np.float32)
-        if at is not None:
-            yield row()
-
-    schema = "part int, seen binary"
-    filled = counts.select("word", "times").coalesce(tasks).mapInArrow(fill, schema)
-    rows = filled.repartition("part").sortWithinPartitions("part").mapInArrow(add_up, schema).collect()  # of fixed size
-    table = np.zeros((PREDICTORS * SLOTS // PART, 2 * PART), np.float32)
-    for r in rows:
-        table[r.part] = np.frombuffer(r.seen, np.float32)
-    return table.reshape(PREDICTORS, SLOTS, 2)
+    whole = np.concatenate((np.zeros(1), np.cumsum(times)))
+    seen = []
+    for k in range(9):
+        part = keys >> np.uint64(8 - k)
+        edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+        seen.append(np.repeat(np.diff(whole[edges]), np.diff(edges)))
+    votes = np.empty((len(keys), 16), np.int8)
+    for k in range(8):
+        against = np.log(seen[k] - seen[k + 1] + UNSEEN)
+        for left_out in (0, 1):
+            vote = np.log(np.maximum(seen[k + 1] - left_out, 0) + UNSEEN) - against
+            votes[:, 8 * left_out + k] = np.clip(np.rint(vote / VOTE_STEP), -127, 127)
+    return votes
 
 
 @dataclass
-class MixingModel:
-    """``votes`` by predictor and slot, mixing ``weights`` by gate, and the ``correction`` by gate and step of the mixed vote."""
+class Mixer:
+    """Mixing ``weights`` by gate, and how often bits were set (``hits``) of those seen (``tries``), by gate and step of the mixed vote."""
 
-    votes: np.ndarray
     weights: np.ndarray
-    correction: np.ndarray
+    hits: np.ndarray
+    tries: np.ndarray
 
     @classmethod
-    def learn(cls, seen: np.ndarray, words: list[bytes], times: np.ndarray, rate: float = 0.02) -> MixingModel:
-        """Learn to mix from some training words, a few at a time, each time with what was learnt before.
+    def new(cls) -> Mixer:
+        return cls(np.full((PREDICTORS + 1, PREDICTORS), 0.3), *np.zeros((2, PREDICTORS + 1, STEPS + 1)))
 
-        What a word itself added to the tables is left out when it is predicted, once.
-        """
-        model = cls(np.log((seen[..., 1] + UNSEEN) / (seen[..., 0] + UNSEEN)).astype(np.float32),
-                    np.full((PREDICTORS + 1, PREDICTORS), 0.3), np.zeros((PREDICTORS + 1, STEPS + 1)))
-        hits, tries = np.zeros((PREDICTORS + 1, STEPS + 1)), np.zeros((PREDICTORS + 1, STEPS + 1))
-        for i in range(0, len(words), 64):
-            flat, starts, contexts = spelled(words[i:i + 64])
-            weight = np.repeat(np.sqrt(times[i:i + 64]), np.diff(np.append(starts, len(flat))))
-            weight /= weight.mean()
-            for bit, slots in bit_slots(flat, contexts):
-                own = [seen[p, s].astype(float) for p, s in enumerate(slots)]
-                for o in own:
-                    o[np.arange(len(bit)), bit] = np.maximum(o[np.arange(len(bit)), bit] - 1, 0)
-                votes = np.stack([np.log((o[:, 1] + UNSEEN) / (o[:, 0] + UNSEEN)) for o in own])
-                gate = (votes != 0).sum(0)
-                mixed = (model.weights[gate].T * votes).sum(0)
-                error = (bit - 1 / (1 + np.exp(-mixed))) * weight
-                steps = np.zeros_like(model.weights)
-                np.add.at(steps, gate, (error * votes).T)
-                model.weights += rate / (1 + i / 4096) * steps / np.sqrt(np.bincount(gate, minlength=PREDICTORS + 1) + 1)[:, None]
-                if 2 * i >= len(words):  # by now the weights have settled
-                    step = model._step(mixed)
-                    np.add.at(hits, (gate, step), bit * weight)
-                    np.add.at(tries, (gate, step), weight)
+    @cached_property
+    def correction(self) -> np.ndarray:
         middle = 1 / (1 + np.exp(-(np.arange(STEPS + 1) - STEPS / 2) * 2 * REACH / STEPS))
-        true = (hits + 20 * middle) / (tries + 20)
-        model.correction = np.log(true / (1 - true)) - np.log(middle / (1 - middle))
-        return model
+        true = (self.hits + 20 * middle) / (self.tries + 20)
+        return (np.log(true / (1 - true)) - np.log(middle / (1 - middle))).astype(np.float32)
 
     @staticmethod
     def _step(mixed: np.ndarray) -> np.ndarray:
         return np.rint((np.clip(mixed, -REACH, REACH) + REACH) * STEPS / (2 * REACH)).astype(np.int64)
 
-    def bits(self, words: list[bytes]) -> np.ndarray:
+    def _mixed(self, votes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        gate = sum((v != 0).astype(np.int64) for v in votes)
+        return gate, sum(w[gate] * v for w, v in zip(self.weights.T.astype(np.float32), votes, strict=True))
+
+    def learn(self, chunk: Chunk, tables: list[np.ndarray], places: list[np.ndarray], rate: float = 0.4) -> None:
+        """Learn from all words of training texts, some at a time, each time with what was learnt before.
+
+        What a word itself added to the counts is left out when it is predicted, once.
+        """
+        trained = np.flatnonzero(chunk.byte_times)
+        blocks = math.ceil(len(trained) / BLOCK)
+        for i in range(blocks):
+            some = trained[i::blocks]
+            weight = np.sqrt(chunk.byte_times[some]).astype(np.float32)
+            rows = [t[at[some], 8:] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
+            for k in range(8):
+                votes = [r[:, k] for r in rows]
+                gate, mixed = self._mixed(votes)
+                error = weight / (1 + np.exp(mixed))
+                total = np.bincount(gate, weight, PREDICTORS + 1) + weight.mean() * 100
+                for p, v in enumerate(votes):
+                    self.weights[:, p] += rate / (1 + i / 50) * np.bincount(gate, error * v, PREDICTORS + 1) / total
+                if 2 * i + 1 >= blocks:  # by now the weights have settled
+                    bit = chunk.bytes[some] >> (7 - k) & 1
+                    cell = gate * (STEPS + 1) + self._step(np.where(bit, mixed, -mixed))
+                    self.hits += np.bincount(cell, weight * bit, self.hits.size).reshape(self.hits.shape)
+                    self.tries += np.bincount(cell, weight, self.tries.size).reshape(self.tries.shape)
+
+    def bits(self, chunk: Chunk, tables: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
         """What each word costs, in bits."""
-        flat, starts, contexts = spelled(words)
-        unlikely = np.ones(len(flat))  # one over the probability of each byte
-        for bit, slots in bit_slots(flat, contexts):
-            votes = [self.votes[p][s] for p, s in enumerate(slots)]
-            gate = sum((v != 0).astype(np.int64) for v in votes)
-            mixed = sum(self.weights[:, p][gate] * v for p, v in enumerate(votes))
-            mixed += self.correction[gate, self._step(mixed)]
-            unlikely *= 1 + np.exp(np.where(bit, -mixed, mixed))
-        return np.add.reduceat(np.log2(unlikely), starts)
+        unlikely = np.ones(len(chunk.at))  # one over the probability of each byte
+        for i in range(0, len(unlikely), BLOCK):
+            part = slice(i, i + BLOCK)
+            rows = [t[at[part], :8] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
+            for k in range(8):
+                gate, mixed = self._mixed([r[:, k] for r in rows])
+                sign = np.where(chunk.bytes[part] >> (7 - k) & 1, np.float32(1), np.float32(-1))
+                mixed += sign * self.correction[gate, self._step(sign * mixed)]
+                unlikely[part] *= 1 + np.exp(-mixed)
+        return np.add.reduceat(np.log2(unlikely), chunk.word_starts)
 
 
-@dataclass
-class Scorer:
-    """Scores texts word by word; keeps the scores of distinct words, up to a limit."""
+#: Rows are large, so tasks write them in small groups, and hashes have no use for a dictionary.
+WRITTEN = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
+CHUNKS = "chunk long, texts binary, lengths array<long>, trained array<long>, scored array<boolean>"
+SENT = "share int, keys binary, times binary"
+ANSWERS = "chunk long, share int, votes binary, counts binary, n_tokens long, n_words long"
 
-    model: MixingModel
-    common: dict[bytes, int]
-    limit: int = 600_000
 
-    @cached_property
-    def known(self) -> list:
-        """The row of each word, and rows of bits, logarithm of the count, and whether the word is common."""
-        return [{}, np.zeros((1024, 3))]
-
-    def score(self, texts: list[str | None]) -> Iterator[tuple]:
-        """Per text: tokens, bytes, bits, summed log counts of common words, how many these are, and the other words."""
-        if len(self.known[0]) > self.limit:
-            del self.known
-        rows = self.known[0]
-        cut = [tokens(t) for t in texts]
-        new = list(set().union(*cut).difference(rows))
-        start = len(rows)
-        rows |= {w: i for i, w in enumerate(new, start)}
-        if len(rows) > len(self.known[1]):
-            self.known[1] = np.concatenate((self.known[1], np.zeros((len(rows), 3))))
-        table = self.known[1]
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
-            counts = np.array([self.common.get(w, 0) for w in some])
-            table[start + i:start + i + len(some)] = np.column_stack((self.model.bits(some), np.log10(counts + 1), counts > 0))
-        for words in cut:
-            found = table[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))]
-            bits, logs, common = found.sum(0).tolist()
-            others = [words[i] for i in np.flatnonzero(found[:, 2] == 0).tolist()] if common < len(words) else []
-            yield len(words), sum(map(len, words)) + len(words), bits, logs, int(common), others
-
-
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``word`` (binary) and ``times`` over all texts; tasks sum up most repetitions before anything is exchanged."""
+def packed(docs: DataFrame, shares: int) -> DataFrame:
+    """Rows of two kinds: each chunk with its texts, and what it sends to each share of the table."""
+    id_type = docs.schema["id"].dataType.simpleString()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        rows = lambda: pa.RecordBatch.from_pydict({"word": pa.array(list(held), pa.binary()), "times": pa.array(list(held.values()), pa.int64())})
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for text in batch.column(0):
-                held.update(tokens(text.as_py()))
-                if len(held) > 500_000:
-                    yield rows()
-                    held.clear()
-        if held:
-            yield rows()
-
-    return docs.select(text_col).mapInArrow(run, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
+            texts = batch.column("text").to_pylist()
+            for part in pieces(texts):
+                rows = batch.slice(part.start, part.stop - part.start)
+                cut = [spelled(t) for t in texts[part]]
+                lengths, trained = np.array([len(c) for c in cut]), rows.column("trained").to_numpy(zero_copy_only=False).astype(np.int64)
+                chunk = Chunk(b"".join(cut), lengths, trained)
+                one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(cut)], pa.int32()), column)
+                yield row(chunk=pa.array([number]), texts=pa.array([b"".join(cut)]), lengths=one(pa.array(lengths)), trained=one(pa.array(trained)),
+                          scored=one(rows.column("scored")), ids=one(rows.column("id")))
+                for predictor, contexts in enumerate(chunk.contexts()):
+                    keys, places = distinct(contexts)
+                    times = np.bincount(places, chunk.byte_times, len(keys)).astype(np.int64)
+                    for share, at in enumerate(slices(keys, shares)):
+                        if at.stop > at.start:
+                            yield row(chunk=pa.array([number]), share=pa.array([predictor * shares + share], pa.int32()),
+                                      keys=pa.array([keys[at].tobytes()]), times=pa.array([times[at].astype(np.uint32).tobytes()]))
+                number += 1
+
+    schema = f"{CHUNKS}, ids array<{id_type}>, {SENT}"
+    types = docs.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def row(**columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(1, f.type) for f in types], schema=types)
+
+    return docs.mapInArrow(run, schema)
+
+
+def slices(keys: np.ndarray, shares: int) -> Iterator[slice]:
+    """Where the keys of each share are among keys in order."""
+    edges = [0, *np.searchsorted(keys, np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)).tolist(), len(keys)]
+    return map(slice, edges, edges[1:])
+
+
+def answered(sent: DataFrame, shares: int) -> DataFrame:
+    """Per chunk and share, the votes for the keys that the chunk sent, in their order, and counts of whole words.
+
+    One row of each share also has how many tokens and distinct words it counted in training texts.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        blobs = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
+        keys, places = distinct(np.concatenate(blobs))
+        times = np.bincount(places, np.concatenate([np.frombuffer(t.as_py(), np.uint32) for t in table["times"]]), len(keys))
+        votes, share = votes_of(keys, times), table["share"][0].as_py()
+        whole = (keys & np.uint64(255) == SPACE) & (share // shares == WORD)
+        edges = np.cumsum([0, *map(len, blobs)])
+        mine = [places[a:b] for a, b in zip(edges, edges[1:])]
+        only_first = lambda n: pa.array([int(n), *[0] * (len(blobs) - 1)], pa.int64())
+        return pa.table({
+            "chunk": table["chunk"], "share": table["share"], "votes": pa.array([votes[m].tobytes() for m in mine], pa.binary()),
+            "counts": pa.array([times[m[whole[m]]].tobytes() for m in mine], pa.binary()),
+            "n_tokens": only_first(times[whole].sum()), "n_words": only_first((times[whole] > 0).sum())})
+
+    return sent.groupBy("share").applyInArrow(run, ANSWERS)
+
+
+def opened(texts: pa.Table, answers: pa.Table) -> tuple[Chunk, list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """A chunk, the votes of each predictor with the place of each byte's votes, and the training count of each word."""
+    lengths, trained = (texts[c][0].values.to_numpy() for c in ("lengths", "trained"))
+    chunk = Chunk(texts["texts"][0].as_py(), lengths, trained)
+    answers = answers.sort_by("share")  # shares are in the order of predictors, then keys
+    votes = np.frombuffer(b"".join(answers["votes"].to_pylist()), np.int8).reshape(-1, 16)
+    counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), float)
+    tables, places, at = [], [], 0
+    for predictor, contexts in enumerate(chunk.contexts()):
+        keys, place = distinct(contexts)
+        tables.append(votes[at:at + len(keys)])
+        places.append(place)
+        at += len(keys)
+        if predictor == WORD:
+            of_key = np.zeros(len(keys))
+            of_key[keys & np.uint64(255) == SPACE] = counts
+            known = of_key[place[np.append(chunk.word_starts[1:], len(place)) - 1]]
+    return chunk, tables, places, known
+
+
+def learnt(chunks: DataFrame, answers: DataFrame) -> Mixer:
+    """Every chunk learns by itself; weights are averaged by how much each gate has seen."""
+    def run(texts: pa.Table, votes: pa.Table) -> pa.Table:
+        chunk, tables, places, _ = opened(texts, votes)
+        mixer = Mixer.new()
+        mixer.learn(chunk, tables, places)
+        seen = mixer.tries.sum(1)
+        values = np.concatenate([(mixer.weights * seen[:, None]).ravel(), mixer.hits.ravel(), mixer.tries.ravel()])
+        return pa.table({"cell": np.arange(len(values), dtype=np.int32), "value": values})
+
+    cells = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, "cell int, value double")
+    mixer = Mixer.new()
+    values = np.zeros(mixer.weights.size + 2 * mixer.hits.size)
+    for r in cells.groupBy("cell").agg(F.sum("value").alias("value")).collect():  # of fixed size
+        values[r.cell] = r.value
+    weights, hits, tries = np.split(values, [mixer.weights.size, mixer.weights.size + mixer.hits.size])
+    mixer.hits, mixer.tries = hits.reshape(mixer.hits.shape), tries.reshape(mixer.tries.shape)
+    seen = mixer.tries.sum(1)
+    mixer.weights[seen > 0] = weights.reshape(mixer.weights.shape)[seen > 0] / seen[seen > 0, None]
+    return mixer
+
+
+def score_marked(docs: DataFrame, trained: Column, scored: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score the documents that ``scored`` marks by a model of those that ``trained`` marks; see ``score_texts``."""
+    folder = scratch_dir(docs.sparkSession, "context-mixing")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"), scored.alias("scored"))
+    shares = math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARE_BYTES)
+    packed(docs, shares).write.options(**WRITTEN).parquet(f"{folder}/chunks")
+    rows = docs.sparkSession.read.parquet(f"{folder}/chunks")
+    chunks = rows.where("share IS NULL").select("chunk", "texts", "lengths", "trained", "scored", "ids")
+    answered(rows.where("share IS NOT NULL").select("chunk", "share", "keys", "times"), shares).write.options(**WRITTEN).parquet(f"{folder}/answers")
+    answers = docs.sparkSession.read.parquet(f"{folder}/answers")
+    n, v = answers.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    answers = answers.select("chunk", "share", "votes", "counts")
+    mixer = learnt(chunks, answers)
+
+    def run(texts: pa.Table, votes: pa.Table) -> pa.Table:
+        chunk, tables, places, known = opened(texts, votes)
+        of_word = np.column_stack((mixer.bits(chunk, tables, places), np.log10(known + 1), known > 0))
+        sums = np.add.reduceat(of_word[chunk.word_of], np.cumsum(chunk.tokens) - chunk.tokens)
+        bits, logs, n_known = sums.T
+        out = pa.table({
+            id_col: texts["ids"].combine_chunks().flatten(), "n_tokens": chunk.tokens, "n_known": n_known.astype(np.int64),
+            "train_tokens": np.full(len(bits), n), "base_score": logs - chunk.tokens * math.log10(n + v + 1),
+            "score": -bits * math.log10(2), "bits_per_byte": bits / chunk.lengths})
+        return out.filter(texts["scored"].combine_chunks().flatten())
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        run, f"`{id_col}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -262,38 +362,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     Gives the id, ``n_tokens``, ``n_known`` (tokens that training texts have),
     ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities, and ``bits_per_byte``.
     """
-    spark = docs.sparkSession
-    folder = scratch_dir(spark, "context-mixing")
-    counts = stored(word_counts(training, text_col), f"{folder}/counts")
-    n, v = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("times") * COMMON_WORDS > n).collect()  # bounded, as is the sample below
-    common.sort(key=lambda r: (-r.times, r.word))
-    rare = counts.where(F.pmod(F.xxhash64("word"), F.lit(max(v, 1))) < 20_000).collect()
-    sample = sorted({*common[:20_000], *rare}, key=lambda r: hash_of(r.word))
-    model = MixingModel.learn(bit_table(counts), [bytes(r.word) for r in sample], np.array([r.times for r in sample], float))
-    scorer = spark.sparkContext.broadcast(Scorer(model, {bytes(r.word): r.times for r in common}))
-
-    fields = [("n_tokens", "long", pa.int64()), ("n_bytes", "long", pa.int64()), ("bits", "double", pa.float64()),
-              ("logs", "double", pa.float64()), ("n_common", "long", pa.int64()), ("others", "array<binary>", pa.list_(pa.binary()))]
-    scored = map_texts(docs, id_col, text_col, lambda: scorer.value.score, fields)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
-    others = scored.select("row", F.explode("others").alias("word"))
-    found = others.join(counts, "word").groupBy("row").agg(F.sum(F.log10(F.col("times") + 1)).alias("other_logs"), F.count("*").alias("n_other"))
-    whole = scored.drop("others").join(found, "row", "left").fillna({"other_logs": 0.0, "n_other": 0})
-    return whole.select(
-        id_col, "n_tokens", (F.col("n_common") + F.col("n_other")).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.col("other_logs") - F.col("n_tokens") * math.log10(n + v + 1)).alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"), (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"))
-
-
-def hash_of(word: bytes) -> int:
-    """An order without order, the same in every run."""
-    return int.from_bytes(word, "little") * MULTIPLIER % ((1 << 61) - 1)
+    both = docs.select(id_col, text_col, F.lit(False).alias("trained")).union(training.select(id_col, text_col, F.lit(True)))
+    return score_marked(both, F.col("trained"), ~F.col("trained"), id_col, text_col)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Model and baseline scores of every document; a seventh of them has no part in training."""
     docs = read_table(spark, root, "documents")
     held_out = remainder("doc_id", 7) == 2
-    scores = score_texts(docs, docs.where(~held_out))
+    scores = score_marked(docs, ~held_out, F.lit(True))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
