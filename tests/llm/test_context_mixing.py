@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents
 from tributary.llm import context_mixing as cm
@@ -82,6 +84,17 @@ def test_many_contexts_keep_their_own_counts():
         assert abs(last * cm.VOTE_STEP - want) < 0.06
 
 
+def test_shuffled_words_score_worse(spark, sf_small):
+    texts = [r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect() if len((r.text or "").split()) > 50]
+    rng = random.Random(3)
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts]
+    docs = documents(spark, texts + mixed)
+    new = docs.where(F.col("doc_id") % len(texts) % 5 == 0)
+    score = {r.doc_id: r.score for r in cm.score_texts(new, docs.where(F.col("doc_id") < len(texts)).where("doc_id % 5 > 0")).collect()}
+    pairs = [(score[i], score[i + len(texts)]) for i in range(0, len(texts), 5)]
+    assert len(pairs) > 10 and sum(a > b for a, b in pairs) > 0.8 * len(pairs)
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", None])
     rows = cm.score_texts(docs, docs.where("false")).orderBy("doc_id").collect()

@@ -8,7 +8,11 @@ of contexts that say anything, learnt online; a last stage corrects the mixed
 probability by how often such bits turned out to be set.
 
 Spelling starts anew with each word, so that each distinct word is spelled
-once a chunk.
+once a chunk.  What stands before a word counts as well: its probability is a
+mixture of its spelling's, its share of all words, its shares of the words
+after the same last letters and after the same word, and its share of the text
+so far.  How much each of these weighs depends on how often the previous word
+was seen and on how long the text is by then.
 
 The counts of contexts grow with the training texts and fit into no one task.
 Texts are packed into chunks.  Each chunk sends its distinct contexts, with how
@@ -30,6 +34,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +51,13 @@ from tributary.sources.tables import read_table
 ORDERS = 4
 WORD = ORDERS
 PREDICTORS = 5
+#: After the predictors' shares come those of plain counts: of pairs of words, words after last letters, and last letters.
+COUNTED = PREDICTORS
+LAST_LETTERS = 3
+#: A word's probabilities that are mixed: by spelling, by itself, after last letters, after the previous word, and in this text.
+SOURCES = 5
+#: Classes of counts of the previous word, and of places in a text, that have their own mixture.
+CLASSES = 8
 #: Bytes of text for each share of a predictor's table.
 SHARE_BYTES = 8_000_000
 #: Added to both counts of a context, so that nothing is impossible.
@@ -85,6 +97,16 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranked[new], places
 
 
+def hashed(context: np.ndarray) -> np.ndarray:
+    mixed = (context ^ context >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def class_of(count: np.ndarray) -> np.ndarray:
+    """0 for 0, then one class for every fourfold."""
+    return np.minimum((np.log2(np.maximum(count, 0.5)) / 2 + 1).astype(np.int64), CLASSES - 1)
+
+
 class Chunk:
     """Texts spelled one after another: their tokens, and the bytes of every distinct word."""
 
@@ -100,10 +122,12 @@ class Chunk:
         starts = np.concatenate((np.zeros(1, np.int64), ends[:-1]))
         #: The number of tokens of each text.
         self.tokens = np.diff(np.searchsorted(starts, np.cumsum(lengths)), prepend=0)
-        keys, self.word_of = distinct(self._hash(starts, ends))
+        self._starts, self._ends, self._words = starts, ends, self._hash(starts, ends)
+        self.token_times = np.repeat(trained, self.tokens)
+        keys, self.word_of = distinct(self._words)
         some = np.empty(len(keys), np.int64)  # a token for each word
         some[self.word_of] = np.arange(len(starts))
-        self.times = np.bincount(self.word_of, np.repeat(trained, self.tokens), len(keys))
+        self.times = np.bincount(self.word_of, self.token_times, len(keys))
         sizes = (ends - starts)[some]
         self.word_starts = np.cumsum(sizes) - sizes
         self.first = np.repeat(starts[some], sizes)
@@ -126,9 +150,31 @@ class Chunk:
                 context = recent
             else:
                 context = self._hash(self.first, self.at)
-            mixed = (context ^ context >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-            yield mixed & ~np.uint64(255) | self.bytes
+            yield hashed(context) & ~np.uint64(255) | self.bytes
+
+    def neighbours(self) -> np.ndarray:
+        """Hashes of three things for each token: the previous word with it, the previous word's last letters with it, and these letters.
+
+        The end of a text stands before the next one, and the last one's before the first.
+        """
+        last = np.zeros(len(self._ends), np.uint64)
+        for i in range(LAST_LETTERS):
+            at = self._ends - 2 - i
+            last = last << np.uint64(9) | np.where(at >= self._starts, self.flat[np.maximum(at, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
+        word, before, last = hashed(self._words), hashed(np.roll(self._words, 1) + np.uint64(1)), hashed(np.roll(last, 1) + np.uint64(2))
+        return np.concatenate((hashed(before * np.uint64(3) + word), hashed(last * np.uint64(5) + word), last))
+
+    def repeated(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token's word stands earlier in its text, and how many tokens do."""
+        text = np.repeat(np.arange(len(self.tokens)), self.tokens)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(self.tokens) - self.tokens, self.tokens)
+        group = text * len(self.times) + self.word_of
+        order = np.argsort(group, kind="stable")
+        ranked = group[order]
+        new = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+        earlier = np.empty(len(text), np.int64)
+        earlier[order] = np.arange(len(text)) - np.repeat(new, np.diff(np.append(new, len(text))))
+        return earlier, place
 
 
 def votes_of(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -153,15 +199,19 @@ def votes_of(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """Mixing ``weights`` by gate, and how often bits were set (``hits``) of those seen (``tries``), by gate and step of the mixed vote."""
+    """Mixing ``weights`` by gate, and how often bits were set (``hits``) of those seen (``tries``), by gate and step of the mixed vote.
+
+    ``sources`` has how many words each source of a probability accounts for, by class of previous word and place.
+    """
 
     weights: np.ndarray
     hits: np.ndarray
     tries: np.ndarray
+    sources: np.ndarray
 
     @classmethod
     def new(cls) -> Mixer:
-        return cls(np.full((PREDICTORS + 1, PREDICTORS), 0.3), *np.zeros((2, PREDICTORS + 1, STEPS + 1)))
+        return cls(np.full((PREDICTORS + 1, PREDICTORS), 0.3), *np.zeros((2, PREDICTORS + 1, STEPS + 1)), np.zeros((CLASSES * CLASSES, SOURCES)))
 
     @cached_property
     def correction(self) -> np.ndarray:
@@ -201,12 +251,12 @@ class Mixer:
                     self.hits += np.bincount(cell, weight * bit, self.hits.size).reshape(self.hits.shape)
                     self.tries += np.bincount(cell, weight, self.tries.size).reshape(self.tries.shape)
 
-    def bits(self, chunk: Chunk, tables: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
-        """What each word costs, in bits."""
+    def bits(self, chunk: Chunk, tables: list[np.ndarray], places: list[np.ndarray], left_out: int = 0) -> np.ndarray:
+        """What spelling each word costs, in bits; with ``left_out``, as if each had been seen once less."""
         unlikely = np.ones(len(chunk.at))  # one over the probability of each byte
         for i in range(0, len(unlikely), BLOCK):
             part = slice(i, i + BLOCK)
-            rows = [t[at[part], :8] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
+            rows = [t[at[part], 8 * left_out:8 * left_out + 8] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
             for k in range(8):
                 gate, mixed = self._mixed([r[:, k] for r in rows])
                 sign = np.where(chunk.bytes[part] >> (7 - k) & 1, np.float32(1), np.float32(-1))
@@ -214,6 +264,37 @@ class Mixer:
                 unlikely[part] *= 1 + np.exp(-mixed)
         return np.add.reduceat(np.log2(unlikely), chunk.word_starts)
 
+    def learn_sources(self, spelling: np.ndarray, kinds: np.ndarray, others: np.ndarray, rounds: int = 6) -> None:
+        """Learn how much each source accounts for, by expectation and maximisation."""
+        each = np.column_stack((np.maximum(np.exp2(-spelling), 1e-300), others))
+        for _ in range(rounds):
+            weights = self.source_weights if self.sources.any() else np.full(self.sources.shape, 1 / SOURCES)
+            part = weights[kinds] * each
+            part /= part.sum(1, keepdims=True)
+            self.sources = np.column_stack([np.bincount(kinds, p, len(self.sources)) for p in part.T])
+
+    @property
+    def source_weights(self) -> np.ndarray:
+        """Of each source, by class; spelling, which knows every word, always has some weight."""
+        seen = self.sources + np.eye(SOURCES)[0]
+        return seen / seen.sum(1, keepdims=True)
+
+    def token_bits(self, spelling: np.ndarray, kinds: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """What each token costs where it stands, in bits."""
+        weights = self.source_weights[kinds]
+        with np.errstate(divide="ignore"):
+            return -np.logaddexp2(np.log2(weights[:, 0]) - spelling, np.log2((weights[:, 1:] * others).sum(1)))
+
+
+def other_sources(chunk: Chunk, known: np.ndarray, near: np.ndarray, n: int, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each token, and its probability by every source but spelling; with ``left_out``, as if it had been seen once less."""
+    word = known[chunk.word_of]
+    pair, after_last, last = near.reshape(3, -1)
+    before, (earlier, place) = np.roll(word, 1), chunk.repeated()
+    share = lambda some, whole: np.maximum(some - left_out, 0) / np.maximum(whole - left_out, 1)
+    kinds = class_of(before - left_out) * CLASSES + class_of(place)
+    return kinds, np.column_stack((share(word, n), share(after_last, last), share(pair, before), earlier / np.maximum(place, 1)))
+
 
 #: Rows are large, so tasks write them in small groups, and hashes have no use for a dictionary.
 WRITTEN = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
@@ -238,9 +319,10 @@ def packed(docs: DataFrame, shares: int) -> DataFrame:
                 one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(cut)], pa.int32()), column)
                 yield row(chunk=pa.array([number]), texts=pa.array([b"".join(cut)]), lengths=one(pa.array(lengths)), trained=one(pa.array(trained)),
                           scored=one(rows.column("scored")), ids=one(rows.column("id")))
-                for predictor, contexts in enumerate(chunk.contexts()):
+                asked = chain(((c, chunk.byte_times) for c in chunk.contexts()), [(chunk.neighbours(), np.tile(chunk.token_times, 3))])
+                for predictor, (contexts, seen) in enumerate(asked):
                     keys, places = distinct(contexts)
-                    times = np.bincount(places, chunk.byte_times, len(keys)).astype(np.int64)
+                    times = np.bincount(places, seen, len(keys)).astype(np.int64)
                     for share, at in enumerate(slices(keys, shares)):
                         if at.stop > at.start:
                             yield row(chunk=pa.array([number]), share=pa.array([predictor * shares + share], pa.int32()),
@@ -263,7 +345,7 @@ def slices(keys: np.ndarray, shares: int) -> Iterator[slice]:
 
 
 def answered(sent: DataFrame, shares: int) -> DataFrame:
-    """Per chunk and share, the votes for the keys that the chunk sent, in their order, and counts of whole words.
+    """Per chunk and share, the votes for the keys that the chunk sent, in their order, and counts of whole words and of what stands together.
 
     One row of each share also has how many tokens and distinct words it counted in training texts.
     """
@@ -271,21 +353,23 @@ def answered(sent: DataFrame, shares: int) -> DataFrame:
         blobs = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
         keys, places = distinct(np.concatenate(blobs))
         times = np.bincount(places, np.concatenate([np.frombuffer(t.as_py(), np.uint32) for t in table["times"]]), len(keys))
-        votes, share = votes_of(keys, times), table["share"][0].as_py()
-        whole = (keys & np.uint64(255) == SPACE) & (share // shares == WORD)
+        kind = table["share"][0].as_py() // shares
+        votes = votes_of(keys, times) if kind != COUNTED else np.empty((len(keys), 0), np.int8)
+        whole = (keys & np.uint64(255) == SPACE) & (kind == WORD)
+        counted = whole | (kind == COUNTED)
         edges = np.cumsum([0, *map(len, blobs)])
         mine = [places[a:b] for a, b in zip(edges, edges[1:])]
         only_first = lambda n: pa.array([int(n), *[0] * (len(blobs) - 1)], pa.int64())
         return pa.table({
             "chunk": table["chunk"], "share": table["share"], "votes": pa.array([votes[m].tobytes() for m in mine], pa.binary()),
-            "counts": pa.array([times[m[whole[m]]].tobytes() for m in mine], pa.binary()),
+            "counts": pa.array([times[m[counted[m]]].tobytes() for m in mine], pa.binary()),
             "n_tokens": only_first(times[whole].sum()), "n_words": only_first((times[whole] > 0).sum())})
 
     return sent.groupBy("share").applyInArrow(run, ANSWERS)
 
 
-def opened(texts: pa.Table, answers: pa.Table) -> tuple[Chunk, list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """A chunk, the votes of each predictor with the place of each byte's votes, and the training count of each word."""
+def opened(texts: pa.Table, answers: pa.Table) -> tuple[Chunk, list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
+    """A chunk, the votes of each predictor with the place of each byte's votes, and training counts of each word and of its neighbours."""
     lengths, trained = (texts[c][0].values.to_numpy() for c in ("lengths", "trained"))
     chunk = Chunk(texts["texts"][0].as_py(), lengths, trained)
     answers = answers.sort_by("share")  # shares are in the order of predictors, then keys
@@ -299,27 +383,32 @@ def opened(texts: pa.Table, answers: pa.Table) -> tuple[Chunk, list[np.ndarray],
         at += len(keys)
         if predictor == WORD:
             of_key = np.zeros(len(keys))
-            of_key[keys & np.uint64(255) == SPACE] = counts
+            whole = np.flatnonzero(keys & np.uint64(255) == SPACE)
+            of_key[whole] = counts[:len(whole)]
             known = of_key[place[np.append(chunk.word_starts[1:], len(place)) - 1]]
-    return chunk, tables, places, known
+    return chunk, tables, places, known, counts[len(whole):][distinct(chunk.neighbours())[1]]
 
 
-def learnt(chunks: DataFrame, answers: DataFrame) -> Mixer:
+def learnt(chunks: DataFrame, answers: DataFrame, n: int) -> Mixer:
     """Every chunk learns by itself; weights are averaged by how much each gate has seen."""
     def run(texts: pa.Table, votes: pa.Table) -> pa.Table:
-        chunk, tables, places, _ = opened(texts, votes)
+        chunk, tables, places, known, near = opened(texts, votes)
         mixer = Mixer.new()
         mixer.learn(chunk, tables, places)
+        kinds, others = other_sources(chunk, known, near, n, left_out=1)
+        some = chunk.token_times > 0
+        mixer.learn_sources(mixer.bits(chunk, tables, places, left_out=1)[chunk.word_of][some], kinds[some], others[some])
         seen = mixer.tries.sum(1)
-        values = np.concatenate([(mixer.weights * seen[:, None]).ravel(), mixer.hits.ravel(), mixer.tries.ravel()])
+        values = np.concatenate([(mixer.weights * seen[:, None]).ravel(), mixer.hits.ravel(), mixer.tries.ravel(), mixer.sources.ravel()])
         return pa.table({"cell": np.arange(len(values), dtype=np.int32), "value": values})
 
     cells = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, "cell int, value double")
     mixer = Mixer.new()
-    values = np.zeros(mixer.weights.size + 2 * mixer.hits.size)
+    values = np.zeros(mixer.weights.size + 2 * mixer.hits.size + mixer.sources.size)
     for r in cells.groupBy("cell").agg(F.sum("value").alias("value")).collect():  # of fixed size
         values[r.cell] = r.value
-    weights, hits, tries = np.split(values, [mixer.weights.size, mixer.weights.size + mixer.hits.size])
+    weights, hits, tries, sources = np.split(values, np.cumsum([mixer.weights.size, mixer.hits.size, mixer.tries.size]))
+    mixer.sources = sources.reshape(mixer.sources.shape)
     mixer.hits, mixer.tries = hits.reshape(mixer.hits.shape), tries.reshape(mixer.tries.shape)
     seen = mixer.tries.sum(1)
     mixer.weights[seen > 0] = weights.reshape(mixer.weights.shape)[seen > 0] / seen[seen > 0, None]
@@ -338,12 +427,13 @@ def score_marked(docs: DataFrame, trained: Column, scored: Column, id_col: str =
     answers = docs.sparkSession.read.parquet(f"{folder}/answers")
     n, v = answers.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     answers = answers.select("chunk", "share", "votes", "counts")
-    mixer = learnt(chunks, answers)
+    mixer = learnt(chunks, answers, n)
 
     def run(texts: pa.Table, votes: pa.Table) -> pa.Table:
-        chunk, tables, places, known = opened(texts, votes)
-        of_word = np.column_stack((mixer.bits(chunk, tables, places), np.log10(known + 1), known > 0))
-        sums = np.add.reduceat(of_word[chunk.word_of], np.cumsum(chunk.tokens) - chunk.tokens)
+        chunk, tables, places, known, near = opened(texts, votes)
+        bits = mixer.token_bits(mixer.bits(chunk, tables, places)[chunk.word_of], *other_sources(chunk, known, near, n))
+        of_token = np.column_stack((bits, np.log10(known + 1)[chunk.word_of], known[chunk.word_of] > 0))
+        sums = np.add.reduceat(of_token, np.cumsum(chunk.tokens) - chunk.tokens)
         bits, logs, n_known = sums.T
         out = pa.table({
             id_col: texts["ids"].combine_chunks().flatten(), "n_tokens": chunk.tokens, "n_known": n_known.astype(np.int64),
