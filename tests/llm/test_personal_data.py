@@ -60,6 +60,17 @@ def test_proposals_that_look_like_proven_ones_are_added(spark):
     assert pd.fit(proposed.where("false")).least == {}
 
 
+def test_phone_numbers_without_country_code(spark):
+    told = [f"call 555-010-{n:04d} now" for n in range(200)]
+    bare = [f"ask for Ann, 555-010-{n:04d}" for n in range(1000, 1400)]
+    abroad = [f"+1 555-010-{n:04d}" for n in range(2000, 2020)]
+    orders = [f"invoice {n:03d} 010 {n:04d} is paid" for n in range(200, 500)]
+    for texts in (told + bare, told + bare + abroad + orders):
+        found = [r.text for r in pd.redact(documents(spark, texts)).orderBy("doc_id").collect()]
+        assert found[:200] == ["call [PHONE] now"] * 200 and found[200:600] == ["ask for Ann, [PHONE]"] * 400
+        assert found[600:620] == ["[PHONE]"] * len(texts[600:620])
+
+
 def test_redaction(spark):
     docs = documents(spark, ["é a@b.co, +1 555 010 0199; 4111111111111111!", "clean", "x@y.zz"])
     text = F.col("text")

@@ -7,6 +7,11 @@ format and on what stands around them, learnt from the proposals that proved
 themselves against those that did not; a kind's threshold is the lowest score
 at which, on values kept out of the fit, 95 % of the proposals are proven.
 
+Phone numbers without a country code prove nothing by themselves.  Some are
+told by what stands before them: a country code or a word such as "call" speaks
+for a phone, more digits or a word such as "invoice" against it.  The others
+are judged like those of their format, but nothing is learnt from them.
+
 Positions are code points from 0, ends exclusive.  Null texts count as empty;
 repeated rows and ids each keep a row.  Without proposals nothing is learnt
 and only proven spans count.
@@ -44,6 +49,12 @@ PATTERNS = (
 PROVING = 4
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 NAMED = r"(?i)(?:phone|tel|call|fax|mobil|mail|card|carte|karte|visa|konto|account|host|addr)[^\n]{0,8}$"
+#: What speaks for and against a phone number without a country code, right before it.
+CODE = r"\+[0-9]{1,3}[ .-]?$"
+MORE_DIGITS = r"(?:[0-9]{2}|[2-9])[ .-]$"
+PHONE_WORD = r"(?i)(?<!\p{L})(?:(?:tele|cell)?phone|tel|telefon|téléphone|call|fax|mobile?|mobil|cell|handy|sms|whatsapp)(?!\p{L})[^\n0-9]{0,12}$"
+OTHER_WORD = (r"(?i)(?<!\p{L})(?:card|carte|karte|visa|konto|account|order|invoice|rechnung|facture|factura|item|serial|part|ref|reference"
+              r"|isbn|code|id|sku|ticket|total|sum)(?!\p{L})[^\n0-9]{0,12}$")
 FEATURES = ("pattern", "digits", "separators", "before", "after", "first", "named")
 
 
@@ -64,7 +75,7 @@ def matches(text: Column, pattern: str, needs: str) -> Column:
 
 
 def proven(number: int, m: Column) -> Column:
-    """Whether a match of a pattern is what it looks like."""
+    """Whether a match of a pattern is what it looks like; null if nothing tells."""
     kind = PATTERNS[number][0]
     digits = F.regexp_replace(m["value"], "[^0-9]", "")
     n = F.char_length(digits)
@@ -74,7 +85,11 @@ def proven(number: int, m: Column) -> Column:
         return m["value"].rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$")
     if kind == "card":
         return F.when(n.between(14, 19), F.call_function("luhn_check", digits)).otherwise(False)
-    return n.between(10, 15) if number < PROVING else m["before"].rlike(r"\+[0-9]{1,3}[ .-]?$")
+    if number < PROVING:
+        return n.between(10, 15)
+    before = m["before"]
+    return (F.when(before.rlike(CODE), True).when(before.rlike(MORE_DIGITS), False)
+            .when(before.rlike(PHONE_WORD), True).when(before.rlike(OTHER_WORD), False))
 
 
 def group_of(character: Column) -> Column:
@@ -88,6 +103,8 @@ def proposals(text: Column) -> Column:
         kind = PATTERNS[number][0]
         digits = F.char_length(F.regexp_replace(m["value"], "[^0-9]", ""))
         others = F.char_length(F.regexp_replace(m["value"], r"[0-9\p{L}]", ""))
+        # words that tell a phone number can't be a feature as well, or those without such a word would all be refused
+        named = m["before"].rlike(MORE_DIGITS) & ~m["before"].rlike(CODE) if kind == "phone" and number >= PROVING else m["before"].rlike(NAMED)
         return F.struct(
             m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"),
             proven(number, m).alias("positive"), (F.lit(number < PROVING) & proven(number, m)).alias("proven"),
@@ -95,7 +112,7 @@ def proposals(text: Column) -> Column:
             F.least(digits, F.lit(20)).alias("digits"), F.least(others, F.lit(5)).alias("separators"),
             group_of(F.right(m["before"], F.lit(1))).alias("before"), group_of(m["after"]).alias("after"),
             F.coalesce(F.regexp_extract(m["value"], r"^\+?\(?([0-9])", 1).try_cast("int"), F.lit(-1)).alias("first"),
-            m["before"].rlike(NAMED).cast("int").alias("named"))
+            named.cast("int").alias("named"))
 
     def all_of(number: int) -> Column:
         return F.transform(matches(text, *PATTERNS[number][1:]), lambda m: described(number, m))
@@ -137,9 +154,9 @@ class SpanModel:
 def fit(proposed: DataFrame, column: str = "proposed", precision: float = 0.95, least_seen: int = 20) -> SpanModel:
     """Learn from the proposals of all texts, which come down to a count per combination of features.
 
-    Those of any pattern that prove themselves are the positive ones.
+    Those of any pattern that are proven are the positive ones; those that nothing tells are left out.
     """
-    marked = proposed.select(F.explode(column).alias("x"))
+    marked = proposed.select(F.explode(column).alias("x")).where("x.positive IS NOT NULL")
     cells = (marked.groupBy("x.fold", "x.kind", *[f"x.{f}" for f in FEATURES])
              .agg(F.count("*").alias("count"), F.count_if("x.positive").alias("positive")).collect())  # bounded by the features' values
     cells = sorted(((r.fold, r.kind, Cell(tuple(r[f] for f in FEATURES), r["count"], r.positive)) for r in cells),
