@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_changes import _aware, _order, _random_events
 from tributary.operators import changes
 from tributary.session import scratch_dir
+from tributary.streaming import merge as merges
 from tributary.streaming.merge import KeyedMerge, LatestStateMerge, scd1_fold, scd2_fold
 from tributary.streaming.row_changes import RowChanges
 
@@ -121,14 +124,75 @@ def test_hot_bucket_log_split_over_files(spark, kind):
     assert _read(merge) == _batch_result(spark, events, kind)
 
 
-@pytest.mark.parametrize("kind", ["state", "scd2"])
-def test_bucket_without_target_folder_is_folded_from_its_log(spark, kind):
+@pytest.mark.parametrize("stop_in", ["_write_part", "_write_whole"])
+def test_stopped_batch_and_stopped_compaction_recover(spark, monkeypatch, stop_in):
     events = _random_events(15, keys=40)
-    merge = _merge(spark, kind, buckets=3)
+    merge = _merge(spark, "scd2", buckets=3)
     merge.apply(spark.createDataFrame(_rows(events[::2]), DDL), 0)
-    # as if a run had been killed while replacing the buckets: none of them is found
-    merge.stored_buckets = lambda: set()
-    merge.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
+    before = _read(merge)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, stop_in, stopped)
+        with pytest.raises(RuntimeError):
+            merge.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
+            merge.compact()
+    if stop_in == "_write_part":
+        assert _read(merge) == before
+        again = replace(merge)
+        again.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
+    assert _read(merge) == _batch_result(spark, events, "scd2")
+
+
+def _files(merge):
+    return {str(p) for p in Path(merge.generation().folder).rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("kind", ["state", "scd2"])
+def test_only_keys_of_the_batch_are_written(spark, kind):
+    events = _random_events(19, keys=40)
+    merge = _merge(spark, kind, buckets=2)
+    merge.apply(spark.createDataFrame(_rows(events), DDL), 0)
+    before = _files(merge)
+    one = [e for e in events if e[0] == events[0][0]]
+    late = [(k, s - dt.timedelta(seconds=1), op, p) for k, s, op, p in one]
+    merge.apply(spark.createDataFrame(_rows(late), DDL), 1)
+    after = _files(merge)
+    assert before < after  # no file is replaced
+    assert {k for f in after - before for k in pq.ParquetFile(f).read(["k"])["k"].to_pylist()} == {one[0][0]}
+    assert _read(merge) == _batch_result(spark, events + late, kind)
+
+
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
+def test_table_gets_more_buckets_as_it_grows(spark, monkeypatch, kind):
+    monkeypatch.setattr(merges, "buckets_for", lambda rows: max(2, rows // 8))
+    monkeypatch.setattr(merges, "FEW_BATCHES", 2)
+    events = _random_events(29, keys=60)
+    merge = _merge(spark, kind, buckets=None)
+    merge.apply(spark.createDataFrame(_rows(events[:20]), DDL), 0)
+    first = merge.generation()
+    for i in range(1, 5):
+        merge.apply(spark.createDataFrame(_rows(events[20 * i:20 * (i + 1)] if i < 4 else events[80:]), DDL), i)
+    last = merge.generation()
+    assert last.buckets > first.buckets and last.folder != first.folder
+    assert _read(merge) == _batch_result(spark, events, kind)
+
+
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
+def test_replaced_events_are_gone_for_good(spark, kind):
+    events = _random_events(37, keys=20)
+    merge = _merge(spark, kind)
+    merge.apply(spark.createDataFrame(_rows(events), DDL), 0)
+    names = sorted({e[0] for e in events if e[0]})
+    keys = spark.createDataFrame([(k,) for k in names[:6]], "k string")
+    stay = [e for e in events if e[0] not in names[:6] or e[0] in names[3:6] and e[1] and e[1].second % 2]
+    merge.replace_events(keys, spark.createDataFrame(_rows([e for e in stay if e[0] in names[3:6]]), DDL))
+    assert _read(merge) == _batch_result(spark, stay, kind)
+    merge.remove_superseded()
+    assert merge.made == [merge.generation().folder]
+    merge.apply(spark.createDataFrame(_rows(events), DDL), 1)
     assert _read(merge) == _batch_result(spark, events, kind)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.model import CLAIMS
@@ -69,8 +70,8 @@ def test_schema_drift(spark):
 
 
 def test_change_batches_round_trip_exactly(spark):
-    rows = [("c", dt.datetime(2024, 2, 1, 14, 0, 0, 123456), "CLM1", "P1", None, dt.date(2024, 1, 28),
-             "J06.9", "99213", 0.1 + 0.2, None, "paid", 1),
+    rows = [("c", dt.datetime(2019, 7, 30, 23, 59, 58, 123456), "CLM1", "P1", None, dt.date(2019, 6, 1),
+             "T81", "00100", 0.1 + 0.2, None, "pended", 1),
             ("d", dt.datetime(2024, 3, 1, 0, 0, 0, 1), "CLM1", "P1", "DR1", None, None, None,
              -12345678.901, 0.0, None, 2)]
     ddl = CLAIMS.hints + ", wave int"
@@ -98,6 +99,38 @@ def test_odd_lines_are_kept_and_reported_alike(spark):
     assert sorted(r.field for r in names) == ["op", "x"]
 
 
+@pytest.mark.parametrize("field,value", [
+    ("service_date", "2024-01-05 n/a"), ("service_date", "2024-02"), ("service_date", "2024-13-01"), ("event_ts", "2024-02"),
+    ("event_ts", "2024-02-01T10:00:00Zulu"), ("event_ts", "2024-02-01T99:00:00Z"), ("billed_amount", "12d"), ("billed_amount", "1 2"),
+    ("billed_amount", "n/a")])
+def test_values_that_only_begin_well_are_rescued(spark, field, value):
+    lines = spark.createDataFrame([(json.dumps({"claim_id": "K1", "event_ts": "2024-02-01T10:00:00.5Z", field: value}),)], "value string")  # made up
+    schema = json_lines.hint_schema(CLAIMS.hints)
+    row = json_lines.parse_lines(lines, schema).first()
+    assert row[field] is None and json.loads(row["_rescued_data"]) == {field: value}
+    assert json_lines.line_problems(lines, schema, "claim_id", "event_ts", "value").first().reason == "type_mismatch"
+
+
+def test_second_value_of_a_field_is_rescued(spark):
+    lines = spark.createDataFrame([('{"op": "c", "op": "d", "billed_amount": -1.5e2, "Claim_ID": "K2"}',)], "value string")  # made up
+    row = json_lines.parse_lines(lines, json_lines.hint_schema(CLAIMS.hints)).first()
+    assert (row.op, row.billed_amount, row.claim_id) == ("c", -150.0, None)
+    assert row["_rescued_data"] == '{"Claim_ID":"K2","op":"d"}'
+
+
+def test_fields_that_differ_in_case_do_not_stop_the_stream(spark, tmp_path):
+    folder = tmp_path / "landing" / "claims"
+    folder.mkdir(parents=True)
+    # made up
+    (folder / "a.json").write_text('{"claim_id": "K1", "Claim_ID": "K2", "extra": 1}\n{"Claim_ID": "K3", "EXTRA": 2}\n')
+    lake = Lakehouse(spark, str(tmp_path / "lake"), str(tmp_path / "landing"))
+    lake.run_bronze()
+    lake.run_bronze()
+    rows = lake.read("bronze_claims_cdc").collect()
+    assert sorted(str(r.claim_id) for r in rows) == ["K1", "None"]
+    assert all("Claim_ID" in r["_rescued_data"] for r in rows)
+
+
 def test_refresh_with_one_entity_landed_then_another(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "lake"), str(tmp_path / "landing"))
     patients = tmp_path / "landing" / "patients"

@@ -2,51 +2,58 @@
 
 Plain Parquet has no MERGE, and late events need the events themselves, not the
 history they were folded into (a late change can split a version that earlier
-batches collapsed).  So a merge keeps two stored tables under its folder:
+batches collapsed).  A merge keeps one folder at a time, a *generation*, with
 
 ``log``
-    the retained event log: each batch's valid events, one per key and
-    sequence, partitioned by ``(_bucket, _batch)`` where ``_bucket`` is a hash
-    bucket of the key.  A batch is written with dynamic partition overwrite into
-    its own ``_batch`` partitions, so rerunning a batch replaces exactly what it
-    wrote before.
+    the retained events: each batch's valid events, one per key and sequence,
+    partitioned by ``(_bucket, _batch)`` where ``_bucket`` is a hash bucket of
+    the key.  A batch replaces exactly its own ``_batch`` partitions, so
+    rerunning it changes nothing.
 ``target``
-    the silver table, partitioned by ``_bucket``.  After a batch, only the
-    buckets it touched are rewritten, and in them only the keys the batch
-    holds are folded again from their log; the other rows of those buckets are
-    carried over, and the rest of the table is not read or written.
-
-The target is a pure function of the log, so a batch that fails anywhere and
-is retried, or is applied twice, leaves the same table; nothing ever reads the
-folder it is overwriting.  Every touched bucket also receives one marker row
-(hidden on read) so a bucket whose keys were all deleted is still replaced.
-
-The log grows by a folder for each batch and bucket.  ``compact`` rewrites it as
-a new generation, ``log-1``, ``log-2`` and so on, with one event per key and
-sequence.  The last complete generation counts; earlier ones are no longer read
-and can be removed.
-
-One writer at a time is assumed, as for any job that owns its tables.
+    the silver table in parts, partitioned by ``(_bucket, _part)``.  A batch
+    adds a part with the new rows of the keys it holds, folded from their log,
+    and a marker row for each of those keys.  No other key is written.  On read
+    a key's latest part counts.
+
+Both are functions of the log, so a batch that fails anywhere and is retried,
+or is applied twice, leaves the same table.
+
+Reading costs more with every part, so the merge starts a new generation from
+time to time: one event per key and sequence in the log, one part without
+markers in the target.  It does so once the events added since the last one are
+as many as were there before, which rewrites every event only a few times
+however long the table lives, or after many small batches.  The new generation
+gets as many buckets as its rows need, so a table that starts small never ends
+with a few huge ones.  A small settings file names the generation in force;
+until it is replaced, readers and restarted runs see the old one whole.
+
+Events can be taken back out with :meth:`KeyedMerge.replace_events`.  Folders of
+earlier generations are no longer read; :meth:`KeyedMerge.remove_superseded`
+removes those that the same object made, others are left to whoever owns the
+storage.  One writer at a time is assumed, as for any job that owns its tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import changes
-from tributary.sources.small_files import read_text, write_text
+from tributary.sources.small_files import read_settings, remove, write_settings
 
 ROWS_PER_BUCKET = 1_000_000
 BUCKET = "_bucket"
 BATCH = "_batch"
+PART = "_part"
+MARKER = "_marker"
 #: The batch that compacted events are under.
 COMPACTED = -1
-MARKER = "_marker"
+#: Batches after which a new generation is due, however small they are, and those it waits for at least.
+MANY_BATCHES, FEW_BATCHES = 60, 6
 
 
 def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -54,19 +61,28 @@ def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return max(4, -(-rows // rows_per_bucket))
 
 
+@dataclass(frozen=True)
+class Generation:
+    """What the settings file says of the generation in force."""
+
+    folder: str
+    buckets: int
+    rows: int = 0      # logged when it began
+    added: int = 0     # logged since
+    batches: int = 0   # since it began
+    part: int = 0      # the target's last part; numbers are never used twice
+
+
 @dataclass
 class KeyedMerge:
     """Maintains one silver table (type 1 or type 2) from change batches.
 
     ``fold`` turns prepared events (keys, seq, ``is_delete``, payload) into the
     target rows; :func:`scd1_fold` and :func:`scd2_fold` build the usual two.
-    ``buckets`` sets the rewrite granularity: a batch rewrites the buckets its
-    keys hash to, so more buckets mean smaller rewrites for small batches.
-    It counts when the table is first written, by default about a bucket for a
-    million rows of the first batch.  The number is then stored with the table
-    and holds from there on, since a key has to stay in its bucket.
-    A batch's log rows of a bucket are one file, or several past
-    ``rows_per_file`` rows, so a hot key does not put a whole batch in one task.
+    ``buckets`` is for a table that does not exist yet, by default about one for
+    a million rows of the first batch; later generations have at least as many.
+    A batch's rows of a bucket are one file, or several past ``rows_per_file``
+    rows, so a hot key does not put a whole batch in one task.
     """
 
     spark: SparkSession
@@ -78,268 +94,246 @@ class KeyedMerge:
     buckets: int | None = None
     after_write: list = field(default_factory=list)
     rows_per_file: int = 1_000_000
-
-    def _generation(self, number: int) -> str:
-        return f"{self.path}/log-{number}" if number else f"{self.path}/log"
-
-    def _last_generation(self) -> int:
-        number = 0
-        while read_text(self.spark, f"{self._generation(number + 1)}/_complete") is not None:
-            number += 1
-        return number
+    made: list = field(default_factory=list)
+
+    # Generations ---------------------------------------------------------------
+
+    def generation(self) -> Generation | None:
+        """The generation in force; null if nothing was ever merged."""
+        saved = read_settings(self.spark, f"{self.path}/generation")
+        if saved is None:
+            return None
+        saved.pop("turn")
+        return Generation(**saved)
+
+    def _enforce(self, generation: Generation) -> Generation:
+        write_settings(self.spark, f"{self.path}/generation", asdict(generation))
+        self.buckets = generation.buckets
+        return generation
+
+    def _new_folder(self) -> str:
+        folder = f"{self.path}/{uuid.uuid4().hex[:12]}"
+        self.made.append(folder)
+        return folder
+
+    def _opened(self, batch: DataFrame) -> Generation:
+        """The generation in force, or the first one of a new table."""
+        found = self.generation()
+        if found is None:
+            return self._enforce(Generation(self._new_folder(), self.buckets or buckets_for(batch.count())))
+        self.buckets = found.buckets
+        return found
 
     @property
     def log_path(self) -> str:
-        return self._generation(self._last_generation())
+        return f"{self.generation().folder}/log"
 
-    @property
-    def target_path(self) -> str:
-        return f"{self.path}/target"
+    def remove_superseded(self) -> None:
+        """Remove the folders of earlier generations that this object made itself."""
+        current = self.generation()
+        for folder in [f for f in self.made if current is None or f != current.folder]:
+            remove(self.spark, folder)
+            self.made.remove(folder)
+
+    # Writing -------------------------------------------------------------------
 
-    def settle_buckets(self, batch: DataFrame) -> None:
-        """Take the stored number of buckets; for a new table, store one."""
-        name = f"{self.path}/bucket_count"
-        saved = read_text(self.spark, name)
-        self.buckets = int(saved) if saved else self.buckets or buckets_for(batch.count())
-        if not saved:
-            write_text(self.spark, name, str(self.buckets))
+    def bucket(self, buckets: int) -> F.Column:
+        """The bucket of a row's keys, of so many."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _retained(self, events: DataFrame) -> DataFrame:
+        """What the log keeps of prepared events."""
+        return changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
 
     def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Merge one batch of raw change events; returns the buckets rewritten.
+        """Merge one batch of raw change events; returns the buckets it touches.
 
         ``batch`` holds feed rows (``op`` and the feed columns; anything else
         is ignored).  ``batch_id`` must be stable across retries of the batch.
         """
-        self.settle_buckets(batch)
-        events = changes.prepare_events(batch, self.keys, self.seq, self.payload)
-        events = changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
-        logged = events.select(*self.keys, self.seq, changes.DELETE, *self.payload,
-                               self._bucket().alias(BUCKET), F.lit(int(batch_id)).alias(BATCH))
-        logged = logged.persist()
+        current = self._opened(batch)
+        events = self._retained(changes.prepare_events(batch, self.keys, self.seq, self.payload))
+        logged = (events.select(*self.keys, self.seq, changes.DELETE, *self.payload)
+                  .withColumns({BUCKET: self.bucket(current.buckets), BATCH: F.lit(int(batch_id))}).persist())
         try:
-            touched = self._write_log(logged)
-            if touched:
-                changed = logged.select(*self.keys, BUCKET).distinct()
-                self.rebuild(touched, batch_id, changed)
+            sizes = self._write(logged, f"{current.folder}/log", [BUCKET, BATCH])
+            if not sizes:
+                return []
+            current = self._enforce(replace(current, added=current.added + sum(sizes.values()), batches=current.batches + 1,
+                                            part=current.part + 1))
+            self._write_part(current, sizes, logged.select(*self.keys, BUCKET).distinct())
         finally:
             logged.unpersist()
-        return touched
+        for hook in self.after_write:
+            hook(self, sorted(sizes))
+        if current.batches >= MANY_BATCHES or current.batches >= FEW_BATCHES and current.added >= current.rows:
+            self.compact()
+        return sorted(sizes)
 
     def log_batches(self, events: DataFrame, batch_col: str) -> None:
         """Retain many batches in one write, each in its own folders, without merging them."""
-        self.settle_buckets(events)
+        current = self._opened(events)
         events = changes.prepare_events(events, self.keys, self.seq, [*self.payload, batch_col])
         events = changes.one_event_per_sequence(events, [*self.keys, batch_col], self.seq, self.payload)
-        logged = events.withColumn(BUCKET, self._bucket()).withColumnRenamed(batch_col, BATCH).persist()
+        logged = events.withColumn(BUCKET, self.bucket(current.buckets)).withColumnRenamed(batch_col, BATCH).persist()
         try:
-            self._write_log(logged)
+            self._write(logged, f"{current.folder}/log", [BUCKET, BATCH])
         finally:
             logged.unpersist()
 
-    def read_log(self) -> DataFrame:
-        """The retained events, deletes included; an event that several batches held may repeat."""
-        return self.spark.read.parquet(self.log_path).select(*self.keys, self.seq, changes.DELETE, *self.payload)
+    def _write(self, rows: DataFrame, path: str, partitions: list[str], sizes: dict[int, int] | None = None) -> dict[int, int]:
+        """Write rows into their partitions' folders; returns the number of rows of each bucket.
+
+        A bucket's rows are written as one file, or as several if it has more
+        than ``rows_per_file`` rows (a hot key, a first load): they are then
+        spread by a hash over that many tasks.  The table of split buckets has
+        at most a row for each bucket, so it is broadcast.
+        """
+        if sizes is None:
+            sizes = {r[0]: r[1] for r in rows.groupBy(BUCKET).count().collect()}
+        split = [(b, -(-n // self.rows_per_file)) for b, n in sizes.items() if n > self.rows_per_file]
+        spread = F.lit(0)
+        if split:
+            columns = rows.columns
+            factors = self.spark.createDataFrame(split, f"{BUCKET} int, _files long")
+            rows = rows.join(F.broadcast(factors), BUCKET, "left")
+            spread = F.coalesce(F.pmod(F.xxhash64(*columns), F.col("_files")), F.lit(0))
+        # One task per file; a set count keeps them from being merged.
+        tasks = max(1, len(sizes) + sum(k - 1 for _, k in split))
+        (rows.repartition(tasks, BUCKET, spread).drop("_files").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+        return sizes
+
+    def _write_part(self, current: Generation, sizes: dict[int, int], changed: DataFrame) -> None:
+        """Fold the changed keys from their log and write them, with their markers, as the target's next part."""
+        log = self._read(f"{current.folder}/log", sizes).drop(BATCH).join(changed, [*self.keys, BUCKET], "left_semi")
+        rows = self.fold(log).withColumn(MARKER, F.lit(False))
+        out = rows.unionByName(changed.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+        self._write(out.withColumn(PART, F.lit(current.part)), f"{current.folder}/target", [BUCKET, PART], sizes)
+
+    def rebuild(self, touched: Sequence[int]) -> None:
+        """Fold all keys of some buckets again from their whole log."""
+        current = self.generation()
+        current = self._enforce(replace(current, part=current.part + 1))
+        keys = self._read(f"{current.folder}/log", touched).select(*self.keys, BUCKET).distinct()
+        self._write_part(current, dict.fromkeys(touched, 0), keys)
 
     def compact(self) -> None:
-        """Rewrite the whole log as one generation; the target stays as it is.
+        """Start a new generation with the same table."""
+        if self.generation() is not None:
+            self._renew(self._retained(self.read_log()), self.read())
+
+    def replace_events(self, keys: DataFrame, events: DataFrame | None = None) -> None:
+        """Forget all events of some keys and take the given raw events instead, if any.
 
-        A run killed before the generation is complete leaves the old one in force.
+        ``keys`` has the key columns, without repeats.  The log and the table
+        are rewritten without the old events; other keys keep their rows.
         """
-        number = self._last_generation()
-        self.settle_buckets(self.read_log())
-        events = changes.one_event_per_sequence(self.read_log(), self.keys, self.seq, self.payload)
-        logged = events.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(COMPACTED)).persist()
+        if self.generation() is None:
+            return
+        log, target = (rows.join(keys, list(self.keys), "left_anti") for rows in (self.read_log(), self.read()))
+        if events is not None:
+            own = changes.prepare_events(events, self.keys, self.seq, self.payload).join(keys, list(self.keys), "left_semi")
+            log = log.unionByName(own)
+            target = target.unionByName(self.fold(self._retained(own).withColumn(BUCKET, F.lit(0))).drop(BUCKET))
+        self._renew(self._retained(log), target)
+
+    def _renew(self, log: DataFrame, target: DataFrame) -> None:
+        old, folder = self.generation(), self._new_folder()
+        log = log.persist()
         try:
-            self._write_log(logged, self._generation(number + 1))
+            rows = log.count()
+            buckets = max(old.buckets, buckets_for(rows))
+            self._write(log.withColumns({BUCKET: self.bucket(buckets), BATCH: F.lit(COMPACTED)}), f"{folder}/log", [BUCKET, BATCH])
         finally:
-            logged.unpersist()
-        write_text(self.spark, f"{self._generation(number + 1)}/_complete", "")
+            log.unpersist()
+        self._write_whole(target, folder, buckets, old.part + 1)
+        self._enforce(Generation(folder, buckets, rows=rows, part=old.part + 1))
 
-    def _write_log(self, logged: DataFrame, path: str | None = None) -> list[int]:
-        """Write one batch's log rows into its (bucket, batch) folders; returns the buckets.
+    def _write_whole(self, target: DataFrame, folder: str, buckets: int, part: int) -> None:
+        rows = target.withColumns({BUCKET: self.bucket(buckets), PART: F.lit(part), MARKER: F.lit(False)}).persist()
+        try:
+            self._write(rows, f"{folder}/target", [BUCKET, PART])
+        finally:
+            rows.unpersist()
 
-        A bucket's rows are written as one file, or as several when the batch
-        brings it more than ``rows_per_file`` rows (a hot key, a first load):
-        its rows are then spread by a hash of (keys, seq) over that many tasks.
-        The split factors come from one small per-bucket count; that table has
-        at most ``buckets`` rows, so it is broadcast.
-        """
-        sizes = {r[0]: r[1] for r in logged.groupBy(BUCKET).count().collect()}
-        split = [(b, -(-n // self.rows_per_file)) for b, n in sizes.items() if n > self.rows_per_file]
-        part = F.lit(0)
-        if split:
-            factors = self.spark.createDataFrame(split, f"{BUCKET} int, _files long")
-            logged = logged.join(F.broadcast(factors), BUCKET, "left")
-            spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys], F.col(self.seq)), F.col("_files"))
-            part = F.coalesce(spread, F.lit(0))
-        # One task per (bucket, part), as many as files; a set count keeps them from being merged.
-        tasks = max(1, len(sizes) + sum(k - 1 for _, k in split))
-        (logged.repartition(tasks, BUCKET, part).drop("_files")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, BATCH).parquet(path or self.log_path))
-        return sorted(sizes)
+    # Reading -------------------------------------------------------------------
 
-    def _log_buckets(self, touched: Sequence[int]) -> DataFrame:
-        """Log rows of some buckets, listing only those buckets' folders."""
-        paths = [f"{self.log_path}/{BUCKET}={int(b)}" for b in touched]
-        return (self.spark.read.option("basePath", self.log_path).parquet(*paths)
-                .withColumn(BUCKET, F.col(BUCKET).cast("int")))
-
-    def _batch_keys(self, touched: Sequence[int], batch_id: int) -> DataFrame:
-        """Distinct (keys, bucket) of one logged batch, read from that batch's folders only."""
-        paths = [f"{self.log_path}/{BUCKET}={int(b)}/{BATCH}={int(batch_id)}" for b in touched]
-        return (self.spark.read.option("basePath", self.log_path).parquet(*paths)
-                .select(*self.keys, F.col(BUCKET).cast("int").alias(BUCKET)).distinct())
-
-    def rebuild(self, touched: Sequence[int], batch_id: int | None = None,
-                changed: DataFrame | None = None) -> None:
-        """Recompute the given buckets of the target from the log and overwrite them.
-
-        With ``batch_id``, only the keys that batch holds are folded again: they
-        are folded from their whole log, the bucket's other rows are carried
-        over from the target as they are.  ``changed`` (distinct keys and
-        bucket of the batch) saves reading them back from the batch's log
-        folders.  A touched bucket without a target folder (new, or lost by a
-        run killed while replacing it) is folded whole.  Either way the result
-        equals a full fold of the log.
-        """
-        stored = self.stored_buckets() if batch_id is not None else set()
-        present = [b for b in touched if b in stored]
-        missing = [b for b in touched if b not in stored]
-        parts = []
-        if missing:
-            parts.append(self.fold(self._log_buckets(missing).drop(BATCH)))
-        if present:
-            cols = [*self.keys, BUCKET]
-            if changed is None:
-                changed = self._batch_keys(present, batch_id)
-            refold = self._log_buckets(present).drop(BATCH).join(changed, cols, "left_semi")
-            kept = self.read_buckets(present).join(changed, cols, "left_anti")
-            parts.append(self.fold(refold).unionByName(kept))
-        rows = reduce(DataFrame.unionByName, parts).withColumn(MARKER, F.lit(False))
-        markers = self.spark.createDataFrame([(int(b), True) for b in touched],
-                                             f"{BUCKET} int, {MARKER} boolean")
-        out = rows.unionByName(markers, allowMissingColumns=True).repartition(BUCKET)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.target_path))
-        for hook in self.after_write:
-            hook(self, list(touched))
+    def _read(self, path: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """Stored rows, of some buckets only if they are named; other buckets' folders are not listed."""
+        paths = [path] if buckets is None else [f"{path}/{BUCKET}={int(b)}" for b in buckets]
+        rows = self.spark.read.option("basePath", path).parquet(*paths)
+        return rows.withColumn(BUCKET, F.col(BUCKET).cast("int"))
+
+    def read_log(self) -> DataFrame:
+        """The retained events, deletes included; an event that several batches held may repeat."""
+        return self._read(self.log_path).select(*self.keys, self.seq, changes.DELETE, *self.payload)
 
     def read(self) -> DataFrame:
-        """The current target table, without markers and bucket column."""
-        return (self.spark.read.parquet(self.target_path)
-                .filter(~F.col(MARKER)).drop(MARKER, BUCKET))
-
-    def read_buckets(self, touched: Sequence[int]) -> DataFrame:
-        """Target rows of some buckets, listing only those buckets' folders."""
-        return self._target_buckets(touched).filter(~F.col(MARKER)).drop(MARKER)
-
-    def _target_buckets(self, touched: Sequence[int]) -> DataFrame:
-        paths = [f"{self.target_path}/{BUCKET}={int(b)}" for b in touched]
-        return (self.spark.read.option("basePath", self.target_path).parquet(*paths)
-                .withColumn(BUCKET, F.col(BUCKET).cast("int")))
-
-    def stored_buckets(self) -> set[int]:
-        """Buckets that have a folder in the target (one listing of the target folder)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.target_path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return set()
-        prefix = f"{BUCKET}="
-        return {int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
-                if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+        """The table as it stands."""
+        return self.read_buckets(None).drop(BUCKET)
+
+    def read_buckets(self, touched: Iterable[int] | None) -> DataFrame:
+        """Rows of some buckets, bucket column kept: of every key those of its latest part.
+
+        The first part of a generation has no markers; its rows count unless
+        their key has one in a later part.  Right after a compaction nothing is joined.
+        """
+        current = self.generation()
+        rows = self._read(f"{current.folder}/target", touched)
+        whole = rows.where(~F.col(MARKER))
+        if current.batches:
+            latest = rows.where(MARKER).groupBy(*self.keys).agg(F.max(PART).alias("_latest"))
+            whole = whole.join(latest, list(self.keys), "left").where(F.col("_latest").isNull() | (F.col("_latest") == F.col(PART)))
+        return whole.drop(MARKER, PART, "_latest")
 
 
 @dataclass
 class LatestStateMerge(KeyedMerge):
-    """A type-1 merge that folds each batch into the stored state instead of replaying the log.
+    """A type-1 merge whose log is the table: a batch only adds its own winners.
 
     The latest state of a key is the greatest ``(seq, is_delete, payload...)``
-    over its events, and a maximum can be taken in any grouping: the state
-    after a batch is the maximum over the state before it and the batch's own
-    events.  So the target keeps every key's winning event, deletes included
-    as tombstones (hidden on read, they stop a late older event from bringing
-    a key back), and a batch reads only the target rows of the buckets it
-    touches plus its own events: the work per batch follows the table's keys,
-    not the length of its history.
-
-    The log keeps each batch's own winner per key (for the same reason, the
-    maximum of the batch maxima is the overall maximum), so a key repeated or
-    changed many times in a batch is one logged row, collapsed by the map-side
-    partial aggregation before any shuffle.  A touched bucket with no target
-    folder (new, or lost by a run killed while replacing it) is folded from its
-    whole log, so the target stays a function of the log and a retried or
-    repeated batch changes nothing.
+    over its events, and a maximum can be taken in any grouping.  So the log
+    keeps each batch's winning event per key, the table is the maximum over
+    them, taken on read, and a new generation keeps one event per key.  Deletes
+    stay in the log as tombstones, which stop a late older event from bringing
+    a key back.  The work for a batch follows the batch, not the table.
     """
 
     columns: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if not self.columns:
-            self.columns = [*self.keys, self.seq, *self.payload]
-
-    def _state(self, events: DataFrame) -> DataFrame:
-        return changes.latest_state(events, [*self.keys, BUCKET], self.seq, self.payload,
-                                    keep_deletes=True)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
-        self.settle_buckets(batch)
-        events = (changes.prepare_events(batch, self.keys, self.seq, self.payload)
-                  .withColumn(BUCKET, self._bucket()))
-        event_cols = [*self.keys, self.seq, changes.DELETE, *self.payload]
-        logged = self._state(events).select(*event_cols, BUCKET, F.lit(int(batch_id)).alias(BATCH))
-        logged = logged.persist()
-        try:
-            touched = self._write_log(logged)
-            if not touched:
-                return touched
-            stored = self.stored_buckets()
-            present = [b for b in touched if b in stored]
-            missing = [b for b in touched if b not in stored]
-            inputs = [logged.select(*event_cols, BUCKET)]
-            if present:
-                inputs.append(self._target_buckets(present).select(*event_cols, BUCKET))
-            if missing:
-                inputs.append(self._log_buckets(missing).select(*event_cols, BUCKET))
-            # One shuffle: grouping by (keys, bucket) is already satisfied by bucket hashing,
-            # and the written partitions hold one bucket each.
-            merged = reduce(DataFrame.unionByName, inputs).repartition(BUCKET)
-            (self._state(merged)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.target_path))
-        finally:
-            logged.unpersist()
-        for hook in self.after_write:
-            hook(self, list(touched))
-        return touched
-
-    def rebuild(self, touched: Sequence[int], batch_id: int | None = None,
-                changed: DataFrame | None = None) -> None:
-        """Fold the given buckets from their whole log and overwrite them in the target."""
-        (self._state(self._log_buckets(touched).drop(BATCH).repartition(BUCKET))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.target_path))
-        for hook in self.after_write:
-            hook(self, list(touched))
-
-    def read(self) -> DataFrame:
-        """Live keys of the current target (tombstones hidden), in ``columns`` order."""
-        return (self.spark.read.parquet(self.target_path)
-                .filter(~F.col(changes.DELETE)).select(*self.columns))
-
-    def read_state(self) -> DataFrame:
-        """The winning event of every key, tombstones included."""
-        return self.spark.read.parquet(self.target_path).drop(BUCKET)
-
-    def read_buckets(self, touched: Sequence[int]) -> DataFrame:
-        """Live target rows of some buckets, bucket column kept."""
-        return (self._target_buckets(touched).filter(~F.col(changes.DELETE))
-                .select(*self.columns, BUCKET))
+        self.columns = self.columns or [*self.keys, self.seq, *self.payload]
+
+    def _retained(self, events: DataFrame) -> DataFrame:
+        return changes.latest_state(events, self.keys, self.seq, self.payload, keep_deletes=True)
+
+    def _write_part(self, current: Generation, sizes: dict[int, int], changed: DataFrame) -> None:
+        """The log is the table."""
+
+    def _write_whole(self, target: DataFrame, folder: str, buckets: int, part: int) -> None:
+        """The log is the table."""
+
+    def replace_events(self, keys: DataFrame, events: DataFrame | None = None) -> None:
+        if self.generation() is None:
+            return
+        log = self.read_log().join(keys, list(self.keys), "left_anti")
+        if events is not None:
+            own = changes.prepare_events(events, self.keys, self.seq, self.payload)
+            log = log.unionByName(own.join(keys, list(self.keys), "left_semi"))
+        self._renew(self._retained(log), log)
+
+    def read_state(self, touched: Iterable[int] | None = None) -> DataFrame:
+        """The winning event of every key, tombstones and bucket column included."""
+        current = self.generation()
+        rows = self._read(f"{current.folder}/log", touched).drop(BATCH)
+        if not current.batches:
+            return rows
+        return changes.latest_state(rows, [*self.keys, BUCKET], self.seq, self.payload, keep_deletes=True)
+
+    def read_buckets(self, touched: Iterable[int] | None) -> DataFrame:
+        """Live rows of some buckets, bucket column kept."""
+        return self.read_state(touched).where(~F.col(changes.DELETE)).select(*self.columns, BUCKET)
 
 
 def scd1_fold(keys: Sequence[str], seq: str, payload: Sequence[str],

@@ -138,7 +138,7 @@ class Lakehouse:
         if table in SILVER.values():
             entity = next(e for e, t in SILVER.items() if t == table)
             merge = self.merge(entity)
-            if self._exists(merge.target_path):
+            if merge.generation():
                 return merge.read()
             empty = self._empty_feed(entity)
             if entity == "claims":

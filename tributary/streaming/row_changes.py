@@ -36,12 +36,14 @@ class RowChanges:
 
     def _of(self, batch: DataFrame) -> DataFrame:
         """Only keys in the batch can change, each by the later of its stored and its new winning event."""
-        m = self.merge
+        m, current = self.merge, self.merge.generation()
         event = F.struct(m.seq, changes.DELETE, *m.payload)
         new = changes.latest_state(changes.prepare_events(batch, m.keys, m.seq, m.payload), m.keys, m.seq, m.payload, keep_deletes=True)
         new = new.select(*m.keys, event.alias("new"))
-        if m.stored_buckets():
-            both = new.join(m.read_state().select(*m.keys, event.alias("old")), list(m.keys), "left")
+        if current:
+            touched = [r[0] for r in new.select(m.bucket(current.buckets)).distinct().collect()]
+            old = m.read_state(touched) if touched else m.read_state().limit(0)
+            both = new.join(old.select(*m.keys, event.alias("old")), list(m.keys), "left")
         else:
             both = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
         both = both.select(*m.keys, F.when(~F.col("old.is_delete"), F.col("old")).alias("old"), F.greatest("old", "new").alias("new"))

@@ -46,17 +46,22 @@ class StatusKpiPartials:
     """Status KPIs kept incrementally next to a claims merge.
 
     Per bucket of the claim table, the unrounded count and sums per status are
-    stored (partitioned by bucket).  When a batch rewrites some buckets, only
+    stored (partitioned by bucket).  When a batch touches some buckets, only
     their partials are recomputed; the KPIs are a small final aggregation over
-    at most buckets x statuses rows.
+    at most buckets x statuses rows.  Once the table has another number of
+    buckets, all partials are computed anew in a folder of their own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.root = path
+        self.path = ""
 
     def __call__(self, merge: KeyedMerge, touched: list[int]) -> None:
-        rows = merge.read_buckets(touched)
+        path = f"{self.root}/of-{merge.buckets}"
+        if path != self.path:
+            self.path, touched = path, list(range(merge.buckets))
+        rows = merge.read_buckets(None).where(F.col(BUCKET).isin(touched))
         partial = rows.groupBy(BUCKET, "claim_status").agg(
             F.count(F.lit(1)).alias("n"), F.sum("billed_amount").alias("billed"),
             F.count("billed_amount").alias("billed_n"), F.sum("paid_amount").alias("paid"),
