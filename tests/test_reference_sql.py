@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck, duck_rows, spark_rows
-from tributary.plans import analysis, extracts, gold, quality, reports, silver
+from tributary.plans import analysis, corrections, extracts, gold, quality, reports, silver
 from tributary.plans.sql import BLOCKS, names, reference_sql
 from tributary.streaming import waves
 
@@ -65,6 +65,7 @@ QUERIES = {
     "provider_as_of_snapshot_series": analysis.provider_as_of_snapshot_series,
     "patient_history_from_snapshots": extracts.patient_history_from_snapshots,
     "event_log_compaction": waves.event_log_compaction,
+    "erase_deleted_patients": corrections.erase_deleted_patients,
     "report_status": reports.report_status,
     "report_providers": reports.report_providers,
     "report_patients": reports.report_patients,

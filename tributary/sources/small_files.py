@@ -59,3 +59,10 @@ def remove(spark: SparkSession, name: str) -> None:
     """Delete a folder; for callers that made it themselves."""
     path, fs = _path(spark, name)
     fs.delete(path, True)
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The greatest number that names a file in a folder; -1 if there is none."""
+    path, fs = _path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(name) for name in names if name.isdigit()), default=-1)

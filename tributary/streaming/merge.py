@@ -82,7 +82,8 @@ class KeyedMerge:
     ``buckets`` is for a table that does not exist yet, by default about one for
     a million rows of the first batch; later generations have at least as many.
     A batch's rows of a bucket are one file, or several past ``rows_per_file``
-    rows, so a hot key does not put a whole batch in one task.
+    rows, so a hot key does not put a whole batch in one task.  ``evolving`` is
+    for a payload that gains columns: events stored earlier have null there.
     """
 
     spark: SparkSession
@@ -95,6 +96,7 @@ class KeyedMerge:
     after_write: list = field(default_factory=list)
     rows_per_file: int = 1_000_000
     made: list = field(default_factory=list)
+    evolving: bool = False
 
     # Generations ---------------------------------------------------------------
 
@@ -262,7 +264,7 @@ class KeyedMerge:
     def _read(self, path: str, buckets: Iterable[int] | None = None) -> DataFrame:
         """Stored rows, of some buckets only if they are named; other buckets' folders are not listed."""
         paths = [path] if buckets is None else [f"{path}/{BUCKET}={int(b)}" for b in buckets]
-        rows = self.spark.read.option("basePath", path).parquet(*paths)
+        rows = self.spark.read.options(basePath=path, mergeSchema=self.evolving).parquet(*paths)
         return rows.withColumn(BUCKET, F.col(BUCKET).cast("int"))
 
     def read_log(self) -> DataFrame:
