@@ -11,7 +11,7 @@ what any item there can score.  What passes is scored in full, and counts as a l
 passage also holds both parts of the item, question and answer.
 
 Texts without words match nothing.  Items without words or id, and null texts,
-are left out.  Repeated rows are each searched.
+are left out.  Repeated rows are each searched.  Empty tables give no leaks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -124,10 +125,11 @@ class Search:
         self.known: dict[str, int] = {}
 
     def _numbers(self, tokens: list[str]) -> np.ndarray:
+        """The number of each token's word; -1 for signs that stand alone, which no item's length counts."""
         if len(self.known) > 1_000_000:
             self.known = {}
         for t in set(tokens).difference(self.known):
-            self.known[t] = self.terms.get(word(t), len(self.terms))
+            self.known[t] = self.terms.get(w, len(self.terms)) if (w := word(t)) else -1
         return np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
 
     @staticmethod
@@ -152,6 +154,10 @@ class Search:
             return []
         best: dict[int, tuple[float, float, float]] = {}
         numbers = self._numbers(tokens)
+        if len(numbers) and numbers.min() < 0:
+            tokens, numbers = list(compress(tokens, numbers >= 0)), numbers[numbers >= 0]
+        if not tokens:
+            return []
         for passage in self._passages(numbers):
             terms = np.unique(numbers[passage])
             terms = terms[terms < len(self.terms)]
