@@ -54,3 +54,13 @@ def test_nothing_to_learn_from(spark):
     empty = lang.fit(docs, piece_model())
     assert [tuple(r) for r in lang.identify(docs, empty).collect()] == [(0, "und", 0.0)]
     assert lang.identify(docs.where("false"), empty).count() == 0
+
+
+def test_rare_languages_are_learnt_from_a_tiny_share(spark):
+    common = [f"word{i} the of and to in is it {i}" for i in range(3000)] + ["the same again"] * 3000
+    rare = [f"käyttöön yhä hyvää päivää {i}" for i in range(12)]
+    docs = documents(spark, common + rare, ["en"] * len(common) + ["fi"] * len(rare))
+    model = lang.fit(docs, piece_model(), sample_texts=10)
+    assert model.languages == ["en", "fi"]
+    found = lang.identify(documents(spark, ["hyvää yhä", "the and of"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["fi", "en"]

@@ -76,3 +76,13 @@ def test_missing_ids_repeated_rows_and_no_rows(spark):
     rows = simhash.near_duplicates(clash, 4, 4).collect()
     assert sorted(((r.doc_id, r.component_id) for r in rows), key=str) == [(7, 7), (7, 7), (9, 9), (None, 7), (None, None)]
     assert simhash.near_duplicates(docs.where("false"), 4, 4).count() == 0
+
+
+def test_a_different_text_under_a_repeated_id_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i * 7}" for i in range(60))
+    rows = [(1, long), (1, other), (1, other), (2, long), (3, other + " z"), (4, None), (4, ""), (None, long)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = simhash.without_near_duplicates(docs, shingle=4, distance=4)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), (r.text or "")[:2]) for r in kept.collect() if r.doc_id != 3) == [("1", "v0"), ("1", "w0"), ("4", ""), ("None", "w0")]

@@ -30,8 +30,10 @@ UNDETERMINED = "und"
 START = "▁"
 #: Letters in the longest piece, and in the longest stretch of a word taken as one.
 LONGEST_PIECE, LONGEST_WORD = 8, 40
-#: Texts that the probabilities are fitted to, at most about so many.
-SAMPLE_TEXTS = 2500
+#: Distinct texts that the probabilities are fitted to, about so many of each language at most.
+SAMPLE_TEXTS = 650
+#: Sampled texts are those whose hash, cut to this range, is small enough; fine enough for any number of texts.
+HASH_RANGE = 2 ** 52
 FLOOR = 1e-7
 
 
@@ -152,17 +154,22 @@ class Scorer:
 
 def fit(labelled: DataFrame, model_file: str, lang_col: str = "lang", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS,
         rounds: int = 3) -> LanguageModel:
-    """Fit piece probabilities to about ``sample_texts`` of the labelled texts, drawn by a hash of the text."""
+    """Fit piece probabilities to about ``sample_texts`` distinct texts of each language, drawn by a hash of the text.
+
+    A rare language is thus learnt from all it has, however large the table.
+    """
     known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
-    share = min(1.0, sample_texts / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).where("text IS NOT NULL")
+    texts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # a row for each language
+    most = F.coalesce(*[F.when(F.col("lang") == lang, int(min(1.0, sample_texts / n) * HASH_RANGE)) for lang, n in texts.items()], F.lit(0))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < most).where("text IS NOT NULL").distinct()
     rows = (sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("token"))
             .groupBy("lang", "token").count().collect())  # words of a bounded sample
     languages = sorted({r.lang for r in rows})
     counts: dict[str, Counter] = {}
     for r in rows:
-        if word := letters(r.token)[:LONGEST_WORD]:
-            counts.setdefault(word, Counter())[r.lang] += r["count"]
+        word = letters(r.token)
+        for k in range(0, len(word), LONGEST_WORD):
+            counts.setdefault(word[k:k + LONGEST_WORD], Counter())[r.lang] += r["count"]
     pieces = vocabulary(model_file)
     ids = {p: i for i, p in enumerate(pieces)}
     words = sorted(counts, key=lambda w: (len(w), w))

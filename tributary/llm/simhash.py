@@ -121,14 +121,18 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int, id_col: str =
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, distance: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group, that with the smallest id; rows with the same id count once.
+    """One document of each group, that with the smallest id; of several texts with that id one, and of repeated rows one.
 
-    Documents without an id can't be named as copies, and stay.
+    Rows count as the same document if id and text are equal, so a different
+    text under a repeated id stays.  Documents without an id can't be named as
+    copies, and stay.
     """
-    found = near_duplicates(docs, shingle, distance, id_col, text_col)
-    more = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
-    kept = docs.where(F.col(id_col).isNotNull()).join(more, F.col(id_col) == F.col("_id"), "left_anti")
-    return kept.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+    row = F.struct(F.col(id_col), F.xxhash64(text_col))
+    found = near_duplicates(docs.where(F.col(id_col).isNotNull()).select(row.alias("_row"), F.col(text_col).alias("_text")), shingle, distance, "_row", "_text")
+    more = found.where(F.col("_row") != F.col("component_id")).select("_row").distinct()
+    marked = docs.where(F.col(id_col).isNotNull()).withColumn("_row", row)
+    kept = marked.join(more, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
