@@ -223,6 +223,15 @@ def test_compacting_between_batches_changes_nothing(spark, kind):
     assert merge.spark.read.parquet(merge.log_path).select("_batch").distinct().count() == 1
 
 
+@pytest.mark.parametrize("kind", ["scd1", "state", "scd2"])
+def test_logged_batches_are_merged_by_the_next_compaction(spark, kind):
+    events = _random_events(41, keys=20)
+    merge = _merge(spark, kind)
+    merge.log_batches(spark.createDataFrame(_rows(events), DDL).withColumn("wave", F.pmod(F.hash("k", "s"), F.lit(3))), "wave")
+    merge.compact()
+    assert _read(merge) == _batch_result(spark, events, kind)
+
+
 def test_replayed_row_changes_give_the_table_after_every_batch(spark):
     events = _random_events(31, keys=40)
     random.Random(7).shuffle(events)

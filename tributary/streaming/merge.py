@@ -71,6 +71,7 @@ class Generation:
     added: int = 0     # logged since
     batches: int = 0   # since it began
     part: int = 0      # the target's last part; numbers are never used twice
+    unmerged: bool = False  # the log has events that the target lacks
 
 
 @dataclass
@@ -173,7 +174,7 @@ class KeyedMerge:
         return sorted(sizes)
 
     def log_batches(self, events: DataFrame, batch_col: str) -> None:
-        """Retain many batches in one write, each in its own folders, without merging them."""
+        """Retain many batches in one write, each in its own folders; the next compaction merges them."""
         current = self._opened(events)
         events = changes.prepare_events(events, self.keys, self.seq, [*self.payload, batch_col])
         events = changes.one_event_per_sequence(events, [*self.keys, batch_col], self.seq, self.payload)
@@ -182,6 +183,7 @@ class KeyedMerge:
             self._write(logged, f"{current.folder}/log", [BUCKET, BATCH])
         finally:
             logged.unpersist()
+        self._enforce(replace(current, batches=current.batches + 1, unmerged=True))
 
     def _write(self, rows: DataFrame, path: str, partitions: list[str], sizes: dict[int, int] | None = None) -> dict[int, int]:
         """Write rows into their partitions' folders; returns the number of rows of each bucket.
@@ -221,9 +223,15 @@ class KeyedMerge:
         self._write_part(current, dict.fromkeys(touched, 0), keys)
 
     def compact(self) -> None:
-        """Start a new generation with the same table."""
-        if self.generation() is not None:
-            self._renew(self._retained(self.read_log()), self.read())
+        """Start a new generation with the same table, and with what was only logged so far."""
+        current = self.generation()
+        if current is not None:
+            log = self._retained(self.read_log())
+            self._renew(log, self._folded(log) if current.unmerged else self.read())
+
+    def _folded(self, events: DataFrame) -> DataFrame:
+        """The table rows of one event per key and sequence."""
+        return self.fold(events.withColumn(BUCKET, F.lit(0))).drop(BUCKET)
 
     def replace_events(self, keys: DataFrame, events: DataFrame | None = None) -> None:
         """Forget all events of some keys and take the given raw events instead, if any.
@@ -237,7 +245,7 @@ class KeyedMerge:
         if events is not None:
             own = changes.prepare_events(events, self.keys, self.seq, self.payload).join(keys, list(self.keys), "left_semi")
             log = log.unionByName(own)
-            target = target.unionByName(self.fold(self._retained(own).withColumn(BUCKET, F.lit(0))).drop(BUCKET))
+            target = target.unionByName(self._folded(self._retained(own)))
         self._renew(self._retained(log), target)
 
     def _renew(self, log: DataFrame, target: DataFrame) -> None:
@@ -310,6 +318,9 @@ class LatestStateMerge(KeyedMerge):
     def _retained(self, events: DataFrame) -> DataFrame:
         return changes.latest_state(events, self.keys, self.seq, self.payload, keep_deletes=True)
 
+    def _folded(self, events: DataFrame) -> DataFrame:
+        return events
+
     def _write_part(self, current: Generation, sizes: dict[int, int], changed: DataFrame) -> None:
         """The log is the table."""
 
