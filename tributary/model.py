@@ -25,11 +25,6 @@ class Feed:
     def hinted_columns(self) -> list[str]:
         return [part.strip().split(" ")[0] for part in self.hints.split(",")]
 
-    @property
-    def silver_columns(self) -> list[str]:
-        """Feed columns kept in silver: everything but ``op`` and ``_rescued_data``."""
-        return [self.key, *self.payload, self.seq]
-
 
 PATIENTS = Feed(
     entity="patients",
