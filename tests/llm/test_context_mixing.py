@@ -23,7 +23,7 @@ def plain_tokens(text: str | None) -> list[str]:
 
 @pytest.mark.parametrize("share_bytes", [8_000_000, 20_000])
 def test_baseline_and_held_out_gain(spark, sf_small, monkeypatch, share_bytes):
-    monkeypatch.setattr(cm, "SHARE_BYTES", share_bytes)  # with few, the table of contexts is cut into many shares
+    monkeypatch.setattr(cm, "SHARE_BYTES", share_bytes)  # with few, the tables are cut into many shares
     texts = [*ODD_TEXTS, *(r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect())]
     docs = documents(spark, texts).selectExpr("*", "1 AS word", "2 AS row")
     held_out = {r.doc_id for r in docs.where(remainder("doc_id", 7) == 2).select("doc_id").collect()}
@@ -41,16 +41,14 @@ def test_baseline_and_held_out_gain(spark, sf_small, monkeypatch, share_bytes):
 
 
 def opened(words: list[bytes], times: list[int]) -> tuple:
-    """A chunk with a text for each word, and the votes for it by its own counts."""
-    lengths = np.array([len(w) + 1 for w in words])
-    chunk = cm.Chunk(b"".join(w + b" " for w in words), lengths, np.array(times))
-    found = [cm.distinct(c) for c in chunk.contexts()]
-    return chunk, [cm.votes_of(k, np.bincount(at, chunk.byte_times, len(k))) for k, at in found], [at for _, at in found]
+    """The letters of words, and the votes for them by their own counts."""
+    letters = cm.Letters(np.frombuffer(b"".join(w + b" " for w in words), np.uint8), np.array(times))
+    found = [cm.distinct(c) for c in letters.contexts()]
+    return letters, [cm.votes_of(k, np.bincount(at, letters.byte_times, len(k))) for k, at in found], [at for _, at in found]
 
 
 def costs(mixer: cm.Mixer, seen: dict[bytes, int], words: list[bytes]) -> list[float]:
-    chunk, tables, places = opened([*seen, *words], [*seen.values(), *[0] * len(words)])
-    return mixer.bits(chunk, tables, places)[chunk.word_of][len(seen):].tolist()
+    return mixer.bits(*opened([*seen, *words], [*seen.values(), *[0] * len(words)]))[len(seen):].tolist()
 
 
 def test_a_word_costs_the_same_beside_any_other():
@@ -73,17 +71,61 @@ def test_probabilities_of_different_words_stay_below_one():
 
 
 def test_many_contexts_keep_their_own_counts():
-    words = [b"%x" % (i * 2654435761 % (1 << 32)) for i in range(300_000)]
-    chunk, tables, places = opened(words, [1] * len(words))
-    assert len(tables[cm.WORD]) > 1 << 20
-    seen = Counter(w[:6] for w in words)
-    for w in [w for w in words if len(w) > 6][:50]:
-        at = chunk.word_starts[chunk.word_of[words.index(w)]] + 5
-        last = tables[cm.WORD][places[cm.WORD][at]][7]  # for the last bit of the sixth letter
-        want = math.log((seen[w[:6]] + cm.UNSEEN) / (seen[w[:5] + bytes([w[5] ^ 1])] + cm.UNSEEN))
+    letters = [bytes([i]) for i in range(128, 256)]
+    words = [a + b + c + letters[(i + j + k) % 128] for i, a in enumerate(letters) for j, b in enumerate(letters) for k, c in enumerate(letters)]
+    words = words[::2]
+    spelled, tables, places = opened(words, [1] * len(words))
+    assert len(tables[2]) > 1 << 20
+    seen = Counter((w[:3], w[3]) for w in words)
+    for at in range(0, len(words), 20_011):
+        last = tables[2][places[2][spelled.word_starts[at] + 3]][7]  # for the last bit of the fourth letter
+        before, letter = words[at][:3], words[at][3]
+        want = math.log((seen[before, letter] + cm.UNSEEN) / (seen[before, letter ^ 1] + cm.UNSEEN))
         assert abs(last * cm.VOTE_STEP - want) < 0.06
 
 
+@pytest.mark.parametrize("kind", [np.uint8, np.int32, np.int64, np.float32])
+def test_arrays_come_back_whole(kind):
+    for values in (np.arange(1000).astype(kind), np.zeros(0, kind)):
+        assert np.array_equal(cm.opened(cm.shut(values), kind), values)
+
+
+@pytest.mark.parametrize("shares", [1, 2, 3, 64, 1000])
+def test_pairs_stay_apart_within_their_share(shares):
+    keys = np.unique(np.random.default_rng(5).integers(0, 1 << 64, 5000, np.uint64))
+    found = [np.cumsum(cm.shortened(keys[at], i, shares), dtype=np.uint32) for i, at in enumerate(cm.slices(keys, shares))]
+    assert sum(map(len, found)) == len(keys)
+    assert all((part[1:] >= part[:-1]).all() for part in found) and sum(len(np.unique(part)) for part in found) > len(keys) - 5
+
+
+def test_counts_of_pairs_match_plain_counting():
+    rng = np.random.default_rng(6)
+    pairs, trained = rng.integers(0, 50, 1000, np.uint64) * np.uint64(2), rng.random(1000) < 0.5
+    keys, times = cm.counted_pairs(pairs, trained)
+    want = Counter(pairs[trained].tolist())
+    assert keys.tolist() == sorted(set(pairs.tolist())) and times.tolist() == [want[k] for k in keys.tolist()]
+
+
+def test_weights_within_a_text_match_a_plain_version():
+    rng = np.random.default_rng(7)
+    lengths = [1, 40, 300]
+    text, place = np.repeat(range(3), lengths), np.concatenate([np.arange(n) for n in lengths])
+    spelling, others, before = rng.random(341) * 40, rng.random((341, 3)) / 10, rng.integers(0, 9000, 341) * rng.integers(0, 2, 341)
+    got = cm.bits_in_place(spelling, others, np.column_stack((np.full(341, 9000), before, place)), text)
+    kind = [min(math.ceil(math.log2(b + 1) / 3), 5) for b in before]
+    for t in range(3):
+        trust, rows, end = cm.START * cm.START_WORDS, np.flatnonzero(text == t).tolist(), cm.FIRST_WORDS
+        while rows:
+            now, rows = [r for r in rows if place[r] < end], [r for r in rows if place[r] >= end]
+            settled, trust = trust, trust.copy()
+            for r in now:
+                weights = settled[kind[r]] * [1, 1, before[r] > 0, place[r] > 0]
+                parts = weights / weights.sum() * [2.0 ** -spelling[r], *others[r]]
+                assert math.isclose(got[r], -math.log2(parts.sum()), rel_tol=1e-9)
+                trust[kind[r]] += parts / parts.sum()
+            end *= 2
+
+
 def test_shuffled_words_score_worse(spark, sf_small):
     texts = [r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect() if len((r.text or "").split()) > 50]
     rng = random.Random(3)

@@ -2,30 +2,35 @@
 
 A text is its words, A-Z in lower case, and an end.  Each word is spelled bit
 by bit.  Several predictors vote on every bit, each from what it has seen after
-one context: the last byte, the last two, three or four, or the whole word so
-far.  A logistic mixer weighs the votes, with a set of weights for each number
-of contexts that say anything, learnt online; a last stage corrects the mixed
+one hashed context: the last one, two or three bytes, or the place in the word.
+A logistic mixer weighs the votes, with a set of weights for each number of
+contexts that say anything, learnt online; a last stage corrects the mixed
 probability by how often such bits turned out to be set.
 
-Spelling starts anew with each word, so that each distinct word is spelled
-once a chunk.  What stands before a word counts as well: its probability is a
-mixture of its spelling's, its share of all words, its shares of the words
-after the same last letters and after the same word, and its share of the text
-so far.  How much each of these weighs depends on how often the previous word
-was seen and on how long the text is by then.
+What stands before a word counts as well: its probability is a mixture of its
+spelling's, its share of all words, its share of the words after the same word,
+and its share of the text so far.  How much each of these weighs is learnt
+online within each text, separately by how often the previous word was seen.
 
-The counts of contexts grow with the training texts and fit into no one task.
-Texts are packed into chunks.  Each chunk sends its distinct contexts, with how
-often training texts have them, to the shares of a table that is cut by the
-contexts' hashes; each share adds up what all chunks sent and answers every
-chunk with the votes it needs.  The number of shares follows the size of the
-texts.  Contexts are told apart by 56 bits of hash.
+All counts grow with the training texts and fit into no one task:
 
-Beside the model stands a plain baseline, the add-one unigram score.  A word's
-count is that of a space after the whole word.
+1. Texts are packed into chunks.  Each chunk sends its distinct words, and
+   hashes of its distinct pairs of neighbours, with how often training texts
+   have them, to the shares of a table that is cut by their hashes.
+2. Each share adds up what all chunks sent.  So every word is spelled once for
+   the whole corpus, however many texts have it.  The shares exchange the counts
+   of their words' contexts in the same way.
+3. Each chunk gets back, for its words and pairs, the counts and the costs.
+
+The number of shares follows the size of the texts.  Words are told apart by 64
+bits of hash, pairs by 32 bits within their share: so at any size of the corpus
+about one in a thousand new pairs looks like one that was seen.
+
+Beside the model stands a plain baseline, the add-one unigram score.
 
 Null texts count as empty: an end alone.  Without training texts every bit is
 a coin toss.  Rows with repeated or missing ids are scored each for itself.
+A very long text is a chunk of its own.  Other columns of the table are not read.
 """
 
 from __future__ import annotations
@@ -34,12 +39,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.batches import pieces
@@ -47,19 +51,11 @@ from tributary.llm.language import remainder
 from tributary.session import scratch_dir
 from tributary.sources.tables import read_table
 
-#: Predictors by the last one to four bytes come first, then the one by the word so far.
-ORDERS = 4
-WORD = ORDERS
-PREDICTORS = 5
-#: After the predictors' shares come those of plain counts: of pairs of words, words after last letters, and last letters.
-COUNTED = PREDICTORS
-LAST_LETTERS = 3
-#: A word's probabilities that are mixed: by spelling, by itself, after last letters, after the previous word, and in this text.
-SOURCES = 5
-#: Classes of counts of the previous word, and of places in a text, that have their own mixture.
-CLASSES = 8
-#: Bytes of text for each share of a predictor's table.
-SHARE_BYTES = 8_000_000
+#: Predictors by the last one to three bytes come first, then the one by the place in the word.
+ORDERS = 3
+PREDICTORS = 4
+#: Bytes of text for each share of the tables.
+SHARE_BYTES = 24_000_000
 #: Added to both counts of a context, so that nothing is impossible.
 UNSEEN = 0.4
 #: Votes are sent in steps of this size.
@@ -70,6 +66,14 @@ BLOCK = 1 << 14
 SPACE = 32
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+#: A word's probabilities that are mixed: by spelling, by itself, after the previous word, and in this text.
+SOURCES = 4
+#: What each of them weighs at the start of a text, for previous words seen never, up to 8, up to 64, 512, 4096 times, and more.
+START = np.array([[.30, .45, .00, .25], [.25, .40, .15, .20], [.15, .40, .30, .15], [.10, .35, .40, .15], [.05, .35, .45, .15], [.05, .35, .45, .15]])
+#: The start counts as much as this many words of the text.
+START_WORDS = 20
+#: Words that are scored before the weights change for the first time; then they change whenever the text has doubled.
+FIRST_WORDS = 16
 
 
 def spelled(text: str | None) -> bytes:
@@ -78,6 +82,23 @@ def spelled(text: str | None) -> bytes:
     return b" ".join([*words, b"", b""]) if words else b" "
 
 
+def shut(values: np.ndarray | bytes) -> bytes:
+    """An array in few bytes: the first byte of every value, then the second of every value and so on, compressed."""
+    data = values if isinstance(values, bytes) else values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def opened(data: bytes, kind: type = np.uint8) -> np.ndarray:
+    """What ``shut`` made smaller."""
+    size = int.from_bytes(data[:8], "little")
+    flat = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def all_opened(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [opened(v, kind) for v in column.to_pylist() if v is not None]
+
+
 @lru_cache(maxsize=2)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse."""
@@ -102,79 +123,70 @@ def hashed(context: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def class_of(count: np.ndarray) -> np.ndarray:
-    """0 for 0, then one class for every fourfold."""
-    return np.minimum((np.log2(np.maximum(count, 0.5)) / 2 + 1).astype(np.int64), CLASSES - 1)
-
-
-class Chunk:
-    """Texts spelled one after another: their tokens, and the bytes of every distinct word."""
-
-    def __init__(self, texts: bytes, lengths: np.ndarray, trained: np.ndarray) -> None:
-        """Takes the spelled texts, the length of each, and how often each counts for training."""
-        self.lengths = lengths
-        flat = self.flat = np.frombuffer(texts, np.uint8)
-        size = 1 << len(flat).bit_length()
-        self._inverses = powers(size)[1]
-        self._sums = np.zeros(len(flat) + 1, np.uint64)
-        np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * powers(size)[0][:len(flat)], out=self._sums[1:])
-        ends = np.flatnonzero(flat == SPACE) + 1
-        starts = np.concatenate((np.zeros(1, np.int64), ends[:-1]))
-        #: The number of tokens of each text.
-        self.tokens = np.diff(np.searchsorted(starts, np.cumsum(lengths)), prepend=0)
-        self._starts, self._ends, self._words = starts, ends, self._hash(starts, ends)
-        self.token_times = np.repeat(trained, self.tokens)
-        keys, self.word_of = distinct(self._words)
-        some = np.empty(len(keys), np.int64)  # a token for each word
-        some[self.word_of] = np.arange(len(starts))
-        self.times = np.bincount(self.word_of, self.token_times, len(keys))
-        sizes = (ends - starts)[some]
-        self.word_starts = np.cumsum(sizes) - sizes
-        self.first = np.repeat(starts[some], sizes)
-        self.at = np.arange(len(self.first)) - np.repeat(self.word_starts, sizes) + self.first
-        self.bytes = flat[self.at]
-        self.byte_times = np.repeat(self.times, sizes)
-
-    def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A sum of bytes times powers; dividing by the first power makes it the same at any place."""
-        return (self._sums[end] - self._sums[start]) * self._inverses[start]
+def slices(keys: np.ndarray, shares: int) -> list[slice]:
+    """Where the keys of each share are among keys in order."""
+    edges = [0, *np.searchsorted(keys, np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)).tolist(), len(keys)]
+    return [slice(a, b) for a, b in zip(edges, edges[1:])]
+
+
+def shortened(keys: np.ndarray, share: int, shares: int) -> np.ndarray:
+    """The first 32 bits that tell the keys of one share apart, as steps from key to key."""
+    local = keys - np.uint64((share << 64) // shares) >> np.uint64(33 - shares.bit_length())
+    return np.diff(local.astype(np.uint32), prepend=np.uint32(0))
+
+
+class Words:
+    """Spelled texts as words: where each starts and ends, and its hash."""
+
+    def __init__(self, texts: np.ndarray) -> None:
+        self.texts = texts
+        forth, back = powers(1 << len(texts).bit_length())
+        sums = np.zeros(len(texts) + 1, np.uint64)
+        np.cumsum((texts + np.uint64(1)) * forth[:len(texts)], out=sums[1:])
+        self.ends = np.flatnonzero(texts == SPACE) + 1
+        self.starts = np.concatenate((np.zeros(min(1, len(self.ends)), np.int64), self.ends[:-1]))
+        # A sum of bytes times powers; dividing by the first power makes it the same at any place.
+        self.hashes = hashed((sums[self.ends] - sums[self.starts]) * back[self.starts])
+
+    def pairs(self) -> np.ndarray:
+        """Even hashes of each word with the one before it; the end of a text stands before the next one, and the last one's before the first."""
+        return hashed(np.roll(self.hashes, 1) * np.uint64(3) + self.hashes) & ~np.uint64(1)
+
+    def counts(self, lengths: np.ndarray) -> np.ndarray:
+        """The number of words of each text."""
+        return np.diff(np.searchsorted(self.starts, np.cumsum(lengths)), prepend=0)
+
+    def some(self, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """One word for each of ``n`` places, put one after another, and where each then starts."""
+        one = np.empty(n, np.int64)
+        one[places] = np.arange(len(places))
+        sizes = (self.ends - self.starts)[one]
+        starts = np.cumsum(sizes) - sizes
+        return self.texts[np.arange(sizes.sum()) + np.repeat(self.starts[one] - starts, sizes)], starts
+
+
+class Letters:
+    """Distinct words, how often training texts have each, and the contexts of their letters."""
+
+    def __init__(self, texts: np.ndarray, times: np.ndarray) -> None:
+        self.bytes = texts
+        ends = np.flatnonzero(texts == SPACE) + 1
+        self.word_starts = np.concatenate((np.zeros(min(1, len(ends)), np.int64), ends[:-1]))
+        self._sizes = ends - self.word_starts
+        self.byte_times = np.repeat(times, self._sizes)
 
     def contexts(self) -> Iterator[np.ndarray]:
-        """Per predictor, for each byte of the words: the hash of its context, then the byte itself in the last 8 bits."""
-        recent = np.zeros(len(self.at), np.uint64)
+        """Per predictor, for each byte: the hash of its context, then the byte itself in the last 8 bits."""
+        place = np.arange(len(self.bytes)) - np.repeat(self.word_starts, self._sizes)
+        recent = np.zeros(len(place), np.uint64)
         for predictor in range(PREDICTORS):
             if predictor < ORDERS:
-                back = self.at - predictor - 1
-                byte = np.where(back >= self.first, self.flat[np.maximum(back, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
+                byte = np.where(place > predictor, np.roll(self.bytes, predictor + 1) + np.uint64(1), np.uint64(0))
                 recent = recent | byte << np.uint64(9 * predictor)
                 context = recent
             else:
-                context = self._hash(self.first, self.at)
-            yield hashed(context) & ~np.uint64(255) | self.bytes
-
-    def neighbours(self) -> np.ndarray:
-        """Hashes of three things for each token: the previous word with it, the previous word's last letters with it, and these letters.
-
-        The end of a text stands before the next one, and the last one's before the first.
-        """
-        last = np.zeros(len(self._ends), np.uint64)
-        for i in range(LAST_LETTERS):
-            at = self._ends - 2 - i
-            last = last << np.uint64(9) | np.where(at >= self._starts, self.flat[np.maximum(at, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-        word, before, last = hashed(self._words), hashed(np.roll(self._words, 1) + np.uint64(1)), hashed(np.roll(last, 1) + np.uint64(2))
-        return np.concatenate((hashed(before * np.uint64(3) + word), hashed(last * np.uint64(5) + word), last))
-
-    def repeated(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each token's word stands earlier in its text, and how many tokens do."""
-        text = np.repeat(np.arange(len(self.tokens)), self.tokens)
-        place = np.arange(len(text)) - np.repeat(np.cumsum(self.tokens) - self.tokens, self.tokens)
-        group = text * len(self.times) + self.word_of
-        order = np.argsort(group, kind="stable")
-        ranked = group[order]
-        new = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-        earlier = np.empty(len(text), np.int64)
-        earlier[order] = np.arange(len(text)) - np.repeat(new, np.diff(np.append(new, len(text))))
-        return earlier, place
+                context = np.minimum(place, 255).astype(np.uint64)
+            yield hashed(context * np.uint64(PREDICTORS) + np.uint64(predictor)) & ~np.uint64(255) | self.bytes
 
 
 def votes_of(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -199,19 +211,15 @@ def votes_of(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """Mixing ``weights`` by gate, and how often bits were set (``hits``) of those seen (``tries``), by gate and step of the mixed vote.
-
-    ``sources`` has how many words each source of a probability accounts for, by class of previous word and place.
-    """
+    """Mixing ``weights`` by gate, and how often bits were set (``hits``) of those seen (``tries``), by gate and step of the mixed vote."""
 
     weights: np.ndarray
     hits: np.ndarray
     tries: np.ndarray
-    sources: np.ndarray
 
     @classmethod
     def new(cls) -> Mixer:
-        return cls(np.full((PREDICTORS + 1, PREDICTORS), 0.3), *np.zeros((2, PREDICTORS + 1, STEPS + 1)), np.zeros((CLASSES * CLASSES, SOURCES)))
+        return cls(np.full((PREDICTORS + 1, PREDICTORS), 0.3), *np.zeros((2, PREDICTORS + 1, STEPS + 1)))
 
     @cached_property
     def correction(self) -> np.ndarray:
@@ -227,16 +235,16 @@ class Mixer:
         gate = sum((v != 0).astype(np.int64) for v in votes)
         return gate, sum(w[gate] * v for w, v in zip(self.weights.T.astype(np.float32), votes, strict=True))
 
-    def learn(self, chunk: Chunk, tables: list[np.ndarray], places: list[np.ndarray], rate: float = 0.4) -> None:
+    def learn(self, letters: Letters, tables: list[np.ndarray], places: list[np.ndarray], rate: float = 0.4) -> None:
         """Learn from all words of training texts, some at a time, each time with what was learnt before.
 
         What a word itself added to the counts is left out when it is predicted, once.
         """
-        trained = np.flatnonzero(chunk.byte_times)
+        trained = np.flatnonzero(letters.byte_times)
         blocks = math.ceil(len(trained) / BLOCK)
         for i in range(blocks):
             some = trained[i::blocks]
-            weight = np.sqrt(chunk.byte_times[some]).astype(np.float32)
+            weight = np.sqrt(letters.byte_times[some]).astype(np.float32)
             rows = [t[at[some], 8:] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
             for k in range(8):
                 votes = [r[:, k] for r in rows]
@@ -246,65 +254,72 @@ class Mixer:
                 for p, v in enumerate(votes):
                     self.weights[:, p] += rate / (1 + i / 50) * np.bincount(gate, error * v, PREDICTORS + 1) / total
                 if 2 * i + 1 >= blocks:  # by now the weights have settled
-                    bit = chunk.bytes[some] >> (7 - k) & 1
+                    bit = letters.bytes[some] >> (7 - k) & 1
                     cell = gate * (STEPS + 1) + self._step(np.where(bit, mixed, -mixed))
                     self.hits += np.bincount(cell, weight * bit, self.hits.size).reshape(self.hits.shape)
                     self.tries += np.bincount(cell, weight, self.tries.size).reshape(self.tries.shape)
 
-    def bits(self, chunk: Chunk, tables: list[np.ndarray], places: list[np.ndarray], left_out: int = 0) -> np.ndarray:
-        """What spelling each word costs, in bits; with ``left_out``, as if each had been seen once less."""
-        unlikely = np.ones(len(chunk.at))  # one over the probability of each byte
+    def bits(self, letters: Letters, tables: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
+        """What spelling each word costs, in bits."""
+        unlikely = np.ones(len(letters.bytes))  # one over the probability of each byte
         for i in range(0, len(unlikely), BLOCK):
             part = slice(i, i + BLOCK)
-            rows = [t[at[part], 8 * left_out:8 * left_out + 8] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
+            rows = [t[at[part], :8] * VOTE_STEP for t, at in zip(tables, places, strict=True)]
             for k in range(8):
                 gate, mixed = self._mixed([r[:, k] for r in rows])
-                sign = np.where(chunk.bytes[part] >> (7 - k) & 1, np.float32(1), np.float32(-1))
+                sign = np.where(letters.bytes[part] >> (7 - k) & 1, np.float32(1), np.float32(-1))
                 mixed += sign * self.correction[gate, self._step(sign * mixed)]
                 unlikely[part] *= 1 + np.exp(-mixed)
-        return np.add.reduceat(np.log2(unlikely), chunk.word_starts)
-
-    def learn_sources(self, spelling: np.ndarray, kinds: np.ndarray, others: np.ndarray, rounds: int = 6) -> None:
-        """Learn how much each source accounts for, by expectation and maximisation."""
-        each = np.column_stack((np.maximum(np.exp2(-spelling), 1e-300), others))
-        for _ in range(rounds):
-            weights = self.source_weights if self.sources.any() else np.full(self.sources.shape, 1 / SOURCES)
-            part = weights[kinds] * each
-            part /= part.sum(1, keepdims=True)
-            self.sources = np.column_stack([np.bincount(kinds, p, len(self.sources)) for p in part.T])
-
-    @property
-    def source_weights(self) -> np.ndarray:
-        """Of each source, by class; spelling, which knows every word, always has some weight."""
-        seen = self.sources + np.eye(SOURCES)[0]
-        return seen / seen.sum(1, keepdims=True)
-
-    def token_bits(self, spelling: np.ndarray, kinds: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """What each token costs where it stands, in bits."""
-        weights = self.source_weights[kinds]
-        with np.errstate(divide="ignore"):
-            return -np.logaddexp2(np.log2(weights[:, 0]) - spelling, np.log2((weights[:, 1:] * others).sum(1)))
+        return np.add.reduceat(np.log2(unlikely), letters.word_starts) if len(unlikely) else unlikely
+
+
+def repeated(word_of: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How often each word stands earlier in its text."""
+    order = np.argsort(word_of, kind="stable")  # texts stay together, in order
+    word, of = word_of[order], text[order]
+    new = np.flatnonzero(np.concatenate(([True], (word[1:] != word[:-1]) | (of[1:] != of[:-1]))))
+    earlier = np.empty(len(place), np.int64)
+    earlier[order] = np.arange(len(place)) - np.repeat(new, np.diff(np.append(new, len(place))))
+    return earlier
 
 
-def other_sources(chunk: Chunk, known: np.ndarray, near: np.ndarray, n: int, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each token, and its probability by every source but spelling; with ``left_out``, as if it had been seen once less."""
-    word = known[chunk.word_of]
-    pair, after_last, last = near.reshape(3, -1)
-    before, (earlier, place) = np.roll(word, 1), chunk.repeated()
-    share = lambda some, whole: np.maximum(some - left_out, 0) / np.maximum(whole - left_out, 1)
-    kinds = class_of(before - left_out) * CLASSES + class_of(place)
-    return kinds, np.column_stack((share(word, n), share(after_last, last), share(pair, before), earlier / np.maximum(place, 1)))
+def bits_in_place(spelling: np.ndarray, others: np.ndarray, wholes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """What each word costs where it stands, in bits, by a mixture whose weights follow what predicted the text so far.
 
+    ``others`` are the probabilities by every other source, and ``wholes`` the counts that these are shares of: of all words,
+    of the previous one, and of words before in the text.  Where such a count is 0, its source has no say.
+    """
+    before, place = wholes[:, 1], wholes[:, 2]
+    kinds = len(START)
+    kind = np.minimum(np.ceil(np.log2(before + 1) / 3).astype(np.int64), kinds - 1)
+    cell = text * kinds + kind
+    size = (int(text[-1]) + 1) * kinds
+    trust = np.tile(START * START_WORDS, (size // kinds, 1))
+    bits = np.empty(len(place))
+    stage = np.ceil(np.log2(np.maximum((place + 1) / FIRST_WORDS, 1))).astype(np.int64)
+    for i in range(stage.max() + 1):
+        at = np.flatnonzero(stage == i)
+        weights = trust[cell[at]]
+        weights[:, 1:] *= wholes[at] > 0
+        weights /= weights.sum(1, keepdims=True)
+        by_spelling = np.log2(weights[:, 0]) - spelling[at]
+        each = weights[:, 1:] * others[at]
+        with np.errstate(divide="ignore"):
+            bits[at] = -np.logaddexp2(by_spelling, np.log2(each.sum(1)))
+        trust[:, 0] += np.bincount(cell[at], np.exp2(by_spelling + bits[at]), size)
+        whole = np.exp2(np.minimum(bits[at], 1000))
+        for source in range(1, SOURCES):
+            trust[:, source] += np.bincount(cell[at], each[:, source - 1] * whole, size)
+    return bits
 
-#: Rows are large, so tasks write them in small groups, and hashes have no use for a dictionary.
-WRITTEN = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
-CHUNKS = "chunk long, texts binary, lengths array<long>, trained array<long>, scored array<boolean>"
-SENT = "share int, keys binary, times binary"
-ANSWERS = "chunk long, share int, votes binary, counts binary, n_tokens long, n_words long"
+
+#: Rows are large, so tasks write them in small groups; their columns are compressed already.
+WRITTEN = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false", "compression": "uncompressed"}
+SENT = "share int, words binary, word_times binary, pairs binary, pair_times binary"
 
 
 def packed(docs: DataFrame, shares: int) -> DataFrame:
-    """Rows of two kinds: each chunk with its texts, and what it sends to each share of the table."""
+    """Rows of two kinds: each chunk with its texts, and what it sends to each share of the tables."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,131 +329,190 @@ def packed(docs: DataFrame, shares: int) -> DataFrame:
             for part in pieces(texts):
                 rows = batch.slice(part.start, part.stop - part.start)
                 cut = [spelled(t) for t in texts[part]]
-                lengths, trained = np.array([len(c) for c in cut]), rows.column("trained").to_numpy(zero_copy_only=False).astype(np.int64)
-                chunk = Chunk(b"".join(cut), lengths, trained)
-                one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(cut)], pa.int32()), column)
-                yield row(chunk=pa.array([number]), texts=pa.array([b"".join(cut)]), lengths=one(pa.array(lengths)), trained=one(pa.array(trained)),
+                lengths, trained = np.array([len(c) for c in cut]), rows.column("trained").to_numpy(zero_copy_only=False)
+                whole = b"".join(cut)
+                words = Words(np.frombuffer(whole, np.uint8))
+                yield row(chunk=pa.array([number]), texts=pa.array([shut(whole)]), lengths=pa.array([shut(lengths)]),
                           scored=one(rows.column("scored")), ids=one(rows.column("id")))
-                asked = chain(((c, chunk.byte_times) for c in chunk.contexts()), [(chunk.neighbours(), np.tile(chunk.token_times, 3))])
-                for predictor, (contexts, seen) in enumerate(asked):
-                    keys, places = distinct(contexts)
-                    times = np.bincount(places, seen, len(keys)).astype(np.int64)
-                    for share, at in enumerate(slices(keys, shares)):
-                        if at.stop > at.start:
-                            yield row(chunk=pa.array([number]), share=pa.array([predictor * shares + share], pa.int32()),
-                                      keys=pa.array([keys[at].tobytes()]), times=pa.array([times[at].astype(np.uint32).tobytes()]))
+                trained = np.repeat(trained, words.counts(lengths))
+                keys, places = distinct(words.hashes)
+                times = np.bincount(places, trained, len(keys)).astype(np.int64)
+                letters, starts = words.some(places, len(keys))
+                starts = np.append(starts, len(letters))
+                pairs, pair_times = counted_pairs(words.pairs(), trained)
+                for share, (at, near) in enumerate(zip(slices(keys, shares), slices(pairs, shares))):
+                    if at.stop > at.start or near.stop > near.start:
+                        sent = (letters[starts[at.start]:starts[at.stop]], times[at], shortened(pairs[near], share, shares), pair_times[near])
+                        yield row(chunk=pa.array([number]), share=pa.array([share]), **{
+                            name: pa.array([shut(values)]) for name, values in zip(("words", "word_times", "pairs", "pair_times"), sent)})
                 number += 1
 
-    schema = f"{CHUNKS}, ids array<{id_type}>, {SENT}"
+    schema = f"chunk long, texts binary, lengths binary, scored array<boolean>, ids array<{id_type}>, {SENT}"
     types = docs.sparkSession.createDataFrame([], schema).toArrow().schema
 
+    def one(column: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+
     def row(**columns: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(1, f.type) for f in types], schema=types)
 
     return docs.mapInArrow(run, schema)
 
 
-def slices(keys: np.ndarray, shares: int) -> Iterator[slice]:
-    """Where the keys of each share are among keys in order."""
-    edges = [0, *np.searchsorted(keys, np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)).tolist(), len(keys)]
-    return map(slice, edges, edges[1:])
+def counted_pairs(pairs: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct even hashes in order, and how many of each are trained on; the last bit carries that through a plain sort."""
+    ranked = np.sort(pairs | trained)
+    new = np.flatnonzero(np.concatenate(([True], ranked[1:] >> np.uint64(1) != ranked[:-1] >> np.uint64(1))))
+    return ranked[new] & ~np.uint64(1), np.add.reduceat((ranked & np.uint64(1)).astype(np.int64), new)
 
 
-def answered(sent: DataFrame, shares: int) -> DataFrame:
-    """Per chunk and share, the votes for the keys that the chunk sent, in their order, and counts of whole words and of what stands together.
+def total_words(sent: DataFrame) -> DataFrame:
+    """Per share a row with its distinct words and their counts, and a row for each chunk with the places of its words among them."""
+    def run(table: pa.Table) -> pa.Table:
+        blobs = all_opened(table["words"], np.uint8)
+        words = Words(np.concatenate(blobs))
+        keys, places = distinct(words.hashes)
+        times = np.bincount(places, np.concatenate(all_opened(table["word_times"], np.int64)), len(keys)).astype(np.int64)
+        edges = np.searchsorted(words.starts, np.cumsum([0, *map(len, blobs)]))
+        steps = [shut(np.diff(places[a:b], prepend=np.int32(0))) for a, b in zip(edges, edges[1:])]
+        rest = [None] * len(blobs)
+        return pa.table({
+            "share": pa.array([table["share"][0].as_py()] * (len(blobs) + 1), pa.int32()), "chunk": pa.array([None, *table["chunk"].to_pylist()], pa.int64()),
+            "places": pa.array([None, *steps], pa.binary()), "words": pa.array([shut(words.some(places, len(keys))[0]), *rest], pa.binary()),
+            "times": pa.array([shut(times), *rest], pa.binary()), "n_tokens": pa.array([int(times.sum()), *rest], pa.int64()),
+            "n_words": pa.array([int((times > 0).sum()), *rest], pa.int64())})
 
-    One row of each share also has how many tokens and distinct words it counted in training texts.
-    """
+    return sent.groupBy("share").applyInArrow(run, "share int, chunk long, places binary, words binary, times binary, n_tokens long, n_words long")
+
+
+def total_pairs(sent: DataFrame) -> DataFrame:
+    """Per share and chunk, how often training texts have each pair that the chunk sent, in their order."""
     def run(table: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
+        blobs = [np.cumsum(steps, dtype=np.uint32) for steps in all_opened(table["pairs"], np.uint32)]
         keys, places = distinct(np.concatenate(blobs))
-        times = np.bincount(places, np.concatenate([np.frombuffer(t.as_py(), np.uint32) for t in table["times"]]), len(keys))
-        kind = table["share"][0].as_py() // shares
-        votes = votes_of(keys, times) if kind != COUNTED else np.empty((len(keys), 0), np.int8)
-        whole = (keys & np.uint64(255) == SPACE) & (kind == WORD)
-        counted = whole | (kind == COUNTED)
+        times = np.bincount(places, np.concatenate(all_opened(table["pair_times"], np.int64)), len(keys)).astype(np.int64)
         edges = np.cumsum([0, *map(len, blobs)])
-        mine = [places[a:b] for a, b in zip(edges, edges[1:])]
-        only_first = lambda n: pa.array([int(n), *[0] * (len(blobs) - 1)], pa.int64())
-        return pa.table({
-            "chunk": table["chunk"], "share": table["share"], "votes": pa.array([votes[m].tobytes() for m in mine], pa.binary()),
-            "counts": pa.array([times[m[counted[m]]].tobytes() for m in mine], pa.binary()),
-            "n_tokens": only_first(times[whole].sum()), "n_words": only_first((times[whole] > 0).sum())})
+        return pa.table({"chunk": table["chunk"], "share": table["share"],
+                         "pairs": pa.array([shut(times[places[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())})
 
-    return sent.groupBy("share").applyInArrow(run, ANSWERS)
+    return sent.groupBy("share").applyInArrow(run, "chunk long, share int, pairs binary")
 
 
-def opened(texts: pa.Table, answers: pa.Table) -> tuple[Chunk, list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
-    """A chunk, the votes of each predictor with the place of each byte's votes, and training counts of each word and of its neighbours."""
-    lengths, trained = (texts[c][0].values.to_numpy() for c in ("lengths", "trained"))
-    chunk = Chunk(texts["texts"][0].as_py(), lengths, trained)
-    answers = answers.sort_by("share")  # shares are in the order of predictors, then keys
-    votes = np.frombuffer(b"".join(answers["votes"].to_pylist()), np.int8).reshape(-1, 16)
-    counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), float)
+def votes_for(words: DataFrame, shares: int) -> DataFrame:
+    """The votes for all letters of each share's words, by predictor and part of its contexts."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for share, texts, times in zip(*(batch.column(c).to_pylist() for c in ("share", "words", "times"))):
+                letters = Letters(opened(texts), opened(times, np.int64))
+                for predictor, contexts in enumerate(letters.contexts()):
+                    keys, places = distinct(contexts)
+                    seen = np.bincount(places, letters.byte_times, len(keys)).astype(np.int64)
+                    # A context's next bytes stay in one part, as only the last 8 bits of the keys differ.
+                    for part, at in enumerate(slices(keys & ~np.uint64(255), shares)):
+                        if at.stop > at.start:
+                            yield pa.RecordBatch.from_pydict({
+                                "share": pa.array([share], pa.int32()), "part": pa.array([predictor * shares + part], pa.int32()),
+                                "keys": pa.array([shut(np.diff(keys[at], prepend=np.uint64(0)))], pa.binary()), "seen": pa.array([shut(seen[at])], pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        blobs = [np.cumsum(steps, dtype=np.uint64) for steps in all_opened(table["keys"], np.uint64)]
+        keys, places = distinct(np.concatenate(blobs))
+        votes = votes_of(keys, np.bincount(places, np.concatenate(all_opened(table["seen"], np.int64)), len(keys)))
+        edges = np.cumsum([0, *map(len, blobs)])
+        return pa.table({"share": table["share"], "part": table["part"],
+                         "votes": pa.array([shut(votes[places[a:b]].tobytes()) for a, b in zip(edges, edges[1:])], pa.binary())})
+
+    asked = words.mapInArrow(ask, "share int, part int, keys binary, seen binary")
+    return asked.groupBy("part").applyInArrow(answer, "share int, part int, votes binary")
+
+
+def with_votes(words: pa.Table, votes: pa.Table) -> tuple[Letters, list[np.ndarray], list[np.ndarray]]:
+    """The letters of a share's words, the votes of each predictor, and the place of each letter's votes among them."""
+    texts, times = (next(v for v in words[c].to_pylist() if v is not None) for c in ("words", "times"))
+    letters = Letters(opened(texts), opened(times, np.int64))
+    votes = votes.sort_by("part")  # parts are in the order of predictors, then keys
+    rows = np.concatenate([v.view(np.int8).reshape(-1, 16) for v in all_opened(votes["votes"], np.uint8)])
     tables, places, at = [], [], 0
-    for predictor, contexts in enumerate(chunk.contexts()):
+    for contexts in letters.contexts():
         keys, place = distinct(contexts)
-        tables.append(votes[at:at + len(keys)])
+        tables.append(rows[at:at + len(keys)])
         places.append(place)
         at += len(keys)
-        if predictor == WORD:
-            of_key = np.zeros(len(keys))
-            whole = np.flatnonzero(keys & np.uint64(255) == SPACE)
-            of_key[whole] = counts[:len(whole)]
-            known = of_key[place[np.append(chunk.word_starts[1:], len(place)) - 1]]
-    return chunk, tables, places, known, counts[len(whole):][distinct(chunk.neighbours())[1]]
-
-
-def learnt(chunks: DataFrame, answers: DataFrame, n: int) -> Mixer:
-    """Every chunk learns by itself; weights are averaged by how much each gate has seen."""
-    def run(texts: pa.Table, votes: pa.Table) -> pa.Table:
-        chunk, tables, places, known, near = opened(texts, votes)
+    return letters, tables, places
+
+
+def learnt(words: DataFrame, votes: DataFrame) -> Mixer:
+    """Every share learns by itself from all its words; weights are averaged by how much each gate has seen."""
+    def run(words: pa.Table, votes: pa.Table) -> pa.Table:
         mixer = Mixer.new()
-        mixer.learn(chunk, tables, places)
-        kinds, others = other_sources(chunk, known, near, n, left_out=1)
-        some = chunk.token_times > 0
-        mixer.learn_sources(mixer.bits(chunk, tables, places, left_out=1)[chunk.word_of][some], kinds[some], others[some])
+        mixer.learn(*with_votes(words, votes))
         seen = mixer.tries.sum(1)
-        values = np.concatenate([(mixer.weights * seen[:, None]).ravel(), mixer.hits.ravel(), mixer.tries.ravel(), mixer.sources.ravel()])
+        values = np.concatenate([(mixer.weights * seen[:, None]).ravel(), mixer.hits.ravel(), mixer.tries.ravel()])
         return pa.table({"cell": np.arange(len(values), dtype=np.int32), "value": values})
 
-    cells = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, "cell int, value double")
+    cells = words.groupBy("share").cogroup(votes.groupBy("share")).applyInArrow(run, "cell int, value double")
     mixer = Mixer.new()
-    values = np.zeros(mixer.weights.size + 2 * mixer.hits.size + mixer.sources.size)
+    values = np.zeros(mixer.weights.size + 2 * mixer.hits.size)
     for r in cells.groupBy("cell").agg(F.sum("value").alias("value")).collect():  # of fixed size
         values[r.cell] = r.value
-    weights, hits, tries, sources = np.split(values, np.cumsum([mixer.weights.size, mixer.hits.size, mixer.tries.size]))
-    mixer.sources = sources.reshape(mixer.sources.shape)
+    weights, hits, tries = np.split(values, np.cumsum([mixer.weights.size, mixer.hits.size]))
     mixer.hits, mixer.tries = hits.reshape(mixer.hits.shape), tries.reshape(mixer.tries.shape)
     seen = mixer.tries.sum(1)
     mixer.weights[seen > 0] = weights.reshape(mixer.weights.shape)[seen > 0] / seen[seen > 0, None]
     return mixer
 
 
+def spelling_costs(words: DataFrame, votes: DataFrame, mixer: Mixer) -> DataFrame:
+    """Per share and chunk, what spelling each of the chunk's words costs, and how often training texts have it."""
+    def run(words: pa.Table, votes: pa.Table) -> pa.Table:
+        bits = mixer.bits(*with_votes(words, votes)).astype(np.float32)
+        times = all_opened(words["times"], np.int64)[0]
+        words = words.filter(words["chunk"].is_valid())
+        places = [np.cumsum(steps) for steps in all_opened(words["places"], np.int32)]
+        return pa.table({"chunk": words["chunk"], "share": words["share"], "costs": pa.array([shut(bits[p]) for p in places], pa.binary()),
+                         "times": pa.array([shut(times[p]) for p in places], pa.binary())})
+
+    return words.groupBy("share").cogroup(votes.groupBy("share")).applyInArrow(run, "chunk long, share int, costs binary, times binary")
+
+
 def score_marked(docs: DataFrame, trained: Column, scored: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score the documents that ``scored`` marks by a model of those that ``trained`` marks; see ``score_texts``."""
-    folder = scratch_dir(docs.sparkSession, "context-mixing")
+    spark = docs.sparkSession
+    folder = scratch_dir(spark, "context-mixing")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"), scored.alias("scored"))
     shares = math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARE_BYTES)
-    packed(docs, shares).write.options(**WRITTEN).parquet(f"{folder}/chunks")
-    rows = docs.sparkSession.read.parquet(f"{folder}/chunks")
-    chunks = rows.where("share IS NULL").select("chunk", "texts", "lengths", "trained", "scored", "ids")
-    answered(rows.where("share IS NOT NULL").select("chunk", "share", "keys", "times"), shares).write.options(**WRITTEN).parquet(f"{folder}/answers")
-    answers = docs.sparkSession.read.parquet(f"{folder}/answers")
-    n, v = answers.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
-    answers = answers.select("chunk", "share", "votes", "counts")
-    mixer = learnt(chunks, answers, n)
-
-    def run(texts: pa.Table, votes: pa.Table) -> pa.Table:
-        chunk, tables, places, known, near = opened(texts, votes)
-        bits = mixer.token_bits(mixer.bits(chunk, tables, places)[chunk.word_of], *other_sources(chunk, known, near, n))
-        of_token = np.column_stack((bits, np.log10(known + 1)[chunk.word_of], known[chunk.word_of] > 0))
-        sums = np.add.reduceat(of_token, np.cumsum(chunk.tokens) - chunk.tokens)
-        bits, logs, n_known = sums.T
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.options(**WRITTEN).parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rows = stored(packed(docs, shares), "chunks")
+    chunks, sent = rows.where("share IS NULL").select("chunk", "texts", "lengths", "scored", "ids"), rows.where("share IS NOT NULL")
+    words = stored(total_words(sent.select("chunk", "share", "words", "word_times")), "words")
+    n, v = words.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    lists = words.where("chunk IS NULL").select("share", "words", "times")
+    votes = stored(votes_for(lists, shares), "votes")
+    costs = spelling_costs(words.select("share", "chunk", "places", "words", "times"), votes, learnt(lists, votes))
+    answers = costs.unionByName(total_pairs(sent.select("chunk", "share", "pairs", "pair_times")), allowMissingColumns=True)
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        lengths, answers = opened(texts["lengths"][0].as_py(), np.int64), answers.sort_by("share")
+        words = Words(opened(texts["texts"][0].as_py()))
+        tokens = words.counts(lengths)
+        costs, times, pairs = (np.concatenate(all_opened(answers[c], kind)) for c, kind in (("costs", np.float32), ("times", np.int64), ("pairs", np.int64)))
+        word_of = distinct(words.hashes)[1]
+        known = times[word_of]
+        text = np.repeat(np.arange(len(tokens)), tokens)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(tokens) - tokens, tokens)
+        seen = np.column_stack((known, pairs[distinct(words.pairs())[1]], repeated(word_of, text, place)))
+        wholes = np.column_stack((np.full(len(text), n), np.roll(known, 1), place if n else np.zeros_like(place)))
+        bits = bits_in_place(costs[word_of].astype(float), seen / np.maximum(wholes, 1), wholes, text)
+        firsts = np.cumsum(tokens) - tokens
+        bits, logs, n_known = (np.add.reduceat(of_token, firsts) for of_token in (bits, np.log10(times + 1)[word_of], (known > 0).astype(np.int64)))
         out = pa.table({
-            id_col: texts["ids"].combine_chunks().flatten(), "n_tokens": chunk.tokens, "n_known": n_known.astype(np.int64),
-            "train_tokens": np.full(len(bits), n), "base_score": logs - chunk.tokens * math.log10(n + v + 1),
-            "score": -bits * math.log10(2), "bits_per_byte": bits / chunk.lengths})
+            id_col: texts["ids"].combine_chunks().flatten(), "n_tokens": tokens, "n_known": n_known,
+            "train_tokens": np.full(len(bits), n), "base_score": logs - tokens * math.log10(n + v + 1),
+            "score": -bits * math.log10(2), "bits_per_byte": bits / lengths})
         return out.filter(texts["scored"].combine_chunks().flatten())
 
     id_type = docs.schema["id"].dataType.simpleString()
