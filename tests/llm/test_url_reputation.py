@@ -47,6 +47,26 @@ def test_registered_domains(spark):
     assert [tuple(r) for r in rows] == [("b.co.uk", "co.uk"), ("b.com", "com"), ("localhost", "localhost"), ("", "")]
 
 
+def test_ports_addresses_and_country_suffixes(spark):
+    cases = {  # host: site, domain, suffix
+        "spam.com:8080": ("spam.com", "spam.com", "com"), "me:x@a.spam.com:": ("a.spam.com", "spam.com", "com"),
+        "spam.com.": ("spam.com", "spam.com", "com"), "10.0.3.4:80": ("10.0.3.4", "10.0.3.4", "[ip]"),
+        "99.1.3.4": ("99.1.3.4", "99.1.3.4", "[ip]"), "[::1]:443": ("[::1]", "[::1]", "[ip]"), "[::1]": ("[::1]", "[::1]", "[ip]"),
+        "a.tax.gov.in": ("a.tax.gov.in", "tax.gov.in", "gov.in"), "gov.in": ("gov.in", "gov.in", "gov.in"),
+        "a.me.pages.dev": ("a.me.pages.dev", "me.pages.dev", "pages.dev"), "": ("", "", "")}
+    hosts = spark.createDataFrame([(i, h) for i, h in enumerate(cases)], "i int, host string").withColumn("site", u.site_of(F.col("host")))
+    more = ("pages.dev",)
+    rows = hosts.orderBy("i").select("site", u.domain_of(F.col("site"), more), u.suffix_of(F.col("site"), more)).collect()
+    assert [tuple(r) for r in rows] == list(cases.values())
+
+
+def test_a_port_shares_the_reputation_of_its_host(spark):
+    known = spark.createDataFrame([("spam.com:8080", 190, 200), ("10.0.3.4", 190, 200), ("99.1.3.4", 0, 200), ("b.org", 0, 200)], OUTCOMES)
+    urls = ["http://spam.com/a", "http://spam.com:81/a", "http://10.0.3.4/", "http://99.1.3.4:80/"]
+    rows = u.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), known).orderBy("page_id").collect()
+    assert [(r.host, r.verdict) for r in rows] == [("spam.com", "block"), ("spam.com:81", "block"), ("10.0.3.4", "block"), ("99.1.3.4:80", "allow")]
+
+
 def test_outcomes_come_from_the_document_a_page_shows(spark):
     pages = spark.createDataFrame([("http://h.com/en/5?p=1",), ("http://h.com/en/6.html",), ("http://h.com/x",), (None,)], "url string")
     labels = spark.createDataFrame([(5, 1, 0), (6, 1, 1), (7, 0, 0), (6, None, None)], "doc_id long, quality int, toxic int")

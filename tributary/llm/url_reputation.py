@@ -9,6 +9,8 @@ blocked if even the lower bound of its rate is above the limit.
 
 Null addresses and those without ``://`` have an empty host and path; no rule
 fits them, and their verdict comes from the outcomes of all such pages.
+Reputation disregards user names and ports.  An IP address is a domain of its
+own, under one prior for all IP addresses.
 Without any labels nothing is blocked.  Repeated rows each get a verdict.
 """
 
@@ -25,8 +27,9 @@ from tributary.session import scratch_dir
 from tributary.sources.tables import read_table
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Suffixes of two labels under which domains are registered.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+#: Kinds of organisations for which most countries register domains under a label of its own, such as co.uk or gov.in.
+SECOND_LEVEL = r"^(ac|co|com|edu|go|gob|gouv|gov|mil|ne|net|nhs|nic|or|org|sch)\.[a-z]{2}$"
+IP_ADDRESS = r"^([0-9]+(\.[0-9]+){3}|\[.*\])$"
 #: A prior counts as so many pages at least and at most.
 WEAKEST, STRONGEST = 1.0, 1e4
 
@@ -61,14 +64,26 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-def suffix_of(host: Column) -> Column:
+def site_of(host: Column) -> Column:
+    """The host without user name, port and closing dot."""
+    return F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*)?\z", "")
+
+
+def is_long_suffix(two: Column, suffixes: tuple[str, ...]) -> Column:
+    return two.rlike(SECOND_LEVEL) | two.isin(*suffixes)
+
+
+def suffix_of(host: Column, suffixes: tuple[str, ...] = ()) -> Column:
+    """What the host's domain is registered under; ``suffixes`` adds further ones of two labels, such as ``github.io``."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*LONG_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return (F.when(host.rlike(IP_ADDRESS), "[ip]").when(is_long_suffix(two, suffixes), two)
+            .otherwise(F.substring_index(host, ".", -1)))
 
 
-def domain_of(host: Column) -> Column:
-    return F.when(F.substring_index(host, ".", -2).isin(*LONG_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(
-        F.substring_index(host, ".", -2))
+def domain_of(host: Column, suffixes: tuple[str, ...] = ()) -> Column:
+    two = F.substring_index(host, ".", -2)
+    return (F.when(host.rlike(IP_ADDRESS), host).when(is_long_suffix(two, suffixes), F.substring_index(host, ".", -3))
+            .otherwise(two))
 
 
 def prior_strength(groups: DataFrame) -> float:
@@ -87,12 +102,12 @@ def prior_strength(groups: DataFrame) -> float:
     return STRONGEST if share <= 0 else min(STRONGEST, max(WEAKEST, 1 / share - 1))
 
 
-def host_reputations(hosts: DataFrame, certainty: float = 1.645) -> DataFrame:
+def host_reputations(hosts: DataFrame, certainty: float = 1.645, suffixes: tuple[str, ...] = ()) -> DataFrame:
     """Posterior of each host's rate of bad pages, from one row per host with ``bad`` and ``labelled``.
 
     Gives ``rate`` and its one-sided ``lower`` bound, by default of 95 %.
     """
-    hosts = hosts.withColumns({"suffix": suffix_of(F.col("host")), "domain": domain_of(F.col("host"))})
+    hosts = hosts.withColumns({"suffix": suffix_of(F.col("host"), suffixes), "domain": domain_of(F.col("host"), suffixes)})
     seen = hosts.agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).first()
     sums = [F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")]
     overall = seen.bad / seen.labelled if seen.labelled else 0.0
@@ -111,22 +126,24 @@ def host_reputations(hosts: DataFrame, certainty: float = 1.645) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = (), limit: float = 0.5,
-               id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+               id_col: str = "page_id", url_col: str = "url", suffixes: tuple[str, ...] = ()) -> DataFrame:
     """Per page its id, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``rate`` and ``lower`` bound.
 
     ``outcomes`` has ``host``, ``bad`` and ``labelled``, any number of rows per
     host.  The longest rule that fits decides; without one, a host is blocked
-    if the lower bound of its rate is above ``limit``.
+    if the lower bound of its rate is above ``limit``.  ``suffixes`` are those
+    of two labels that domains are registered under, beside the usual ones.
     """
     folder = scratch_dir(pages.sparkSession, "reputation")
     url = F.col(url_col)
     parts = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"))
-    known = outcomes.select("host", "bad", "labelled").union(
-        parts.select("host", F.lit(0).alias("bad"), F.lit(0).alias("labelled")))
+    known = outcomes.select(site_of(F.col("host")).alias("host"), "bad", "labelled").union(
+        parts.select(site_of(F.col("host")), F.lit(0).alias("bad"), F.lit(0).alias("labelled")))
     hosts = stored(known.groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")), f"{folder}/hosts")
-    fit = parts.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
+    fit = parts.withColumns({"fit": longest_rule(F.col("host"), F.col("path"), rules), "site": site_of(F.col("host"))})
+    rates = host_reputations(hosts, suffixes=suffixes).select(F.col("host").alias("site"), "rate", "lower")
     own = F.when(F.col("lower") > limit, "block").otherwise("allow")
-    return (fit.join(host_reputations(hosts), "host", "left")
+    return (fit.join(rates, "site", "left")
             .select(id_col, "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", own).alias("verdict"),
                     "rate", "lower"))
 
