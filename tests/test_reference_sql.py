@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck, duck_rows, spark_rows
-from tributary.plans import analysis, corrections, extracts, gold, quality, reports, silver
+from tributary.plans import analysis, corrections, extracts, gold, quality, relationships, reports, silver
 from tributary.plans.sql import BLOCKS, names, reference_sql
 from tributary.streaming import waves
 
@@ -63,6 +63,7 @@ QUERIES = {
     "claims_by_segment_hot_keys": analysis.claims_by_segment_hot_keys,
     "cost_per_member_month_by_plan": analysis.cost_per_member_month_by_plan,
     "provider_as_of_snapshot_series": analysis.provider_as_of_snapshot_series,
+    "patient_provider_history": relationships.patient_provider_history,
     "patient_history_from_snapshots": extracts.patient_history_from_snapshots,
     "event_log_compaction": waves.event_log_compaction,
     "erase_deleted_patients": corrections.erase_deleted_patients,
