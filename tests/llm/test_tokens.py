@@ -49,6 +49,11 @@ def test_records_hold_the_library_s_ids_in_id_order(spark, texts, tmp_path):
     assert few == len(range(3, len(texts), 7))
 
 
+def test_folders_on_s3_have_the_name_that_arrow_knows():
+    same = ["s3://b/a", "hdfs://n/s3a://x", "file:///s3a", "/tmp/s3n"]
+    assert [token_records.address(f) for f in ["s3a://b/a", "s3n://b/a", *same]] == ["s3://b/a", "s3://b/a", *same]
+
+
 def test_a_damaged_record_is_noticed():
     record = token_records.frame(b"\x01\x00\x02\x00")
     assert token_records.unframe(record) == b"\x01\x00\x02\x00"

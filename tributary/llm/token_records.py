@@ -92,6 +92,11 @@ def unframe(record: bytes) -> bytes:
     return body
 
 
+def address(folder: str) -> str:
+    """The folder as Arrow names it: Hadoop's names for S3, ``s3a`` and ``s3n``, are its ``s3``, with credentials from the environment."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def write_records(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Write every document's tokens and the end id below ``folder``; returns the stored index.
@@ -110,7 +115,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, number = word_tokens(tokenizer.value), TaskContext.get().partitionId()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(address(folder))
         name, out, offset = f"records-{number:06d}-{uuid.uuid4().hex[:12]}.bin", None, 0
         for batch in batches:
             if not out:
@@ -143,7 +148,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(address(folder))
         name = source = None
         for batch in batches:
             ids, held, start = [], 0, 0
