@@ -121,6 +121,16 @@ def test_history_matches_fold(spark, seed, width):
     assert got == expected
 
 
+def test_history_in_place_equals_history_without_a_shuffle(spark):
+    events = changes.prepare_events(spark.createDataFrame(
+        [("A", "u", 1, "x"), ("A", "u", 1, "y"), ("A", "u", 3, "y"), ("A", "d", 5, None), ("A", "u", 6, "y"), ("A", "u", 4, None), ("B", "d", 1, "x")],
+        "k string, op string, s int, t string").withColumn("s", F.timestamp_seconds("s")), ["k"], "s", ["t"])
+    dealt = events.repartition(2, "k")
+    found = changes.history_in_place(dealt, ["k"], "s", ["t"], ["t"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, changes.history(events, ["k"], "s", ["t"], ["t"]).select(found.columns).collect()))
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_latest_state_matches_fold(spark, seed):
     events = _random_events(seed)

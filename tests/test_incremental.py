@@ -253,3 +253,17 @@ def test_replayed_row_changes_give_the_table_after_every_batch(spark):
         table = table - gone | {row for change, row in rows if change in ("insert", "update_after")}
         assert table == tables[i]
         assert len(rows) == len(set(rows))
+
+
+def test_folding_a_batch_takes_few_jobs(spark):
+    events = _random_events(43, keys=40)
+    merge = _merge(spark, "scd2")
+    merge.apply(spark.createDataFrame(_rows(events[::2]), DDL), 0)
+    spark.sparkContext.setJobGroup("one batch", "")
+    try:
+        merge.apply(spark.createDataFrame(_rows(events[1::2]), DDL), 1)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("one batch"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs <= 12
+    assert _read(merge) == _batch_result(spark, events, "scd2")

@@ -216,6 +216,27 @@ def history(events: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[
                     F.col("_start").alias(start_col), F.col("_next_seq").alias(end_col)))
 
 
+def history_in_place(events: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[str],
+                     tracked: Sequence[str], start_col: str = "__START_AT", end_col: str = "__END_AT") -> DataFrame:
+    """The same as :func:`history`, for events that are partitioned by (some of) their keys already.
+
+    One sort puts each key's events in order, and nothing is shuffled.  A key is
+    scanned by one task, so this is for keys known not to hold a large share of all events.
+    """
+    keys = list(keys)
+    copies = Window.partitionBy(*keys).orderBy(seq, DELETE, *payload)  # the one that counts is the last
+    last = events.withColumn("_next", F.lead(seq).over(copies)).where(F.col("_next").isNull() | (F.col("_next") != F.col(seq))).drop("_next")
+    in_order = Window.partitionBy(*keys).orderBy(seq)
+    starts = F.col(DELETE) | F.coalesce(F.lag(DELETE).over(in_order), F.lit(True))
+    if tracked:
+        starts = starts | _differs([F.col(c) for c in tracked], [F.lag(c).over(in_order) for c in tracked])
+    marked = last.withColumn("_boundary", starts)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = marked.select(*keys, *payload, seq, DELETE, F.max(F.when(F.col("_boundary"), F.col(seq))).over(so_far).alias(start_col),
+                           F.lead(seq).over(in_order).alias(end_col), F.lead("_boundary").over(in_order).alias("_closing"))
+    return placed.where(~F.col(DELETE) & F.coalesce("_closing", F.lit(True))).drop(DELETE, "_closing")
+
+
 def transitions(events: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[str],
                 tracked: Sequence[str],
                 segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tributary.operators.changes import current_versions
 
+#: Words of 64 bits in the map of wanted keys.
+MAP_WORDS = 1 << 19
+
 
 def join_current(facts: DataFrame, scd2: DataFrame, key: str, columns: Sequence[str],
                  end_col: str = "__END_AT") -> DataFrame:
@@ -69,3 +72,19 @@ def join_valid_at(facts: DataFrame, scd2: DataFrame, key: str, at: Column, colum
         *facts.columns,
         *[F.when(use_open, F.col(f"_o_{c}")).otherwise(F.col(f"_c_{c}")).alias(prefix + c)
           for c in columns])
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose keys are among those of ``wanted``, and a few others, found before anything is shuffled.
+
+    The wanted keys are hashed to the bits of a map of fixed size, at most some
+    20 MB, that every task gets.  No match is lost; with very many wanted keys
+    more of the other rows pass, so an exact step has to follow.
+    """
+    def place(bits: int, divisor: int) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(*keys), bits), F.lit(divisor)).cast("int")
+
+    words = (wanted.groupBy(place(0, MAP_WORDS).alias("_word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place(32, 64))).alias("_bits")))
+    found = rows.withColumn("_word", place(0, MAP_WORDS)).join(F.broadcast(words), "_word")
+    return found.where(F.getbit("_bits", place(32, 64)) == 1).select(*rows.columns)

@@ -39,13 +39,18 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import changes
+from tributary.operators.joins import likely_matches
 from tributary.sources.small_files import read_settings, remove, write_settings
 
 ROWS_PER_BUCKET = 1_000_000
+#: Rows worth a task of their own while there are cores to spare.
+ROWS_PER_TASK = 50_000
+#: Files' worth of rows in a bucket from which a single key may have too many for one task.
+LARGE_BUCKET = 4
 BUCKET = "_bucket"
 BATCH = "_batch"
 PART = "_part"
@@ -72,6 +77,7 @@ class Generation:
     batches: int = 0   # since it began
     part: int = 0      # the target's last part; numbers are never used twice
     unmerged: bool = False  # the log has events that the target lacks
+    largest: int = 0   # at most so many events are logged in any bucket, and so for any key
 
 
 @dataclass
@@ -79,7 +85,8 @@ class KeyedMerge:
     """Maintains one silver table (type 1 or type 2) from change batches.
 
     ``fold`` turns prepared events (keys, seq, ``is_delete``, payload) into the
-    target rows; :func:`scd1_fold` and :func:`scd2_fold` build the usual two.
+    target rows; :func:`scd1_fold` and :func:`scd2_fold` build the usual two.  It
+    is told whether each key's events lie together in one partition already.
     ``buckets`` is for a table that does not exist yet, by default about one for
     a million rows of the first batch; later generations have at least as many.
     A batch's rows of a bucket are one file, or several past ``rows_per_file``
@@ -144,9 +151,9 @@ class KeyedMerge:
         """The bucket of a row's keys, of so many."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
-    def _retained(self, events: DataFrame) -> DataFrame:
-        """What the log keeps of prepared events."""
-        return changes.one_event_per_sequence(events, self.keys, self.seq, self.payload)
+    def _retained(self, events: DataFrame, *place: str) -> DataFrame:
+        """What the log keeps of prepared events; columns that say where a key lies may be carried."""
+        return changes.one_event_per_sequence(events, [*self.keys, *place], self.seq, self.payload)
 
     def apply(self, batch: DataFrame, batch_id: int) -> list[int]:
         """Merge one batch of raw change events; returns the buckets it touches.
@@ -155,18 +162,14 @@ class KeyedMerge:
         is ignored).  ``batch_id`` must be stable across retries of the batch.
         """
         current = self._opened(batch)
-        events = self._retained(changes.prepare_events(batch, self.keys, self.seq, self.payload))
-        logged = (events.select(*self.keys, self.seq, changes.DELETE, *self.payload)
-                  .withColumns({BUCKET: self.bucket(current.buckets), BATCH: F.lit(int(batch_id))}).persist())
-        try:
-            sizes = self._write(logged, f"{current.folder}/log", [BUCKET, BATCH])
-            if not sizes:
-                return []
-            current = self._enforce(replace(current, added=current.added + sum(sizes.values()), batches=current.batches + 1,
-                                            part=current.part + 1))
-            self._write_part(current, sizes, logged.select(*self.keys, BUCKET).distinct())
-        finally:
-            logged.unpersist()
+        events = changes.prepare_events(batch, self.keys, self.seq, self.payload)
+        sizes = self._sizes(events, current.buckets)
+        if not sizes:
+            return []
+        self._write_log(events, sizes, current.folder, current.buckets, int(batch_id))
+        current = self._enforce(replace(current, added=current.added + sum(sizes.values()), batches=current.batches + 1,
+                                        part=current.part + 1, largest=current.largest + max(sizes.values())))
+        self._write_part(current, sizes, int(batch_id))
         for hook in self.after_write:
             hook(self, sorted(sizes))
         if current.batches >= MANY_BATCHES or current.batches >= FEW_BATCHES and current.added >= current.rows:
@@ -177,14 +180,49 @@ class KeyedMerge:
         """Retain many batches in one write, each in its own folders; the next compaction merges them."""
         current = self._opened(events)
         events = changes.prepare_events(events, self.keys, self.seq, [*self.payload, batch_col])
-        events = changes.one_event_per_sequence(events, [*self.keys, batch_col], self.seq, self.payload)
-        logged = events.withColumn(BUCKET, self.bucket(current.buckets)).withColumnRenamed(batch_col, BATCH).persist()
-        try:
-            self._write(logged, f"{current.folder}/log", [BUCKET, BATCH])
-        finally:
-            logged.unpersist()
+        sizes = self._sizes(events, current.buckets)
+        self._write_log(events.withColumnRenamed(batch_col, BATCH), sizes, current.folder, current.buckets)
         self._enforce(replace(current, batches=current.batches + 1, unmerged=True))
 
+    def _large(self, rows: int) -> bool:
+        """Whether so many rows in a bucket may mean a key with too many for one task."""
+        return rows > LARGE_BUCKET * self.rows_per_file
+
+    def _sizes(self, events: DataFrame, buckets: int) -> dict[int, int]:
+        """The number of events, repeats included, of each bucket that has any."""
+        return {r[0]: r[1] for r in events.groupBy(self.bucket(buckets)).count().collect()}
+
+    def _in_place(self, rows: DataFrame, count: int, buckets: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Deal rows out once, by bucket, and take a step that groups them by keys and bucket where they then lie.
+
+        A task has rows of one bucket only, so what it returns can be written as
+        it is.  While there are fewer buckets than cores, each is dealt to several tasks.
+        """
+        tasks = max(min(self.spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK), -(-count // self.rows_per_file))
+        slices = buckets * max(1, -(-tasks // buckets))
+        dealt = rows.withColumn(BUCKET, self.bucket(slices)).repartitionById(slices, BUCKET)
+        return step(dealt).withColumn(BUCKET, F.pmod(BUCKET, F.lit(buckets)))
+
+    def _write_log(self, events: DataFrame, sizes: dict[int, int], folder: str, buckets: int, batch_id: int | None = None) -> None:
+        """Log events as one batch, or each in the batch that it names.
+
+        In a large bucket repeats collapse before rows are dealt out, and a hot key's events are spread over tasks.
+        """
+        named = [BATCH] if batch_id is None else []
+
+        def retained(rows: DataFrame, *place: str) -> DataFrame:
+            kept = changes.one_event_per_sequence(rows, [*self.keys, *place, *named], self.seq, self.payload) if named else self._retained(rows, *place)
+            return kept if named else kept.withColumn(BATCH, F.lit(batch_id))
+
+        if self._large(max(sizes.values(), default=0)):
+            self._write(retained(events).withColumn(BUCKET, self.bucket(buckets)), f"{folder}/log", [BUCKET, BATCH], sizes)
+        else:
+            self._put(self._in_place(events, sum(sizes.values()), buckets, lambda rows: retained(rows, BUCKET)), f"{folder}/log", [BUCKET, BATCH])
+
+    @staticmethod
+    def _put(rows: DataFrame, path: str, partitions: list[str]) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
     def _write(self, rows: DataFrame, path: str, partitions: list[str], sizes: dict[int, int] | None = None) -> dict[int, int]:
         """Write rows into their partitions' folders; returns the number of rows of each bucket.
 
@@ -204,34 +242,54 @@ class KeyedMerge:
             spread = F.coalesce(F.pmod(F.xxhash64(*columns), F.col("_files")), F.lit(0))
         # One task per file; a set count keeps them from being merged.
         tasks = max(1, len(sizes) + sum(k - 1 for _, k in split))
-        (rows.repartition(tasks, BUCKET, spread).drop("_files").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions).parquet(path))
+        self._put(rows.repartition(tasks, BUCKET, spread).drop("_files"), path, partitions)
         return sizes
 
-    def _write_part(self, current: Generation, sizes: dict[int, int], changed: DataFrame) -> None:
-        """Fold the changed keys from their log and write them, with their markers, as the target's next part."""
-        log = self._read(f"{current.folder}/log", sizes).drop(BATCH).join(changed, [*self.keys, BUCKET], "left_semi")
-        rows = self.fold(log).withColumn(MARKER, F.lit(False))
-        out = rows.unionByName(changed.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
-        self._write(out.withColumn(PART, F.lit(current.part)), f"{current.folder}/target", [BUCKET, PART], sizes)
+    def _write_part(self, current: Generation, sizes: dict[int, int], batch_id: int | None = None) -> None:
+        """Fold keys from their log and write them, with a marker each, as the target's next part.
+
+        The keys are those of a batch, or all keys of the buckets, which make a
+        part without markers if it is the first of its generation.  Events are
+        dealt out by bucket once and folded there, unless a bucket is so large
+        that one key may have too many events for a task.
+        """
+        path, keys = f"{current.folder}/target", [*self.keys, BUCKET]
+        log = self._read(f"{current.folder}/log", sizes)
+        changed = (log if batch_id is None else log.where(F.col(BATCH) == batch_id)).select(*keys)
+        if self._large(current.largest):
+            changed = changed.distinct()
+            rows = self.fold((log if batch_id is None else log.join(changed, keys, "left_semi")).drop(BATCH))
+        elif batch_id is None:
+            rows = self._in_place(log.drop(BATCH), current.rows + current.added, current.buckets, lambda events: self.fold(events, True))
+        else:
+            rows = self._in_place(likely_matches(log, changed, self.keys), current.rows + current.added, current.buckets,
+                                  lambda events: self.fold(self._of_batch(events, batch_id), True))
+        rows = rows.withColumn(MARKER, F.lit(False))
+        if current.batches:
+            markers = self._in_place(changed, 1, current.buckets, lambda held: held.select(*keys).distinct())
+            rows = rows.unionByName(markers.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+        rows = rows.withColumn(PART, F.lit(current.part))
+        if self._large(current.largest):
+            self._write(rows, path, [BUCKET, PART], sizes)
+        else:
+            self._put(rows, path, [BUCKET, PART])
+
+    def _of_batch(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """All events of the keys that a batch holds, from events that lie together by key."""
+        of_key = Window.partitionBy(*self.keys, BUCKET).orderBy(self.seq, changes.DELETE, *self.payload)
+        held = F.max(F.col(BATCH) == batch_id).over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return events.withColumn("_held", held).where("_held").drop("_held", BATCH)
 
     def rebuild(self, touched: Sequence[int]) -> None:
         """Fold all keys of some buckets again from their whole log."""
         current = self.generation()
         current = self._enforce(replace(current, part=current.part + 1))
-        keys = self._read(f"{current.folder}/log", touched).select(*self.keys, BUCKET).distinct()
-        self._write_part(current, dict.fromkeys(touched, 0), keys)
+        self._write_part(current, dict.fromkeys(touched, 0))
 
     def compact(self) -> None:
         """Start a new generation with the same table, and with what was only logged so far."""
-        current = self.generation()
-        if current is not None:
-            log = self._retained(self.read_log())
-            self._renew(log, self._folded(log) if current.unmerged else self.read())
-
-    def _folded(self, events: DataFrame) -> DataFrame:
-        """The table rows of one event per key and sequence."""
-        return self.fold(events.withColumn(BUCKET, F.lit(0))).drop(BUCKET)
+        if self.generation() is not None:
+            self._renew(self.read_log())
 
     def replace_events(self, keys: DataFrame, events: DataFrame | None = None) -> None:
         """Forget all events of some keys and take the given raw events instead, if any.
@@ -241,31 +299,30 @@ class KeyedMerge:
         """
         if self.generation() is None:
             return
-        log, target = (rows.join(keys, list(self.keys), "left_anti") for rows in (self.read_log(), self.read()))
+        log = self.read_log().join(keys, list(self.keys), "left_anti")
         if events is not None:
-            own = changes.prepare_events(events, self.keys, self.seq, self.payload).join(keys, list(self.keys), "left_semi")
-            log = log.unionByName(own)
-            target = target.unionByName(self._folded(self._retained(own)))
-        self._renew(self._retained(log), target)
+            own = changes.prepare_events(events, self.keys, self.seq, self.payload)
+            log = log.unionByName(own.join(keys, list(self.keys), "left_semi"))
+        self._renew(log)
 
-    def _renew(self, log: DataFrame, target: DataFrame) -> None:
+    def _renew(self, log: DataFrame) -> None:
+        """Write events as a new generation, fold the table from them, and put both in force."""
         old, folder = self.generation(), self._new_folder()
-        log = log.persist()
-        try:
-            rows = log.count()
-            buckets = max(old.buckets, buckets_for(rows))
-            self._write(log.withColumns({BUCKET: self.bucket(buckets), BATCH: F.lit(COMPACTED)}), f"{folder}/log", [BUCKET, BATCH])
-        finally:
-            log.unpersist()
-        self._write_whole(target, folder, buckets, old.part + 1)
-        self._enforce(Generation(folder, buckets, rows=rows, part=old.part + 1))
-
-    def _write_whole(self, target: DataFrame, folder: str, buckets: int, part: int) -> None:
-        rows = target.withColumns({BUCKET: self.bucket(buckets), PART: F.lit(part), MARKER: F.lit(False)}).persist()
-        try:
-            self._write(rows, f"{folder}/target", [BUCKET, PART])
-        finally:
-            rows.unpersist()
+        sizes = self._logged(old.folder)
+        buckets = max(old.buckets, buckets_for(sum(sizes.values())))
+        self._write_log(log, sizes, folder, buckets, COMPACTED)
+        sizes = self._logged(folder)
+        new = Generation(folder, buckets, rows=sum(sizes.values()), part=old.part + 1, largest=max(sizes.values(), default=0))
+        self._write_whole(new, sizes)
+        self._enforce(new)
+
+    def _logged(self, folder: str) -> dict[int, int]:
+        """The number of events logged in each bucket of a generation."""
+        return {r[0]: r[1] for r in self._read(f"{folder}/log").groupBy(BUCKET).count().collect()}
+
+    def _write_whole(self, new: Generation, sizes: dict[int, int]) -> None:
+        """Fold all keys of a new generation."""
+        self._write_part(new, sizes)
 
     # Reading -------------------------------------------------------------------
 
@@ -315,27 +372,12 @@ class LatestStateMerge(KeyedMerge):
     def __post_init__(self) -> None:
         self.columns = self.columns or [*self.keys, self.seq, *self.payload]
 
-    def _retained(self, events: DataFrame) -> DataFrame:
-        return changes.latest_state(events, self.keys, self.seq, self.payload, keep_deletes=True)
+    def _retained(self, events: DataFrame, *place: str) -> DataFrame:
+        return changes.latest_state(events, [*self.keys, *place], self.seq, self.payload, keep_deletes=True)
 
-    def _folded(self, events: DataFrame) -> DataFrame:
-        return events
-
-    def _write_part(self, current: Generation, sizes: dict[int, int], changed: DataFrame) -> None:
-        """The log is the table."""
-
-    def _write_whole(self, target: DataFrame, folder: str, buckets: int, part: int) -> None:
+    def _write_part(self, current: Generation, sizes: dict[int, int], batch_id: int | None = None) -> None:
         """The log is the table."""
 
-    def replace_events(self, keys: DataFrame, events: DataFrame | None = None) -> None:
-        if self.generation() is None:
-            return
-        log = self.read_log().join(keys, list(self.keys), "left_anti")
-        if events is not None:
-            own = changes.prepare_events(events, self.keys, self.seq, self.payload)
-            log = log.unionByName(own.join(keys, list(self.keys), "left_semi"))
-        self._renew(self._retained(log), log)
-
     def read_state(self, touched: Iterable[int] | None = None) -> DataFrame:
         """The winning event of every key, tombstones and bucket column included."""
         current = self.generation()
@@ -352,7 +394,7 @@ class LatestStateMerge(KeyedMerge):
 def scd1_fold(keys: Sequence[str], seq: str, payload: Sequence[str],
               columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Latest state per key, bucket column carried; ``columns`` orders the output."""
-    def fold(log: DataFrame) -> DataFrame:
+    def fold(log: DataFrame, together: bool = False) -> DataFrame:
         latest = changes.latest_state(log, [*keys, BUCKET], seq, payload)
         return latest.select(*columns, BUCKET)
     return fold
@@ -361,7 +403,7 @@ def scd1_fold(keys: Sequence[str], seq: str, payload: Sequence[str],
 def scd2_fold(keys: Sequence[str], seq: str, payload: Sequence[str], tracked: Sequence[str],
               columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """History per key, bucket column carried; ``columns`` orders the output."""
-    def fold(log: DataFrame) -> DataFrame:
-        hist = changes.history(log, [*keys, BUCKET], seq, payload, tracked)
-        return hist.select(*columns, BUCKET)
+    def fold(log: DataFrame, together: bool = False) -> DataFrame:
+        fold_events = changes.history_in_place if together else changes.history
+        return fold_events(log, [*keys, BUCKET], seq, payload, tracked).select(*columns, BUCKET)
     return fold
