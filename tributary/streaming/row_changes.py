@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators import changes
+from tributary.operators.joins import likely_matches
 from tributary.sources.small_files import read_text, write_text
 from tributary.streaming.merge import LatestStateMerge
 
@@ -35,17 +36,19 @@ class RowChanges:
             write_text(self.merge.spark, f"{folder}/_complete", "")
 
     def _of(self, batch: DataFrame) -> DataFrame:
-        """Only keys in the batch can change, each by the later of its stored and its new winning event."""
-        m, current = self.merge, self.merge.generation()
+        """Only keys in the batch can change, each by the later of its stored and its new winning event.
+
+        Stored events of other keys are left out before the shuffle, so it grows with the batch and not with the table.
+        """
+        m = self.merge
         event = F.struct(m.seq, changes.DELETE, *m.payload)
-        new = changes.latest_state(changes.prepare_events(batch, m.keys, m.seq, m.payload), m.keys, m.seq, m.payload, keep_deletes=True)
-        new = new.select(*m.keys, event.alias("new"))
-        if current:
-            touched = [r[0] for r in new.select(m.bucket(current.buckets)).distinct().collect()]
-            old = m.read_state(touched) if touched else m.read_state().limit(0)
-            both = new.join(old.select(*m.keys, event.alias("old")), list(m.keys), "left")
-        else:
-            both = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+        events = changes.prepare_events(batch, m.keys, m.seq, m.payload)
+        new = events.select(*m.keys, event.alias("new"))
+        both = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+        if m.generation():
+            old = likely_matches(m.read_log(), events, m.keys).select(*m.keys, event.alias("old"))
+            both = both.unionByName(old, allowMissingColumns=True)
+        both = both.groupBy(*m.keys).agg(F.max("old").alias("old"), F.max("new").alias("new")).where("new IS NOT NULL")
         both = both.select(*m.keys, F.when(~F.col("old.is_delete"), F.col("old")).alias("old"), F.greatest("old", "new").alias("new"))
         both = both.withColumn("new", F.when(~F.col("new.is_delete"), F.col("new")))
         old, new = F.col("old"), F.col("new")
@@ -62,3 +65,7 @@ class RowChanges:
     def read(self) -> DataFrame:
         """All changes so far, with their ``batch``."""
         return self.merge.spark.read.parquet(self.path)
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The changes that one batch made."""
+        return self.merge.spark.read.parquet(f"{self.path}/batch={int(batch_id)}")
