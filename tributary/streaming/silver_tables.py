@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.scalars import money
 from tributary.model import CLAIMS, PATIENTS, PROVIDERS, Feed
-from tributary.streaming.merge import BUCKET, MARKER, KeyedMerge, LatestStateMerge, scd1_fold, scd2_fold
+from tributary.streaming.merge import KeyedMerge, LatestStateMerge, scd1_fold, scd2_fold
+from tributary.streaming.row_changes import RowChanges
 
 SCD2_COLUMNS = ("__START_AT", "__END_AT")
 
@@ -42,43 +43,46 @@ def dim_providers_merge(spark: SparkSession, path: str, buckets: int | None = No
     return scd2_merge(spark, path, PROVIDERS, buckets)
 
 
-class StatusKpiPartials:
-    """Status KPIs kept incrementally next to a claims merge.
+class StatusKpis:
+    """Status KPIs kept current from the row changes of a claims table.
 
-    Per bucket of the claim table, the unrounded count and sums per status are
-    stored (partitioned by bucket).  When a batch touches some buckets, only
-    their partials are recomputed; the KPIs are a small final aggregation over
-    at most buckets x statuses rows.  Once the table has another number of
-    buckets, all partials are computed anew in a folder of their own.
+    Each batch adds one row per status: how much the count and the unrounded
+    sums grow or shrink by the rows it changes.  The KPIs are the totals of
+    these rows, so neither a batch nor the KPIs read the claims again.  Amounts
+    that are no finite number are counted apart, as a sum could not lose them again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = path
-        self.path = ""
-
-    def __call__(self, merge: KeyedMerge, touched: list[int]) -> None:
-        path = f"{self.root}/of-{merge.buckets}"
-        if path != self.path:
-            self.path, touched = path, list(range(merge.buckets))
-        rows = merge.read_buckets(None).where(F.col(BUCKET).isin(touched))
-        partial = rows.groupBy(BUCKET, "claim_status").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("billed_amount").alias("billed"),
-            F.count("billed_amount").alias("billed_n"), F.sum("paid_amount").alias("paid"),
-        ).withColumn(MARKER, F.lit(False))
-        markers = self.spark.createDataFrame([(int(b), True) for b in touched],
-                                             f"{BUCKET} int, {MARKER} boolean")
-        (partial.unionByName(markers, allowMissingColumns=True)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+    AMOUNTS = ("billed_amount", "paid_amount")
+    ODD = {"inf": "Infinity", "neg": "-Infinity", "nan": "NaN"}
+
+    def __init__(self, changes: RowChanges, path: str):
+        self.changes = changes
+        self.path = path
+
+    def extend(self, batch_id: int) -> None:
+        """Take in the changes of a batch; doing so again changes nothing."""
+        sign = F.when(F.col("change").isin("insert", "update_after"), 1).otherwise(-1)
+        sums = {"n": F.sum(sign)}
+        for amount in self.AMOUNTS:
+            value = F.col(amount)
+            odd = value.isin(*[float(v) for v in self.ODD.values()])
+            sums[f"{amount}_n"] = F.sum(F.when(value.isNotNull(), sign))
+            sums[amount] = F.sum(F.when(~odd, value * sign))
+            sums |= {f"{amount}_{name}": F.sum(F.when(value == float(v), sign)) for name, v in self.ODD.items()}
+        (self.changes.of_batch(batch_id).groupBy("claim_status").agg(*[F.coalesce(c, F.lit(0)).alias(name) for name, c in sums.items()])
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}"))
+
+    def _total(self, amount: str) -> Column:
+        """The sum of the amounts that are left: null if there are none, and as addition has it if some are not finite."""
+        inf, neg, nan = (F.col(f"{amount}_{name}") > 0 for name in self.ODD)
+        return (F.when(F.col(f"{amount}_n") == 0, None).when(nan | inf & neg, float("nan"))
+                .when(inf, float("inf")).when(neg, float("-inf")).otherwise(F.col(amount)))
 
     def kpis(self) -> DataFrame:
-        """gold_claim_kpis as of the last batch applied."""
-        parts = self.spark.read.parquet(self.path).filter(~F.col(MARKER))
-        totals = parts.groupBy("claim_status").agg(
-            F.sum("n").alias("claim_count"), F.sum("billed").alias("billed"),
-            F.sum("billed_n").alias("billed_n"), F.sum("paid").alias("paid"))
+        """gold_claim_kpis as of the last batch taken in."""
+        parts = self.changes.merge.spark.read.parquet(self.path).drop("batch")
+        totals = parts.groupBy("claim_status").agg(*[F.sum(c).alias(c) for c in parts.columns if c != "claim_status"]).where("n > 0")
+        billed, paid = (self._total(amount) for amount in self.AMOUNTS)
         return totals.select(
-            "claim_status", F.col("claim_count").cast("long").alias("claim_count"),
-            money("billed").alias("total_billed"), money("paid").alias("total_paid"),
-            money(F.try_divide(F.col("billed"), F.col("billed_n").cast("double"))).alias("avg_billed"))
+            "claim_status", F.col("n").cast("long").alias("claim_count"), money(billed).alias("total_billed"), money(paid).alias("total_paid"),
+            money(F.try_divide(billed, F.col("billed_amount_n").cast("double"))).alias("avg_billed"))

@@ -17,8 +17,7 @@ from tributary.sources.tables import feed_with_wave
 from tributary.operators.changes import DELETE
 from tributary.streaming.merge import KeyedMerge, buckets_for
 from tributary.streaming.row_changes import RowChanges
-from tributary.streaming.silver_tables import (StatusKpiPartials, dim_patients_merge, event_log,
-                                               fact_claims_merge)
+from tributary.streaming.silver_tables import StatusKpis, dim_patients_merge, event_log, fact_claims_merge
 
 
 def delivered_waves(feed_df: DataFrame) -> list[int]:
@@ -74,23 +73,24 @@ def merge_wave_into_dim_patients(spark: SparkSession, root: str, buckets: int |
 def kpis_after_each_wave(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """Status KPIs as they stand after each wave is applied.
 
-    fact_claims is merged wave by wave; per-bucket KPI partials are refreshed
-    for the buckets each wave rewrote, and the KPIs of every wave are stored
-    in a result table partitioned by wave (a rerun of a wave replaces its rows).
+    fact_claims is merged wave by wave; the KPIs follow the rows that each wave
+    changes, and are stored for every wave in a result table partitioned by wave
+    (a rerun of a wave replaces its rows).
     """
     work = scratch_dir(spark, "kpis_after_each_wave")
     staged, rows = _staged(spark, root, CLAIMS, work)
     merge = fact_claims_merge(spark, f"{work}/fact_claims", buckets or buckets_for(rows))
-    partials = StatusKpiPartials(spark, f"{work}/kpi_partials")
-    merge.after_write.append(partials)
+    feed = RowChanges(merge, f"{work}/changes")
+    kpis = StatusKpis(feed, f"{work}/kpi_changes")
     results = f"{work}/kpis_by_wave"
-
-    def record(wave: int) -> None:
-        (partials.kpis().withColumn("wave", F.lit(wave).cast("int"))
+    for wave in delivered_waves(staged):
+        batch = staged.filter(F.col("wave") == wave)
+        feed.extend(batch, wave)
+        merge.apply(batch, wave)
+        kpis.extend(wave)
+        (kpis.kpis().withColumn("wave", F.lit(wave).cast("int")).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("wave").parquet(results))
-
-    merge_by_wave(staged, merge, record)
     return spark.read.parquet(results).select(
         "wave", "claim_status", "claim_count", "total_billed", "total_paid", "avg_billed")
 
