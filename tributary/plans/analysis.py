@@ -148,16 +148,17 @@ def active_patient_count(spark: SparkSession, root: str) -> DataFrame:
     return current.agg(F.count(F.when(F.col("status") == "active", 1)).alias("active_patients"))
 
 
-def approx_distinct_patients_by_provider(spark: SparkSession, root: str,
-                                         rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct patients per provider.
+def approx_distinct_patients_by_provider(spark: SparkSession, root: str, log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct patients per provider, with a standard error of 0.8 % for 2^14 registers.
 
     Sketches are built map-side and merged after the shuffle, so the hot
-    provider costs one small sketch per task instead of a distinct set.
+    provider costs one small sketch per task instead of a distinct set.  A
+    sketch takes room for the patients it has seen, up to its registers, so
+    the many small providers take little.
     """
-    fact = silver.fact_claims(spark, root)
-    return fact.groupBy("provider_id").agg(
-        F.approx_count_distinct("patient_id", rsd).alias("patients"))
+    patient = F.concat(F.lit("="), "patient_id")  # sketches pass over empty text
+    return silver.fact_claims(spark, root).groupBy("provider_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(patient, log_registers)).alias("patients"))
 
 
 def approx_billed_quantiles_by_status(spark: SparkSession, root: str,
