@@ -28,6 +28,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -157,7 +158,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 if file != name:
                     name, source = file, store.open_input_file(f"{base}/{file}")
                 source.seek(offset)
-                ids.append(array("I", array("H", unframe(source.read(size)))).tobytes())
+                ids.append(np.frombuffer(unframe(source.read(size)), "<u2").astype("<u4").tobytes())
                 held += len(ids[-1])
                 if held > 8_000_000 or i == batch.num_rows:
                     rows = batch.slice(start, i - start)
